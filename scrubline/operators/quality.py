@@ -40,16 +40,25 @@ def _empty(spark, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _unpivot_one_row(row_df: DataFrame, entries: list[tuple[str, dict[str, Column]]], ids: dict[str, Column]):
-    """Turn a one-row aggregate into one row per entry.
+def _unpivot_counts(one_row: DataFrame, names: list[str], value_name: str, table_name: str) -> DataFrame:
+    """Turn a one-row aggregate with one count per column into one row per column.
 
-    ``entries`` is ``[(column_name, {field: expression over row_df})]``.
+    The aggregate's columns are named ``c0..cN`` (positional, so any source
+    column name is safe) and mapped back to ``names`` after the unpivot.
     """
-    structs = [
-        F.struct(F.lit(name).alias("column_name"), *[expr.alias(field) for field, expr in fields.items()])
-        for name, fields in entries
-    ]
-    return row_df.select(*[v.alias(k) for k, v in ids.items()], F.inline(F.array(*structs)))
+    positional = [f"c{i}" for i in range(len(names))]
+    long = one_row.unpivot(
+        ids=[c for c in one_row.columns if c not in positional],
+        values=positional,
+        variableColumnName="__slot",
+        valueColumnName=value_name,
+    )
+    lookup = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(f"c{i}"), F.lit(n))])
+    return long.select(
+        F.lit(table_name).alias("table_name"),
+        lookup[F.col("__slot")].alias("column_name"),
+        *[c for c in long.columns if c not in ("__slot",)],
+    )
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,23 +89,10 @@ def missing_report(df: DataFrame, table_name: str, columns: Sequence[str] | None
     if not columns:
         return _empty(spark, MISSING_SCHEMA)
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(columns)]
-    one = df.agg(*aggs)
-    rows = F.col("__rows").cast("double")
-    entries = [
-        (
-            c,
-            {
-                "missing_count": F.col(f"m{i}").cast("long"),
-                "missing_pct": round_half_even(F.try_divide(F.col(f"m{i}").cast("double"), rows) * F.lit(100.0)),
-            },
-        )
-        for i, c in enumerate(columns)
-    ]
-    long = _unpivot_one_row(one, entries, {"table_name": F.lit(table_name)})
-    return long.filter(F.col("missing_count") > 0).select(
-        "table_name", "column_name", "missing_count", "missing_pct"
-    )
+    aggs += [F.count_if(is_missing(df, c)).cast("long").alias(f"c{i}") for i, c in enumerate(columns)]
+    long = _unpivot_counts(df.agg(*aggs), columns, "missing_count", table_name).filter(F.col("missing_count") > 0)
+    share = F.try_divide(F.col("missing_count").cast("double"), F.col("__rows").cast("double")) * F.lit(100.0)
+    return long.select("table_name", "column_name", "missing_count", round_half_even(share).alias("missing_pct"))
 
 
 def high_missing_alerts(report: DataFrame, threshold_pct: float = 50.0) -> DataFrame:
@@ -134,10 +130,12 @@ def invalid_categories(df: DataFrame, table_name: str, rules: Mapping[str, Seque
     if not checked:
         return _empty(spark, INVALID_SCHEMA)
     one = df.agg(
-        *[F.count_if(_invalid_condition(F.col(c).cast("string"), a)).alias(f"v{i}") for i, (c, a) in enumerate(checked)]
+        *[
+            F.count_if(_invalid_condition(F.col(c).cast("string"), a)).cast("long").alias(f"c{i}")
+            for i, (c, a) in enumerate(checked)
+        ]
     )
-    entries = [(c, {"invalid_count": F.col(f"v{i}").cast("long")}) for i, (c, _a) in enumerate(checked)]
-    long = _unpivot_one_row(one, entries, {"table_name": F.lit(table_name)})
+    long = _unpivot_counts(one, [c for c, _a in checked], "invalid_count", table_name)
     return long.filter(F.col("invalid_count") > 0).select("table_name", "column_name", "invalid_count")
 
 
@@ -200,10 +198,8 @@ def iqr_outlier_counts(
     aggs = []
     for i, (name, _q1, _q3, low, high) in enumerate(fences):
         v = missing_value_free(df, name).cast("double")
-        aggs.append(F.count_if((v < F.lit(low)) | (v > F.lit(high))).alias(f"o{i}"))
-    one = df.agg(*aggs)
-    entries = [(f[0], {"outlier_count": F.col(f"o{i}").cast("long")}) for i, f in enumerate(fences)]
-    long = _unpivot_one_row(one, entries, {"table_name": F.lit(table_name)})
+        aggs.append(F.count_if((v < F.lit(low)) | (v > F.lit(high))).cast("long").alias(f"c{i}"))
+    long = _unpivot_counts(df.agg(*aggs), [f[0] for f in fences], "outlier_count", table_name)
     return long.filter(F.col("outlier_count") > 0).select("table_name", "column_name", "outlier_count")
 
 
