@@ -77,6 +77,20 @@ def preview_rows(df: DataFrame, n: int = 2, order: str = ROW_ORDER) -> DataFrame
     return df.orderBy(F.col(order).asc()).limit(n)
 
 
+def missing_count_aggs(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Aggregates ``__rows`` and ``c0..cN`` (missing values per column) for :func:`finish_missing_report`."""
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs += [F.count_if(is_missing(df, c)).cast("long").alias(f"c{i}") for i, c in enumerate(columns)]
+    return aggs
+
+
+def finish_missing_report(counts: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
+    """Report rows from the one-row aggregate of :func:`missing_count_aggs`."""
+    long = _unpivot_counts(counts, list(columns), "missing_count", table_name).filter(F.col("missing_count") > 0)
+    share = F.try_divide(F.col("missing_count").cast("double"), F.col("__rows").cast("double")) * F.lit(100.0)
+    return long.select("table_name", "column_name", "missing_count", round_half_even(share).alias("missing_pct"))
+
+
 def missing_report(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """``(table_name, column_name, missing_count, missing_pct)`` for columns with gaps.
 
@@ -84,15 +98,10 @@ def missing_report(df: DataFrame, table_name: str, columns: Sequence[str] | None
     rounded to 2 decimals, halves to even. Columns without gaps are left out;
     a column with a gap is kept even when its share rounds to 0.0.
     """
-    spark = df.sparkSession
     columns = list(columns) if columns is not None else data_columns(df)
     if not columns:
-        return _empty(spark, MISSING_SCHEMA)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(is_missing(df, c)).cast("long").alias(f"c{i}") for i, c in enumerate(columns)]
-    long = _unpivot_counts(df.agg(*aggs), columns, "missing_count", table_name).filter(F.col("missing_count") > 0)
-    share = F.try_divide(F.col("missing_count").cast("double"), F.col("__rows").cast("double")) * F.lit(100.0)
-    return long.select("table_name", "column_name", "missing_count", round_half_even(share).alias("missing_pct"))
+        return _empty(df.sparkSession, MISSING_SCHEMA)
+    return finish_missing_report(df.agg(*missing_count_aggs(df, columns)), columns, table_name)
 
 
 def high_missing_alerts(report: DataFrame, threshold_pct: float = 50.0) -> DataFrame:
@@ -117,6 +126,24 @@ def _invalid_condition(col: Column, allowed: Sequence[str]) -> Column:
     return col.isNotNull() & ~valid
 
 
+def checked_columns(df: DataFrame, rules: Mapping[str, Sequence[str]]) -> list[tuple[str, list[str]]]:
+    """The rules whose column exists in ``df``, in rule order."""
+    return [(c, list(a)) for c, a in rules.items() if c in df.columns]
+
+
+def invalid_count_aggs(checked: Sequence[tuple[str, Sequence[str]]]) -> list[Column]:
+    """Aggregates ``c0..cN`` (present values off the allow-list) for :func:`finish_invalid_categories`."""
+    return [
+        F.count_if(_invalid_condition(F.col(c).cast("string"), a)).cast("long").alias(f"c{i}")
+        for i, (c, a) in enumerate(checked)
+    ]
+
+
+def finish_invalid_categories(counts: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
+    long = _unpivot_counts(counts, list(columns), "invalid_count", table_name)
+    return long.filter(F.col("invalid_count") > 0).select("table_name", "column_name", "invalid_count")
+
+
 def invalid_categories(df: DataFrame, table_name: str, rules: Mapping[str, Sequence[str]]) -> DataFrame:
     """``(table_name, column_name, invalid_count)``: present values off the allow-list.
 
@@ -125,18 +152,10 @@ def invalid_categories(df: DataFrame, table_name: str, rules: Mapping[str, Seque
     present value invalid; callers that mean "unchecked" drop such rules first.
     Only columns with at least one invalid value are reported.
     """
-    spark = df.sparkSession
-    checked = [(c, list(a)) for c, a in rules.items() if c in df.columns]
+    checked = checked_columns(df, rules)
     if not checked:
-        return _empty(spark, INVALID_SCHEMA)
-    one = df.agg(
-        *[
-            F.count_if(_invalid_condition(F.col(c).cast("string"), a)).cast("long").alias(f"c{i}")
-            for i, (c, a) in enumerate(checked)
-        ]
-    )
-    long = _unpivot_counts(one, [c for c, _a in checked], "invalid_count", table_name)
-    return long.filter(F.col("invalid_count") > 0).select("table_name", "column_name", "invalid_count")
+        return _empty(df.sparkSession, INVALID_SCHEMA)
+    return finish_invalid_categories(df.agg(*invalid_count_aggs(checked)), [c for c, _a in checked], table_name)
 
 
 def iqr_fence_rows(
