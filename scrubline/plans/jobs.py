@@ -388,3 +388,26 @@ def load_batch_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = cleaned_tables(spark, source_dir)
     return _union([ledger.load_batch_ledger(df, name, R.LOAD_BATCH_ROWS) for name, df in tables.items()])
 
+
+
+# ---------------------------------------------------------------- modelling
+
+
+def default_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores of payment difficulty for every cleaned test applicant, from a model fitted on cleaned training rows."""
+    from scrubline.operators import model
+
+    tables = cleaned_tables(spark, source_dir)
+    fitted = model.fit_binary_classifier(tables[R.TRAIN], R.LABEL, exclude=(R.APPLICANT_KEY,))
+    return model.score(fitted, tables[R.TEST], R.APPLICANT_KEY)
+
+
+def default_risk_holdout_auc(spark: SparkSession, source_dir: str) -> float:
+    """Area under ROC of the same procedure trained on even applicant ids and scored on odd ones."""
+    from scrubline.operators import model
+
+    train = cleaned_tables(spark, source_dir)[R.TRAIN]
+    even = train.filter(F.col(R.APPLICANT_KEY) % 2 == 0)
+    odd = train.filter(F.col(R.APPLICANT_KEY) % 2 == 1)
+    fitted = model.fit_binary_classifier(even, R.LABEL, exclude=(R.APPLICANT_KEY,))
+    return model.area_under_roc(model.score(fitted, odd, R.APPLICANT_KEY), odd, R.APPLICANT_KEY, R.LABEL)
