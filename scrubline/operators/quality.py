@@ -237,34 +237,52 @@ def quality_suite(
 ) -> DataFrame:
     """Missing values, invalid categories and IQR outliers of every table, in one report.
 
-    Missing shares at or above the threshold and invalid categories are
-    warnings; the rest is information. Empty allow-lists mean "unchecked".
+    Two passes per table: the quantile pass that fixes the fences, then one
+    aggregate that counts missing values, invalid codes and outliers of every
+    column together. Missing shares at or above the threshold and invalid
+    categories are warnings; the rest is information. Empty allow-lists mean
+    "unchecked". The suite only reports; it never fails on findings.
     """
     frames = []
     for name, df in tables.items():
-        checked = {c: a for c, a in rules.get(name, {}).items() if a}
-        missing = missing_report(df, name).select(
-            "table_name",
-            F.lit("missing").alias("check_name"),
-            "column_name",
-            F.col("missing_count").alias("n_rows"),
-            F.when(F.col("missing_pct") >= F.lit(float(threshold_pct)), "warning").otherwise("info").alias("severity"),
+        checked = checked_columns(df, {c: a for c, a in rules.get(name, {}).items() if a})
+        fences = iqr_fence_rows(df, multiplier=multiplier, method=method)
+        columns = data_columns(df)
+        aggs = [F.count(F.lit(1)).alias("__rows")]
+        entries = []
+        for i, c in enumerate(columns):
+            aggs.append(F.count_if(is_missing(df, c)).cast("long").alias(f"m{i}"))
+            entries.append(("missing", c, f"m{i}"))
+        for i, (c, allowed) in enumerate(checked):
+            aggs.append(F.count_if(_invalid_condition(F.col(c).cast("string"), allowed)).cast("long").alias(f"v{i}"))
+            entries.append(("invalid_category", c, f"v{i}"))
+        for i, (c, _q1, _q3, low, high) in enumerate(fences):
+            v = missing_value_free(df, c).cast("double")
+            aggs.append(F.count_if((v < F.lit(low)) | (v > F.lit(high))).cast("long").alias(f"o{i}"))
+            entries.append(("iqr_outliers", c, f"o{i}"))
+        slots = [slot for _k, _c, slot in entries]
+        long = df.agg(*aggs).unpivot(ids=["__rows"], values=slots, variableColumnName="__slot", valueColumnName="n_rows")
+        check = F.create_map(*[x for k, _c, slot in entries for x in (F.lit(slot), F.lit(k))])
+        column = F.create_map(*[x for _k, c, slot in entries for x in (F.lit(slot), F.lit(c))])
+        share = round_half_even(
+            F.try_divide(F.col("n_rows").cast("double"), F.col("__rows").cast("double")) * F.lit(100.0)
         )
-        invalid = invalid_categories(df, name, checked).select(
-            "table_name",
-            F.lit("invalid_category").alias("check_name"),
-            "column_name",
-            F.col("invalid_count").alias("n_rows"),
-            F.lit("warning").alias("severity"),
+        severity = (
+            F.when(F.col("check_name") == "invalid_category", "warning")
+            .when((F.col("check_name") == "missing") & (share >= F.lit(float(threshold_pct))), "warning")
+            .otherwise("info")
         )
-        outliers = iqr_outlier_counts(df, name, multiplier=multiplier, method=method).select(
-            "table_name",
-            F.lit("iqr_outliers").alias("check_name"),
-            "column_name",
-            F.col("outlier_count").alias("n_rows"),
-            F.lit("info").alias("severity"),
+        frames.append(
+            long.filter(F.col("n_rows") > 0)
+            .select(
+                F.lit(name).alias("table_name"),
+                check[F.col("__slot")].alias("check_name"),
+                column[F.col("__slot")].alias("column_name"),
+                "n_rows",
+                "__rows",
+            )
+            .select("table_name", "check_name", "column_name", "n_rows", severity.alias("severity"))
         )
-        frames += [missing, invalid, outliers]
     spark = next(iter(tables.values())).sparkSession
     return _union_all(frames, _empty(spark, SUITE_SCHEMA)).select(
         "table_name", "check_name", "column_name", F.col("n_rows").cast("long"), "severity"

@@ -14,8 +14,10 @@ Three methods are offered:
     (map-side) aggregate, so a value repeated a billion times is one row after
     the combine. Only the distinct values inside the brackets, whose number is
     bounded by ``~6 n / accuracy``, reach a window that walks the ranks.
-    Columns small enough that the bracket cannot be trusted
-    (``n < small_column_rows``) are answered by Spark's exact ``percentile``.
+    Tables of fewer than ``small_column_rows`` rows (500,000 by default) are
+    answered by Spark's exact ``percentile``, whose final task then holds a
+    bounded number of values; so is a bracket that misses its rank, which the
+    second pass detects from the exact counts.
 
 ``"percentile"`` (exact)
     Spark's ``percentile`` aggregate. Its final step holds every distinct value
@@ -46,6 +48,9 @@ QUANTILE_SCHEMA = T.StructType(
 )
 
 DEFAULT_ACCURACY = 10_000
+# Tables with fewer rows use Spark's percentile: its final task then holds at most
+# this many values (a few tens of MB), a bound checked before it is chosen.
+DEFAULT_SMALL_TABLE_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -115,37 +120,60 @@ def _approx_rows(df: DataFrame, columns: list[str], probs: list[float], accuracy
     return out
 
 
+_INSIDE_TYPE = "array<struct<i:int,v:double>>"
+
+
 def _bracket_pass(df: DataFrame, targets: list[_Target]) -> dict[int, tuple[float | None, float | None]]:
-    """Values at floor/ceil of each target position, or None where the bracket missed."""
-    elems = []
-    for t in targets:
-        c = _as_double(df, t.column)
-        inside = F.when(c >= F.lit(t.low), c)
-        elems.append(F.when(c <= F.lit(t.high), F.struct(F.lit(t.index).alias("i"), inside.alias("v"))))
-    exploded = df.select(F.explode(F.filter(F.array(*elems), lambda e: e.isNotNull())).alias("e"))
-    counts = exploded.select("e.i", "e.v").groupBy("i", "v").count()
+    """Values at floor/ceil of each target position, or None where the bracket missed.
 
-    frame = Window.partitionBy("i").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = counts.withColumn("end", F.sum("count").over(frame)).withColumn("start", F.col("end") - F.col("count"))
+    Two aggregates over the same scan, in one job:
 
+    * a global ``count_if`` per target of the rows on the bracket's short side
+      (below it for ranks under the median, above it otherwise), which with
+      the exact non-missing count ``n`` fixes the bracket's start rank;
+    * the values inside each bracket, counted by ``(target, value)`` with a
+      map-side partial aggregate and then ranked by a window per target.
+
+    Only rows inside a bracket are emitted, so the second aggregate sees about
+    ``6 n / accuracy`` rows per target whatever the table's size or skew.
+    """
     spark = df.sparkSession
+    short_aggs, inside_parts = [], []
+    for t in targets:
+        c = _as_double(df, t.column)
+        short_side = (c < F.lit(t.low)) if t.prob < 0.5 else (c > F.lit(t.high))
+        short_aggs.append(F.count_if(short_side).alias(f"s{t.index}"))
+        inside = (c >= F.lit(t.low)) & (c <= F.lit(t.high))
+        inside_parts.append(
+            F.when(inside, F.array(F.struct(F.lit(t.index).alias("i"), c.alias("v")))).otherwise(
+                F.array().cast(_INSIDE_TYPE)
+            )
+        )
+    short = df.agg(*short_aggs).select(
+        F.inline(F.array(*[F.struct(F.lit(t.index).alias("i"), F.col(f"s{t.index}").alias("markers")) for t in targets]))
+    )
     meta = spark.createDataFrame(
-        [(t.index, math.floor(t.position), math.ceil(t.position)) for t in targets],
-        "i int, k_lo long, k_hi long",
+        [(t.index, t.n, t.prob < 0.5, math.floor(t.position), math.ceil(t.position)) for t in targets],
+        "i int, n long, from_below boolean, k_lo long, k_hi long",
+    )
+    sides = short.join(F.broadcast(meta), "i")
+
+    counts = df.select(F.inline(F.concat(*inside_parts))).groupBy("i", "v").count()
+    running = Window.partitionBy("i").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("i")
+    ranked = (
+        counts.withColumn("run", F.sum("count").over(running))
+        .withColumn("inside", F.sum("count").over(whole))
+        .join(F.broadcast(sides), "i")
     )
+    base = F.when(F.col("from_below"), F.col("markers")).otherwise(F.col("n") - F.col("markers") - F.col("inside"))
+    ranked = ranked.withColumn("end", base + F.col("run")).withColumn("start", F.col("end") - F.col("count"))
 
     def value_at(rank_col: str):
-        hit = F.col("v").isNotNull() & (F.col("start") <= F.col(rank_col)) & (F.col(rank_col) < F.col("end"))
+        hit = (F.col("start") <= F.col(rank_col)) & (F.col(rank_col) < F.col("end"))
         return F.max(F.when(hit, F.col("v")))
 
-    picked = (
-        ranked.join(F.broadcast(meta), "i")
-        .groupBy("i")
-        .agg(value_at("k_lo").alias("lo"), value_at("k_hi").alias("hi"))
-        .collect()
-    )
+    picked = ranked.groupBy("i").agg(value_at("k_lo").alias("lo"), value_at("k_hi").alias("hi")).collect()
     return {int(r["i"]): (r["lo"], r["hi"]) for r in picked}
 
 
@@ -156,12 +184,19 @@ def quantile_rows(
     method: str = "bracketed",
     accuracy: int = DEFAULT_ACCURACY,
     small_column_rows: int | None = None,
+    exact_columns: tuple[str, ...] = (),
 ) -> list[tuple]:
     """``(column_name, prob, value, n)`` for every column and probability.
 
     ``value`` is None for a column with no non-missing value. The statistics are
     computed eagerly, like any fitted state; only a handful of numbers per
     column reach the driver.
+
+    The bracketed method first counts the rows (cheap on Parquet). A table
+    with fewer than ``small_column_rows`` rows is answered by Spark's exact
+    ``percentile`` in one pass. Otherwise every column is bracketed, except
+    ``exact_columns`` (columns known to hold few distinct values, whose
+    ``percentile`` state stays small), which are answered in the same pass.
     """
     columns = list(columns)
     probs = [float(p) for p in probs]
@@ -175,40 +210,55 @@ def quantile_rows(
         return []
 
     if small_column_rows is None:
-        small_column_rows = 4 * accuracy
+        small_column_rows = DEFAULT_SMALL_TABLE_ROWS
+    rows = df.agg(F.count(F.lit(1))).first()[0]
+    if rows < small_column_rows:
+        return _percentile_rows(df, columns, probs)
+    exact = [c for c in columns if c in set(exact_columns)]
+    wide = [c for c in columns if c not in exact]
+
     margin = 3.0 / accuracy
     bracket_probs = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 1)})
-    first = _approx_rows(df, columns, bracket_probs, accuracy)
-    approx = {(name, p): (value, n) for name, p, value, n in first}
+    aggs = []
+    for j, name in enumerate(exact):
+        aggs.append(F.count(_as_double(df, name)).alias(f"en{j}"))
+        aggs.append(F.percentile(_as_double(df, name), F.array(*[F.lit(p) for p in probs])).alias(f"eq{j}"))
+    for j, name in enumerate(wide):
+        aggs.append(F.count(_as_double(df, name)).alias(f"wn{j}"))
+        aggs.append(F.percentile_approx(_as_double(df, name), bracket_probs, accuracy).alias(f"wq{j}"))
+    first = df.agg(*aggs).first()
 
     results: dict[tuple[str, float], tuple] = {}
-    small: list[str] = []
+    for j, name in enumerate(exact):
+        n, values = int(first[f"en{j}"]), first[f"eq{j}"]
+        for k, p in enumerate(probs):
+            results[(name, p)] = (name, p, None if n == 0 or values is None else float(values[k]), n)
+
     targets: list[_Target] = []
-    for name in columns:
-        n = approx[(name, bracket_probs[0])][1]
-        if n == 0:
-            for p in probs:
+    for j, name in enumerate(wide):
+        n, values = int(first[f"wn{j}"]), first[f"wq{j}"]
+        at = dict(zip(bracket_probs, values or []))
+        for p in probs:
+            if n == 0:
                 results[(name, p)] = (name, p, None, 0)
-        elif n < small_column_rows:
-            small.append(name)
-        else:
-            for p in probs:
-                low = approx[(name, min(1.0, max(0.0, p - margin)))][0]
-                high = approx[(name, min(1.0, max(0.0, p + margin)))][0]
-                targets.append(_Target(len(targets), name, p, n, low, high))
-
-    exact_cols = list(small)
+                continue
+            low = at[min(1.0, max(0.0, p - margin))]
+            high = at[min(1.0, max(0.0, p + margin))]
+            targets.append(_Target(len(targets), name, p, n, low, high))
+
+    missed: list[str] = []
     if targets:
         picked = _bracket_pass(df, targets)
         for t in targets:
             lo, hi = picked.get(t.index, (None, None))
             if lo is None or hi is None:
                 # The approximate bracket missed the rank; answer this column exactly.
-                exact_cols.append(t.column)
+                missed.append(t.column)
             else:
                 results[(t.column, t.prob)] = (t.column, t.prob, interpolate(lo, hi, t.position), t.n)
-    for row in _percentile_rows(df, sorted(set(exact_cols), key=columns.index), probs):
-        results.setdefault((row[0], row[1]), row)
+    if missed:
+        for row in _percentile_rows(df, sorted(set(missed), key=columns.index), probs):
+            results[(row[0], row[1])] = row
     return [results[(name, p)] for name in columns for p in probs]
 
 

@@ -16,7 +16,7 @@ def fit_amount_caps(raw_train: DataFrame, method: str = "bracketed") -> dict[str
     return clean.fit_quantile_caps(raw_train, R.AMOUNT_CAP_COLUMNS, R.AMOUNT_CAP_QUANTILE, method=method)
 
 
-def _prepare_application(raw: DataFrame) -> DataFrame:
+def prepare_application(raw: DataFrame) -> DataFrame:
     """Gender level, then the sentinel flag (from raw values) and its replacement."""
     df = clean.fill_category(raw, R.GENDER, R.GENDER_MISSING_LEVEL)
     return clean.flag_and_replace_sentinel(df, R.DAYS_EMPLOYED, R.NOT_EMPLOYED_SENTINEL, R.NOT_EMPLOYED_FLAG, 0)
@@ -45,13 +45,13 @@ def clean_application_train(raw: DataFrame, caps: Mapping[str, float] | None = N
     """
     if caps is None:
         caps = fit_amount_caps(raw)
-    df = _finish_application(_prepare_application(raw), caps, keep_missing=(R.LABEL,))
+    df = _finish_application(prepare_application(raw), caps, keep_missing=(R.LABEL,))
     return _flag_last(df), dict(caps)
 
 
 def clean_application_test(raw: DataFrame, train_caps: Mapping[str, float]) -> DataFrame:
     """Clean raw test rows with caps learned on training rows; no column is spared from filling."""
-    df = _finish_application(_prepare_application(raw), train_caps, keep_missing=())
+    df = _finish_application(prepare_application(raw), train_caps, keep_missing=())
     return _flag_last(df)
 
 

@@ -71,7 +71,7 @@ def clean_application_test_stream(
     missing id with id 0, is applied when the result is read.
     """
     stream = streams.read_arrivals(spark, incoming, schema)
-    prepared = clean.apply_caps(cleaning._prepare_application(stream), caps)
+    prepared = clean.apply_caps(cleaning.prepare_application(stream), caps)
     query = streams.start_keep_first(prepared, [R.APPLICANT_KEY], ROW_ORDER, log, checkpoint, interval is None, interval)
     return _finish(query, interval)
 

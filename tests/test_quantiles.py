@@ -26,7 +26,9 @@ def test_bracketed_matches_percentile_with_a_hot_value(spark):
     )
     probs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
     exact = quantile_rows(df, ["x", "y"], probs, method="percentile")
-    bracketed = quantile_rows(df, ["x", "y"], probs, method="bracketed", accuracy=1000, small_column_rows=0)
+    bracketed = quantile_rows(
+        df, ["x", "y"], probs, method="bracketed", accuracy=1000, small_column_rows=0
+    )
     for (c1, p1, v1, n1), (c2, p2, v2, n2) in zip(exact, bracketed):
         assert (c1, p1, n1) == (c2, p2, n2)
         assert v1 == v2, (c1, p1, v1, v2)
@@ -36,7 +38,9 @@ def test_bracketed_matches_percentile_with_a_hot_value(spark):
 @given(st.lists(st.one_of(st.none(), st.integers(-50, 50)), min_size=1, max_size=40), st.sampled_from([0.25, 0.75, 0.99]))
 def test_bracketed_matches_sorted_interpolation(spark, values, p):
     df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "x double")
-    ((_, _, value, n),) = quantile_rows(df, ["x"], [p], method="bracketed", accuracy=100, small_column_rows=0)
+    ((_, _, value, n),) = quantile_rows(
+        df, ["x"], [p], method="bracketed", accuracy=100, small_column_rows=0
+    )
     present = [v for v in values if v is not None]
     assert n == len(present)
     if present:
