@@ -70,25 +70,32 @@ def _parent_keys(parent: DataFrame, parent_column: str) -> DataFrame:
     return parent.filter(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias("child_key")).distinct()
 
 
+def _unmatched(groups: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    """Child key groups with ``__has_parent`` true where a parent exists, NULL otherwise."""
+    return groups.join(parent_keys.withColumn("__has_parent", F.lit(True)), "child_key", "left")
+
+
 def foreign_key_orphans(
     child: DataFrame, child_column: str, parent: DataFrame, parent_column: str, relation: str
 ) -> DataFrame:
     """``(relation, child_key, n_rows)`` for present child keys that match no present parent key.
 
-    Child rows are counted per key before the anti join, and parent keys are
-    made distinct, so both join inputs hold one row per key.
+    Child rows are counted per key before the join, and parent keys are made
+    distinct, so both join inputs hold one row per key however skewed the
+    child is. A left join keeps the count below the join (an anti join would
+    be pushed beneath the aggregate and meet the raw, skewed child rows).
     """
-    orphans = _child_groups(child, child_column).join(_parent_keys(parent, parent_column), "child_key", "left_anti")
-    return orphans.select(F.lit(relation).alias("relation"), F.col("child_key").cast("long"), "n_rows")
+    orphans = _unmatched(_child_groups(child, child_column), _parent_keys(parent, parent_column))
+    return orphans.filter(F.col("__has_parent").isNull()).select(
+        F.lit(relation).alias("relation"), F.col("child_key").cast("long"), "n_rows"
+    )
 
 
 def foreign_key_orphan_counts(
     child: DataFrame, child_column: str, parent: DataFrame, parent_column: str, relation: str
 ) -> DataFrame:
     """``(relation, child_rows, orphan_rows, orphan_keys)``; NULL child keys count in neither."""
-    marked = _child_groups(child, child_column).join(
-        _parent_keys(parent, parent_column).withColumn("__has_parent", F.lit(True)), "child_key", "left"
-    )
+    marked = _unmatched(_child_groups(child, child_column), _parent_keys(parent, parent_column))
     orphan = F.col("__has_parent").isNull()
     return marked.agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("child_rows"),
