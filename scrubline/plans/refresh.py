@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.operators import keys, quality
@@ -46,25 +46,14 @@ def transform_tables(
 ) -> list[tuple[str, int, int, int]]:
     """Clean raw tables into the transformed zone; ``[(table, rows_raw, rows_clean, n_cols_clean)]``.
 
-    Raw rows are counted by an observation on the cleaning plan itself, so
-    each table is read once for cleaning (plus once for the training caps).
+    The raw tables are staged Parquet, so their row counts come from file
+    footers; cleaned counts are read back the same way after each write.
     """
-    caps = cleaning.fit_amount_caps(raw[R.TRAIN])
-    observed, observations = {}, {}
-    for name, df in raw.items():
-        observations[name] = Observation()
-        observed[name] = df.observe(observations[name], F.count(F.lit(1)).alias("rows"))
-    train, _ = cleaning.clean_application_train(observed[R.TRAIN], caps)
-    cleaned = {
-        R.TRAIN: train,
-        R.TEST: cleaning.clean_application_test(observed[R.TEST], caps),
-        R.BUREAU: cleaning.clean_bureau(observed[R.BUREAU]),
-        R.BUREAU_BALANCE: cleaning.clean_bureau_balance(observed[R.BUREAU_BALANCE]),
-    }
+    cleaned, _caps = clean_all(raw)
     rows = []
     for name in raw:
         n_clean = staging.write_counted(cleaned[name], staging.zone_path(staging_dir, "transformed", name))
-        n_raw = int(observations[name].get["rows"])
+        n_raw = int(raw[name].count())
         n_cols = len([c for c in cleaned[name].columns if c != "_row_order"])
         rows.append((name, n_raw, n_clean, n_cols))
     return rows

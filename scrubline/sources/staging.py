@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.sources import csv as csv_source
@@ -25,10 +25,13 @@ def zone_path(staging_dir: str, zone: str, table: str) -> str:
 
 
 def write_counted(df: DataFrame, path: str) -> int:
-    """Overwrite ``path`` with ``df`` as Parquet and return the rows written (no second scan)."""
-    observation = Observation()
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(observation.get["rows"])
+    """Overwrite ``path`` with ``df`` as Parquet and return the rows written.
+
+    The count is read back from the written files' footers, which Parquet
+    answers without scanning the data.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return int(df.sparkSession.read.parquet(path).count())
 
 
 def read_zone(spark: SparkSession, staging_dir: str, zone: str, tables: Sequence[str]) -> dict[str, DataFrame]:
