@@ -234,6 +234,7 @@ def quality_suite(
     threshold_pct: float = 50.0,
     multiplier: float = 1.5,
     method: str = "bracketed",
+    fences: Mapping[str, list[tuple]] | None = None,
 ) -> DataFrame:
     """Missing values, invalid categories and IQR outliers of every table, in one report.
 
@@ -246,7 +247,7 @@ def quality_suite(
     frames = []
     for name, df in tables.items():
         checked = checked_columns(df, {c: a for c, a in rules.get(name, {}).items() if a})
-        fences = iqr_fence_rows(df, multiplier=multiplier, method=method)
+        table_fences = fences[name] if fences is not None else iqr_fence_rows(df, multiplier=multiplier, method=method)
         columns = data_columns(df)
         aggs = [F.count(F.lit(1)).alias("__rows")]
         entries = []
@@ -256,7 +257,7 @@ def quality_suite(
         for i, (c, allowed) in enumerate(checked):
             aggs.append(F.count_if(_invalid_condition(F.col(c).cast("string"), allowed)).cast("long").alias(f"v{i}"))
             entries.append(("invalid_category", c, f"v{i}"))
-        for i, (c, _q1, _q3, low, high) in enumerate(fences):
+        for i, (c, _q1, _q3, low, high) in enumerate(table_fences):
             v = missing_value_free(df, c).cast("double")
             aggs.append(F.count_if((v < F.lit(low)) | (v > F.lit(high))).cast("long").alias(f"o{i}"))
             entries.append(("iqr_outliers", c, f"o{i}"))

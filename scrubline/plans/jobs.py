@@ -17,6 +17,7 @@ from scrubline.functions.columns import ROW_ORDER, missing_value_free
 from scrubline.operators import clean, keys, ledger, quality
 from scrubline.operators.quantiles import quantile_rows
 from scrubline.plans import cleaning
+from scrubline.plans.concurrent import concurrent_map
 from scrubline.plans import recipes as R
 from scrubline.sources.tables import read_table
 
@@ -278,24 +279,41 @@ def invalid_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union(frames)
 
 
+def table_fences(tables: dict[str, DataFrame], method: str = "bracketed", accuracy: int = 10_000) -> dict:
+    """Tukey fences of every table, fitted concurrently (the tables are independent)."""
+    fitted = concurrent_map(
+        lambda item: quality.iqr_fence_rows(item[1], method=method, accuracy=accuracy), list(tables.items())
+    )
+    return dict(zip(tables, fitted))
+
+
+def _fence_frame(spark: SparkSession, fences: dict) -> DataFrame:
+    rows = [(name, *f) for name, table in fences.items() for f in table]
+    return spark.createDataFrame(rows, quality.FENCE_SCHEMA)
+
+
 def iqr_fences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quartiles and Tukey fences of every numeric raw column."""
-    return _union([quality.iqr_fences(df, name) for name, df in raw_tables(spark, source_dir).items()])
+    return _fence_frame(spark, table_fences(raw_tables(spark, source_dir)))
 
 
 def iqr_outlier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values strictly outside the Tukey fences, per raw table and numeric column."""
-    return _union([quality.iqr_outlier_counts(df, name) for name, df in raw_tables(spark, source_dir).items()])
+    tables = raw_tables(spark, source_dir)
+    fences = table_fences(tables)
+    return _union([quality.iqr_outlier_counts(df, name, fences=fences[name]) for name, df in tables.items()])
 
 
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing values, invalid categories and outliers of the raw tables, with severities."""
-    return quality.quality_suite(raw_tables(spark, source_dir), category_rules(spark, source_dir))
+    tables = raw_tables(spark, source_dir)
+    return quality.quality_suite(tables, category_rules(spark, source_dir), fences=table_fences(tables))
 
 
 def quality_suite_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality suite run on the cleaned tables."""
-    return quality.quality_suite(cleaned_tables(spark, source_dir), category_rules(spark, source_dir))
+    tables = cleaned_tables(spark, source_dir)
+    return quality.quality_suite(tables, category_rules(spark, source_dir), fences=table_fences(tables))
 
 
 # ---------------------------------------------------------------- approximate statistics
@@ -311,12 +329,7 @@ def approx_amount_caps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_iqr_fences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate quartiles and fences (rank error at most 1 % of the rows) in one pass per table."""
-    return _union(
-        [
-            quality.iqr_fences(df, name, method="approx", accuracy=1_000)
-            for name, df in raw_tables(spark, source_dir).items()
-        ]
-    )
+    return _fence_frame(spark, table_fences(raw_tables(spark, source_dir), method="approx", accuracy=1_000))
 
 
 def approx_duplicate_drop_count(spark: SparkSession, source_dir: str) -> DataFrame:
