@@ -92,6 +92,33 @@ def extract_csv_files(
     return spark.createDataFrame(rows, CSV_MANIFEST_SCHEMA), paths
 
 
+def _common_type(types: set[str]) -> str:
+    """One type for a column typed differently by different files of a table."""
+    if len(types) == 1:
+        return next(iter(types))
+    if types <= {"bigint", "double"}:
+        return "double"
+    return "string"
+
+
+def _with_common_types(parts: list[DataFrame]) -> list[DataFrame]:
+    """Cast each file's columns to the type shared by all files that have them.
+
+    Files are typed one by one, so an all-digit code column can be integer in
+    one file and text in another; the union then keeps it as text, and digit
+    codes stay equal to their text spelling.
+    """
+    seen: dict[str, set[str]] = {}
+    for part in parts:
+        for name, dtype in part.dtypes:
+            seen.setdefault(name, set()).add(dtype)
+    target = {name: _common_type(types) for name, types in seen.items()}
+    return [
+        part.select(*[F.col(n).cast(target[n]).alias(n) if d != target[n] else F.col(n) for n, d in part.dtypes])
+        for part in parts
+    ]
+
+
 def combine_files_by_table(
     spark: SparkSession, files: Iterable[CsvFile], staged: dict[int, str], counts: dict[int, int]
 ) -> dict[str, DataFrame]:
@@ -110,6 +137,7 @@ def combine_files_by_table(
             df = spark.read.parquet(staged[f.file_id])
             parts.append(df.withColumn("_row_order", F.col("_row_order") + F.lit(offset)))
             offset += counts[f.file_id]
+        parts = _with_common_types(parts)
         combined = parts[0]
         for part in parts[1:]:
             combined = combined.unionByName(part, allowMissingColumns=True)

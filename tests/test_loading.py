@@ -79,3 +79,24 @@ def test_csv_roundtrip_job_equals_cleaned_table(spark):
     assert back.columns == cleaned.columns
     assert back.subtract(cleaned).count() == 0 and cleaned.subtract(back).count() == 0
     assert back.count() == cleaned.count()
+
+
+def test_files_of_one_table_with_different_types_combine(spark, scratch):
+    from scrubline.sources.staging import CsvFile
+
+    os.makedirs(os.path.join(scratch, "in"))
+    first = os.path.join(scratch, "in", "a.csv")
+    second = os.path.join(scratch, "in", "b.csv")
+    with open(first, "w") as fh:
+        fh.write("SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n1,0,5\n1,-1,0\n")
+    with open(second, "w") as fh:
+        fh.write("SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n2,0,X\n2,-1,c\n")
+    files = [CsvFile(1, "bureau_balance.csv", first), CsvFile(2, "bureau_balance.csv", second)]
+    manifest, staged = staging.extract_csv_files(spark, files, os.path.join(scratch, "run"))
+    counts = {r["file_id"]: r["n_records"] for r in manifest.collect()}
+    table = staging.combine_files_by_table(spark, files, staged, counts)["bureau_balance"]
+    assert dict(table.dtypes)["STATUS"] == "string"
+    from scrubline.plans import cleaning
+
+    rows = sorted(tuple(r) for r in cleaning.clean_bureau_balance(table).collect())
+    assert rows == [(1, -1, "0", 2), (1, 0, "5", 1), (2, -1, "X", 4), (2, 0, "X", 3)]
