@@ -51,6 +51,9 @@ DEFAULT_ACCURACY = 10_000
 # Tables with fewer rows use Spark's percentile: its final task then holds at most
 # this many values (a few tens of MB), a bound checked before it is chosen.
 DEFAULT_SMALL_TABLE_ROWS = 500_000
+# Brackets expected to hold more values than this are narrowed by one more pass.
+DEFAULT_MAX_BRACKET_ROWS = 1_000_000
+REFINE_GRID = 1_000
 
 
 @dataclass(frozen=True)
@@ -177,6 +180,40 @@ def _bracket_pass(df: DataFrame, targets: list[_Target]) -> dict[int, tuple[floa
     return {int(r["i"]): (r["lo"], r["hi"]) for r in picked}
 
 
+def _refine(df: DataFrame, targets: list[_Target], accuracy: int, grid: int) -> list[_Target]:
+    """Narrow each bracket from about ``6 n / accuracy`` to about ``5 m / grid`` values.
+
+    One aggregate computes, per target, the exact number of values below the
+    bracket, the exact number inside it (``m``) and ``grid + 1`` approximate
+    quantiles of the values inside it. The wanted ranks are then located on
+    that grid and the new bracket spans two grid steps either side of them.
+    """
+    points = [j / grid for j in range(grid + 1)]
+    aggs = []
+    for t in targets:
+        c = _as_double(df, t.column)
+        inside = (c >= F.lit(t.low)) & (c <= F.lit(t.high))
+        aggs += [
+            F.count_if(c < F.lit(t.low)).alias(f"b{t.index}"),
+            F.count_if(inside).alias(f"m{t.index}"),
+            F.percentile_approx(F.when(inside, c), points, accuracy).alias(f"g{t.index}"),
+        ]
+    row = df.agg(*aggs).first()
+    refined = []
+    for t in targets:
+        below, inside, values = int(row[f"b{t.index}"]), int(row[f"m{t.index}"]), row[f"g{t.index}"]
+        if not values or inside == 0:
+            refined.append(t)
+            continue
+        lo_rank = math.floor(t.position) - below
+        hi_rank = math.ceil(t.position) - below
+        j_lo = max(0, math.floor(lo_rank / inside * grid) - 2)
+        j_hi = min(grid, math.ceil((hi_rank + 1) / inside * grid) + 2)
+        low, high = max(t.low, float(values[j_lo])), min(t.high, float(values[j_hi]))
+        refined.append(_Target(t.index, t.column, t.prob, t.n, low, high) if low <= high else t)
+    return refined
+
+
 def quantile_rows(
     df: DataFrame,
     columns: list[str],
@@ -185,6 +222,7 @@ def quantile_rows(
     accuracy: int = DEFAULT_ACCURACY,
     small_column_rows: int | None = None,
     exact_columns: tuple[str, ...] = (),
+    max_bracket_rows: int = DEFAULT_MAX_BRACKET_ROWS,
 ) -> list[tuple]:
     """``(column_name, prob, value, n)`` for every column and probability.
 
@@ -197,6 +235,9 @@ def quantile_rows(
     ``percentile`` in one pass. Otherwise every column is bracketed, except
     ``exact_columns`` (columns known to hold few distinct values, whose
     ``percentile`` state stays small), which are answered in the same pass.
+    When a bracket would hold more than ``max_bracket_rows`` values (about
+    ``6 rows / accuracy``), one more aggregate narrows it about 250-fold
+    before the final pass, so no task ever ranks more than that many values.
     """
     columns = list(columns)
     probs = [float(p) for p in probs]
@@ -246,6 +287,8 @@ def quantile_rows(
             high = at[min(1.0, max(0.0, p + margin))]
             targets.append(_Target(len(targets), name, p, n, low, high))
 
+    if targets and 6 * rows / accuracy > max_bracket_rows:
+        targets = _refine(df, targets, accuracy, REFINE_GRID)
     missed: list[str] = []
     if targets:
         picked = _bracket_pass(df, targets)
@@ -257,6 +300,8 @@ def quantile_rows(
             else:
                 results[(t.column, t.prob)] = (t.column, t.prob, interpolate(lo, hi, t.position), t.n)
     if missed:
+        if rows > 4 * DEFAULT_SMALL_TABLE_ROWS:
+            raise RuntimeError(f"quantile bracket missed its rank for {sorted(set(missed))}; raise accuracy")
         for row in _percentile_rows(df, sorted(set(missed), key=columns.index), probs):
             results[(row[0], row[1])] = row
     return [results[(name, p)] for name in columns for p in probs]

@@ -53,3 +53,16 @@ def test_nan_is_missing(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (3.0,)], "x double")
     ((_, _, value, n),) = quantile_rows(df, ["x"], [0.5])
     assert n == 2 and value == 2.0
+
+
+def test_refined_brackets_match_percentile(spark):
+    # Forces the narrowing round: each bracket may hold at most a handful of values.
+    df = spark.range(80_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7.0)).otherwise((F.col("id") * 104729 % 99_991).cast("double")).alias("x")
+    )
+    probs = [0.01, 0.25, 0.5, 0.75, 0.99]
+    exact = quantile_rows(df, ["x"], probs, method="percentile")
+    refined = quantile_rows(
+        df, ["x"], probs, method="bracketed", accuracy=1000, small_column_rows=0, max_bracket_rows=10
+    )
+    assert [r[2] for r in exact] == [r[2] for r in refined]
