@@ -81,18 +81,22 @@ def _reader(spark: SparkSession, multi_line: bool):
     )
 
 
-def with_file_row_order(df: DataFrame, column: str = "_row_order") -> DataFrame:
-    """Add a 1-based record number per source file, in file order.
-
-    ``df`` must come straight from a file scan. No window spans a whole file:
-    only the per-split counts (one row per file split) are ordered.
-    """
-    tagged = df.select(
+def tag_file_rows(df: DataFrame) -> DataFrame:
+    """Tag rows straight from a file scan with their file, split and position."""
+    return df.select(
         "*",
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__id"),
     )
+
+
+def number_tagged_rows(tagged: DataFrame, column: str = "_row_order") -> DataFrame:
+    """Turn :func:`tag_file_rows` tags into a 1-based record number per file.
+
+    Only the per-split counts (one row per file split) are ordered; no window
+    spans a whole file.
+    """
     splits = tagged.groupBy("__file", "__block").agg(
         F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n")
     )
@@ -103,6 +107,29 @@ def with_file_row_order(df: DataFrame, column: str = "_row_order") -> DataFrame:
     return numbered.withColumn(column, order).drop("__file", "__block", "__id", "__first", "__offset")
 
 
+def with_file_row_order(df: DataFrame, column: str = "_row_order") -> DataFrame:
+    """Add a 1-based record number per source file, in file order.
+
+    ``df`` must come straight from a file scan. The scan is evaluated twice
+    (counts, then rows); :func:`stage_csv_text` avoids that by persisting the tags.
+    """
+    return number_tagged_rows(tag_file_rows(df), column)
+
+
+def stage_csv_text(spark: SparkSession, path: str, text_path: str, multi_line: bool = True) -> DataFrame:
+    """Parse a CSV once into a Parquet copy of its text, numbered in file order.
+
+    The copy keeps every field as read (missing tokens become NULL on reading
+    it back), so typing and loading work from Parquet instead of parsing the
+    CSV again, and the row numbers cannot change if a task is recomputed.
+    """
+    raw = _reader(spark, multi_line).csv(path)
+    header = list(raw.columns)
+    tag_file_rows(raw).write.mode("overwrite").parquet(text_path)
+    tagged = spark.read.parquet(text_path)
+    return null_missing_tokens(number_tagged_rows(tagged), header)
+
+
 def null_missing_tokens(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Empty fields and the standard missing tokens become NULL; other text is kept."""
     columns = columns if columns is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

@@ -76,18 +76,22 @@ def extract_csv_files(
 ) -> tuple[DataFrame, dict[int, str]]:
     """Read each incoming CSV with the loader's rules into its own raw-zone table.
 
-    Returns the manifest ``(file_id, file_name, n_records, n_cols)`` and the
-    raw-zone path of each file. All files are checked before anything is read.
+    Each file is parsed once into a Parquet text copy (``raw_text``), typed from
+    that copy with one aggregate, and written typed to ``raw_files``. Returns
+    the manifest ``(file_id, file_name, n_records, n_cols)`` and the raw-zone
+    path of each file. All files are checked before anything is read.
     """
     missing = [f.path for f in files if not path_exists(spark, f.path)]
     if missing:
         raise FileNotFoundError(f"missing CSV files: {', '.join(missing)}")
     rows, paths = [], {}
     for f in files:
-        df = csv_source.read_csv(spark, f.path, multi_line=multi_line)
+        text = csv_source.stage_csv_text(spark, f.path, zone_path(staging_dir, "raw_text", str(f.file_id)), multi_line)
+        data = [c for c in text.columns if c != "_row_order"]
+        types = {r["column_name"]: r["inferred_type"] for r in csv_source.infer_types(text, data).collect()}
         target = zone_path(staging_dir, "raw_files", str(f.file_id))
-        n = write_counted(df, target)
-        rows.append((f.file_id, f.file_name, n, len([c for c in df.columns if c != "_row_order"])))
+        n = write_counted(csv_source.apply_types(text, types), target)
+        rows.append((f.file_id, f.file_name, n, len(data)))
         paths[f.file_id] = target
     return spark.createDataFrame(rows, CSV_MANIFEST_SCHEMA), paths
 
