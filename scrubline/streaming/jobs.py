@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scrubline.functions.columns import ROW_ORDER, data_columns
@@ -113,7 +114,7 @@ def invalid_categories_stream(
     """Keep the invalid-category counts of one table current as rows arrive."""
     stream = streams.read_arrivals(spark, incoming, schema)
     checked = quality.checked_columns(stream, {c: a for c, a in rules.items() if a})
-    aggs = quality.invalid_count_aggs(checked) or [quality.F.count(quality.F.lit(1)).alias("__rows")]
+    aggs = quality.invalid_count_aggs(checked) or [F.count(F.lit(1)).alias("__rows")]
     return _finish(streams.start_running_aggregate(stream, aggs, log, checkpoint, interval is None, interval), interval)
 
 
