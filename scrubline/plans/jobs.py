@@ -415,12 +415,30 @@ def default_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.score(fitted, tables[R.TEST], R.APPLICANT_KEY)
 
 
-def default_risk_holdout_auc(spark: SparkSession, source_dir: str) -> float:
-    """Area under ROC of the same procedure trained on even applicant ids and scored on odd ones."""
+def _holdout(spark: SparkSession, source_dir: str) -> tuple[float, int, int, int]:
     from scrubline.operators import model
 
     train = cleaned_tables(spark, source_dir)[R.TRAIN]
     even = train.filter(F.col(R.APPLICANT_KEY) % 2 == 0)
-    odd = train.filter(F.col(R.APPLICANT_KEY) % 2 == 1)
+    odd = train.filter((F.col(R.APPLICANT_KEY) % 2 == 1) & F.col(R.LABEL).isNotNull())
     fitted = model.fit_binary_classifier(even, R.LABEL, exclude=(R.APPLICANT_KEY,))
-    return model.area_under_roc(model.score(fitted, odd, R.APPLICANT_KEY), odd, R.APPLICANT_KEY, R.LABEL)
+    auc = model.area_under_roc(model.score(fitted, odd, R.APPLICANT_KEY), odd, R.APPLICANT_KEY, R.LABEL)
+    sizes = odd.agg(F.count(F.lit(1)), F.count_if(F.col(R.LABEL) == 1)).first()
+    n_train = even.filter(F.col(R.LABEL).isNotNull()).count()
+    return auc, int(n_train), int(sizes[0]), int(sizes[1])
+
+
+def default_risk_holdout_auc(spark: SparkSession, source_dir: str) -> float:
+    """Area under ROC of the same procedure trained on even applicant ids and scored on odd ones."""
+    return _holdout(spark, source_dir)[0]
+
+
+def risk_model_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out quality of the risk model: trained on even ids, scored on labelled odd ids.
+
+    One row: ``(n_train, n_scored, n_scored_positive, auc)``.
+    """
+    auc, n_train, n_scored, n_pos = _holdout(spark, source_dir)
+    return spark.createDataFrame(
+        [(n_train, n_scored, n_pos, auc)], "n_train bigint, n_scored bigint, n_scored_positive bigint, auc double"
+    )

@@ -15,6 +15,7 @@ def _write(path, text):
 
 
 def _edge_file(folder):
+    # Made-up records for the test: every missing token, quoting case and odd code.
     header = "id,txt,flag,code,day,empty,status,amount,yes\n"
     lines = [header]
     for i, tok in enumerate(TOKENS):

@@ -17,6 +17,7 @@ TRAIN_SCHEMA = (
 
 @pytest.fixture()
 def train(spark):
+    # Made-up applications for the test, worked by hand below.
     rows = [
         (1, 0, "M", -100, 100.0, 1),
         (2, 1, None, 365243, 200.0, 2),
