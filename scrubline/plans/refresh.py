@@ -28,17 +28,24 @@ AUDITED_SCHEMA = (
 
 
 def clean_all(raw: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, float]]:
-    """Clean the four tables: training first, so its caps serve the test table."""
-    train, caps = cleaning.clean_application_train(raw[R.TRAIN])
-    return (
-        {
-            R.TRAIN: train,
-            R.TEST: cleaning.clean_application_test(raw[R.TEST], caps),
-            R.BUREAU: cleaning.clean_bureau(raw[R.BUREAU]),
-            R.BUREAU_BALANCE: cleaning.clean_bureau_balance(raw[R.BUREAU_BALANCE]),
-        },
-        caps,
-    )
+    """Clean the given tables: training first, so its caps serve the test table.
+
+    Any subset of the four tables may be given, but the test table needs the
+    training table, whose caps it reuses.
+    """
+    if R.TEST in raw and R.TRAIN not in raw:
+        raise ValueError("cleaning the test table needs the training table for its caps")
+    caps: dict[str, float] = {}
+    cleaned: dict[str, DataFrame] = {}
+    if R.TRAIN in raw:
+        cleaned[R.TRAIN], caps = cleaning.clean_application_train(raw[R.TRAIN])
+    if R.TEST in raw:
+        cleaned[R.TEST] = cleaning.clean_application_test(raw[R.TEST], caps)
+    if R.BUREAU in raw:
+        cleaned[R.BUREAU] = cleaning.clean_bureau(raw[R.BUREAU])
+    if R.BUREAU_BALANCE in raw:
+        cleaned[R.BUREAU_BALANCE] = cleaning.clean_bureau_balance(raw[R.BUREAU_BALANCE])
+    return cleaned, caps
 
 
 def transform_tables(

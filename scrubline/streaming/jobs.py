@@ -149,17 +149,76 @@ def stage_arrivals(
     return queries
 
 
-def refresh_from_raw_zone(spark: SparkSession, run_dir: str, target, names: Sequence[str] = R.SOURCE_TABLES) -> DataFrame:
-    """Rebuild the warehouse from everything staged so far; counts per table.
+ROW_WISE_CLEANING = {R.BUREAU: cleaning.clean_bureau, R.BUREAU_BALANCE: cleaning.clean_bureau_balance}
 
-    Caps and the earliest row per applicant depend on all training rows, so
-    the application tables are recomputed from the raw zone; the warehouse
-    tables are then replaced, never appended to, so a repeated refresh is
-    harmless.
+
+def append_cleaned_to_warehouse(
+    spark: SparkSession,
+    incoming: Mapping[str, str],
+    schemas: Mapping[str, T.StructType],
+    run_dir: str,
+    target: warehouse.CatalogTarget,
+    interval: str | None = None,
+) -> list:
+    """Clean arriving rows of the row-wise tables and append them to their warehouse tables.
+
+    Each table is the folder of a file sink, exposed as a catalog table over
+    that folder; Spark reads such a folder through the sink's commit log, so
+    readers see whole committed micro-batches only, and a restart neither
+    loses nor repeats rows.
+    """
+    warehouse.ensure_namespace(spark, target)
+    queries = []
+    for name, path in incoming.items():
+        cleaned = ROW_WISE_CLEANING[name](streams.read_arrivals(spark, path, schemas[name]))
+        location = f"{target.location}/{name}"
+        query = streams.start_append(cleaned, location, f"{run_dir}/checkpoints/wh_{name}", interval is None, interval)
+        queries.append(_finish(query, interval))
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cleaned.schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {target.table(name)} ({columns}) USING parquet LOCATION '{location}'")
+        # The session caches a table's file listing; new committed batches need a refresh.
+        spark.catalog.refreshTable(target.table(name))
+    return queries
+
+
+def refresh_keyed_tables(
+    spark: SparkSession, run_dir: str, target, names: Sequence[str] = (R.TRAIN, R.TEST)
+) -> dict[str, tuple[int, int, int]]:
+    """Recompute the application tables from the raw zone and replace them in the warehouse.
+
+    Returns ``{table: (rows_raw, rows_clean, rows_loaded)}``.
     """
     raw = staging.read_zone(spark, run_dir, "raw", names)
     transformed = {t: (n_raw, n_clean) for t, n_raw, n_clean, _c in refresh.transform_tables(spark, raw, run_dir)}
     cleaned = staging.read_zone(spark, run_dir, "transformed", names)
-    loaded = {r["table_name"]: r["n_rows"] for r in warehouse.warehouse_reload(spark, cleaned, target).collect()}
-    rows = [(t, transformed[t][0], transformed[t][1], loaded[t]) for t in names]
+    out = {}
+    for name in names:
+        warehouse.load_replace(cleaned[name], target, name)
+        out[name] = (*transformed[name], warehouse.read_table(spark, target, name).count())
+    return out
+
+
+def continuous_refresh(
+    spark: SparkSession,
+    incoming: Mapping[str, str],
+    schemas: Mapping[str, T.StructType],
+    run_dir: str,
+    target: warehouse.CatalogTarget,
+) -> DataFrame:
+    """Bring the warehouse up to date with every row arrived so far; counts per table.
+
+    Row-wise tables are appended incrementally (each raw row is cleaned once);
+    the application tables, whose caps and kept rows depend on all training
+    rows, are recomputed from the raw zone and replaced.
+    """
+    keyed = {n: p for n, p in incoming.items() if n not in ROW_WISE_CLEANING}
+    row_wise = {n: p for n, p in incoming.items() if n in ROW_WISE_CLEANING}
+    stage_arrivals(spark, keyed, schemas, run_dir)
+    append_cleaned_to_warehouse(spark, row_wise, schemas, run_dir, target)
+    counts = refresh_keyed_tables(spark, run_dir, target, list(keyed))
+    for name in row_wise:
+        n_raw = spark.read.parquet(incoming[name]).count()
+        n_loaded = warehouse.read_table(spark, target, name).count()
+        counts[name] = (n_raw, n_loaded, n_loaded)
+    rows = [(t, *counts[t]) for t in R.SOURCE_TABLES if t in counts]
     return spark.createDataFrame(rows, refresh.REFRESH_SCHEMA)

@@ -83,3 +83,24 @@ def test_running_reports_equal_batch_reports(spark, scratch):
     )
     expected = quality.invalid_categories(raw, R.BUREAU, {c: a for c, a in rules.items() if a})
     assert _multiset(sj.read_invalid_categories(spark, log_i, rules, raw.schema, R.BUREAU)) == _multiset(expected)
+
+
+def test_continuous_refresh_ends_at_the_full_refresh(spark, scratch):
+    from scrubline.sources import warehouse
+
+    folder = data_dir("odd")
+    raws = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in R.SOURCE_TABLES}
+    incoming = {name: os.path.join(scratch, "in", name) for name in raws}
+    schemas = {name: df.schema for name, df in raws.items()}
+    target = warehouse.CatalogTarget("continuous_test", os.path.join(scratch, "wh"))
+    for wave in (0, 1):
+        for name, df in raws.items():
+            _arrive(df, incoming[name], wave)
+        counts = sj.continuous_refresh(spark, incoming, schemas, os.path.join(scratch, "run"), target)
+    expected = jobs.cleaned_tables(spark, folder)
+    final = {r["table_name"]: r for r in counts.collect()}
+    for name in R.SOURCE_TABLES:
+        loaded = warehouse.read_table(spark, target, name)
+        assert loaded.columns == expected[name].columns
+        assert _multiset(loaded) == _multiset(expected[name]), name
+        assert final[name]["rows_loaded"] == final[name]["rows_clean"] == expected[name].count()
