@@ -34,3 +34,37 @@ def test_missing_report_scans_once_whatever_the_width(spark):
     narrow = quality.missing_report(df.select(df.columns[:3]), "t")._jdf.queryExecution().optimizedPlan().toString()
     wide = quality.missing_report(df, "t")._jdf.queryExecution().optimizedPlan().toString()
     assert narrow.count("Relation") == wide.count("Relation") == plan.count("Relation") == 1
+
+
+def _windows_without_partition(plan: str) -> list[str]:
+    """Window operators whose spec has no partition key (it starts with an ordering or the frame)."""
+    import re
+
+    unpartitioned = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,()]*\b(ASC|DESC)\b)")
+    return [line for line in plan.splitlines() if "Window [" in line and unpartitioned.search(line)]
+
+
+def test_detects_an_unpartitioned_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert _windows_without_partition(_plan(df))
+    keyed = spark.range(10).withColumn("r", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+    assert not _windows_without_partition(_plan(keyed))
+
+
+def test_no_window_spans_a_whole_table(spark):
+    folder = data_dir("odd")
+    for name in (
+        "clean_application_train",
+        "clean_application_test",
+        "dedup_applications",
+        "top_missing_columns",
+        "preview_cleaned_rows",
+        "primary_key_summary",
+        "foreign_key_orphan_counts",
+        "load_batch_ledger",
+    ):
+        plan = _plan(getattr(jobs, name)(spark, folder))
+        assert _windows_without_partition(plan) == [], name
