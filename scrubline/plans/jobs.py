@@ -13,12 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.concurrent import concurrent_map
 from scrubline.functions.columns import ROW_ORDER, missing_value_free
 from scrubline.operators import clean, keys, ledger, quality
 from scrubline.operators.quantiles import quantile_rows
 from scrubline.plans import cleaning
 from scrubline.plans import recipes as R
-from scrubline.plans.concurrent import concurrent_map
 from scrubline.sources.tables import read_table
 
 

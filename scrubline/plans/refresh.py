@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.concurrent import concurrent_map
 from scrubline.operators import keys, quality
 from scrubline.plans import cleaning
 from scrubline.plans import recipes as R
@@ -53,17 +54,19 @@ def transform_tables(
 ) -> list[tuple[str, int, int, int]]:
     """Clean raw tables into the transformed zone; ``[(table, rows_raw, rows_clean, n_cols_clean)]``.
 
-    The raw tables are staged Parquet, so their row counts come from file
-    footers; cleaned counts are read back the same way after each write.
+    The caps are fitted first (on the training table); the four cleaned tables
+    are then written side by side. The raw tables are staged Parquet, so their
+    row counts come from file footers; cleaned counts are read back the same
+    way after each write.
     """
     cleaned, _caps = clean_all(raw)
-    rows = []
-    for name in raw:
+
+    def write(name: str) -> tuple[str, int, int, int]:
         n_clean = staging.write_counted(cleaned[name], staging.zone_path(staging_dir, "transformed", name))
-        n_raw = int(raw[name].count())
         n_cols = len([c for c in cleaned[name].columns if c != "_row_order"])
-        rows.append((name, n_raw, n_clean, n_cols))
-    return rows
+        return name, int(raw[name].count()), n_clean, n_cols
+
+    return concurrent_map(write, list(raw))
 
 
 def transform_staged(spark: SparkSession, staging_dir: str, tables: Sequence[str] = R.SOURCE_TABLES) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.concurrent import concurrent_map
 from scrubline.sources import csv as csv_source
 from scrubline.sources.tables import TableSpec, path_exists, require_paths
 
@@ -46,16 +47,17 @@ def read_zone(spark: SparkSession, staging_dir: str, zone: str, tables: Sequence
 def extract_to_staging(spark: SparkSession, specs: Sequence[TableSpec], staging_dir: str) -> DataFrame:
     """Copy each source table unchanged into the raw zone; ``(table_name, n_rows, n_cols)``.
 
-    Every input is checked before anything is written. Columns are counted as
-    written, the row-order column included.
+    Every input is checked before anything is written; the tables are then
+    copied side by side. Columns are counted as written, the row-order column
+    included.
     """
     require_paths(spark, specs)
-    rows = []
-    for spec in specs:
+
+    def copy(spec: TableSpec) -> tuple[str, int, int]:
         df = spark.read.parquet(spec.path)
-        n = write_counted(df, zone_path(staging_dir, "raw", spec.name))
-        rows.append((spec.name, n, len(df.columns)))
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+        return spec.name, write_counted(df, zone_path(staging_dir, "raw", spec.name)), len(df.columns)
+
+    return spark.createDataFrame(concurrent_map(copy, specs), MANIFEST_SCHEMA)
 
 
 @dataclass(frozen=True)
