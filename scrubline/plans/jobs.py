@@ -19,6 +19,7 @@ from scrubline.operators import clean, keys, ledger, quality
 from scrubline.operators.quantiles import quantile_rows
 from scrubline.plans import cleaning
 from scrubline.plans import recipes as R
+from scrubline.scratch import scratch_root
 from scrubline.sources.tables import read_table
 
 
@@ -311,8 +312,14 @@ def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_suite_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The quality suite run on the cleaned tables."""
-    tables = cleaned_tables(spark, source_dir)
+    """The quality suite run on the cleaned tables.
+
+    The suite reads each table several times (row count, quantiles, counts),
+    so the cleaned tables are checkpointed once into the session's shared
+    checkpoint folder instead of re-running the cleaning for every pass.
+    """
+    scratch_root(spark)
+    tables = {name: df.checkpoint(eager=True) for name, df in cleaned_tables(spark, source_dir).items()}
     return quality.quality_suite(tables, category_rules(spark, source_dir), fences=table_fences(tables))
 
 
@@ -411,14 +418,18 @@ def default_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from scrubline.operators import model
 
     tables = cleaned_tables(spark, source_dir)
-    fitted = model.fit_binary_classifier(tables[R.TRAIN], R.LABEL, exclude=(R.APPLICANT_KEY,))
+    scratch_root(spark)
+    # Fitting reads the training rows many times; clean them once.
+    train = tables[R.TRAIN].checkpoint(eager=True)
+    fitted = model.fit_binary_classifier(train, R.LABEL, exclude=(R.APPLICANT_KEY,))
     return model.score(fitted, tables[R.TEST], R.APPLICANT_KEY)
 
 
 def _holdout(spark: SparkSession, source_dir: str) -> tuple[float, int, int, int]:
     from scrubline.operators import model
 
-    train = cleaned_tables(spark, source_dir)[R.TRAIN]
+    scratch_root(spark)
+    train = cleaned_tables(spark, source_dir)[R.TRAIN].checkpoint(eager=True)
     even = train.filter(F.col(R.APPLICANT_KEY) % 2 == 0)
     odd = train.filter((F.col(R.APPLICANT_KEY) % 2 == 1) & F.col(R.LABEL).isNotNull())
     fitted = model.fit_binary_classifier(even, R.LABEL, exclude=(R.APPLICANT_KEY,))
