@@ -11,27 +11,21 @@ def load_batch_ledger(df: DataFrame, table_name: str, batch_size: int = 10_000)
 
     A table of ``n`` rows loads in ``ceil(n / batch_size)`` full batches except
     the last. The ledger depends only on the row count, so it is derived from
-    one count aggregate and never needs a global ordering of the rows. An empty
-    table has no batches.
+    one count and never needs a global ordering of the rows; the batch numbers
+    are generated by ``spark.range``, spread over the cluster however many
+    there are. An empty table has no batches.
     """
-    size = F.lit(int(batch_size)).cast("long")
-    total = df.agg(F.count(F.lit(1)).cast("long").alias("total_rows"))
-    n_batches = F.floor((F.col("total_rows") + size - F.lit(1)) / size).cast("long")
-    with_batches = total.withColumn("n_batches", n_batches)
-    numbered = with_batches.withColumn(
-        "batch_no",
-        F.explode(
-            F.when(F.col("n_batches") > 0, F.sequence(F.lit(1).cast("long"), F.col("n_batches"))).otherwise(
-                F.array().cast("array<bigint>")
-            )
-        ),
-    )
-    rows_so_far = F.least(F.col("batch_no") * size, F.col("total_rows"))
-    return numbered.select(
+    spark = df.sparkSession
+    total = int(df.count())
+    size = int(batch_size)
+    n_batches = (total + size - 1) // size
+    batches = spark.range(1, n_batches + 1).withColumnRenamed("id", "batch_no")
+    rows_so_far = F.least(F.col("batch_no") * F.lit(size), F.lit(total)).cast("long")
+    return batches.select(
         F.lit(table_name).alias("table_name"),
-        "batch_no",
-        "n_batches",
-        (rows_so_far - (F.col("batch_no") - F.lit(1)) * size).alias("batch_rows"),
+        F.col("batch_no").cast("long"),
+        F.lit(n_batches).cast("long").alias("n_batches"),
+        (rows_so_far - (F.col("batch_no") - F.lit(1)) * F.lit(size)).cast("long").alias("batch_rows"),
         rows_so_far.alias("rows_so_far"),
-        "total_rows",
+        F.lit(total).cast("long").alias("total_rows"),
     )
