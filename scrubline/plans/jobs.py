@@ -453,3 +453,52 @@ def risk_model_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(n_train, n_scored, n_pos, auc)], "n_train bigint, n_scored bigint, n_scored_positive bigint, auc double"
     )
+
+
+# ---------------------------------------------------------------- applicant history
+
+LATE_STATUS_CODES = ("1", "2", "3", "4", "5")
+
+
+def applicant_credit_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per cleaned training applicant: bureau credits and monthly balance history.
+
+    ``(SK_ID_CURR, n_credit_rows, n_active, credit_sum, debt_sum, max_days_overdue,
+    n_balance_months, n_late_months)``; applicants without bureau records get zeros.
+    Balances are first counted per credit (the hot credit becomes one row before
+    any join), credits are linked to applicants once per distinct pair, and the
+    bureau rows are aggregated per applicant, so every join is one row per key.
+    A late month is a status band 1 to 5 (days past due).
+    """
+    tables = cleaned_tables(spark, source_dir)
+    bureau, balance = tables[R.BUREAU], tables[R.BUREAU_BALANCE]
+    key = R.APPLICANT_KEY
+    per_applicant = bureau.groupBy(key).agg(
+        F.count(F.lit(1)).cast("long").alias("n_credit_rows"),
+        F.count_if(F.col("CREDIT_ACTIVE") == "Active").cast("long").alias("n_active"),
+        F.sum("AMT_CREDIT_SUM").alias("credit_sum"),
+        F.sum("AMT_CREDIT_SUM_DEBT").alias("debt_sum"),
+        F.max("CREDIT_DAY_OVERDUE").cast("long").alias("max_days_overdue"),
+    )
+    per_credit = balance.groupBy("SK_ID_BUREAU").agg(
+        F.count(F.lit(1)).cast("long").alias("months"),
+        F.count_if(F.col(R.STATUS_COLUMN).isin(list(LATE_STATUS_CODES))).cast("long").alias("late"),
+    )
+    owners = bureau.select("SK_ID_BUREAU", key).distinct()
+    months = (
+        owners.join(per_credit, "SK_ID_BUREAU")
+        .groupBy(key)
+        .agg(F.sum("months").cast("long").alias("n_balance_months"), F.sum("late").cast("long").alias("n_late_months"))
+    )
+    applicants = tables[R.TRAIN].select(key)
+    joined = applicants.join(per_applicant, key, "left").join(months, key, "left")
+    zero = {
+        "n_credit_rows": F.lit(0).cast("long"),
+        "n_active": F.lit(0).cast("long"),
+        "credit_sum": F.lit(0.0),
+        "debt_sum": F.lit(0.0),
+        "max_days_overdue": F.lit(0).cast("long"),
+        "n_balance_months": F.lit(0).cast("long"),
+        "n_late_months": F.lit(0).cast("long"),
+    }
+    return joined.select(key, *[F.coalesce(F.col(c), v).alias(c) for c, v in zero.items()])
