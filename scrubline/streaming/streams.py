@@ -85,18 +85,76 @@ def start_keep_first(
     return _trigger(writer, available_now, interval).start()
 
 
+def _snapshot_root(log_path: str) -> str:
+    return f"{log_path.rstrip('/')}_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, log_path: str) -> tuple[int, str] | None:
+    """``(last batch id included, folder)`` of the newest snapshot, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(_snapshot_root(log_path))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append((int(name[len("upto=") :]), status.getPath().toString()))
+    return max(done) if done else None
+
+
+def _kept_rows(spark: SparkSession, log_path: str, keys: Sequence[str]) -> DataFrame:
+    """``(keys..., __row)``: the minimum row per key over the newest snapshot and later batches."""
+    log = spark.read.parquet(log_path)
+    snapshot = _latest_snapshot(spark, log_path)
+    if snapshot is not None:
+        upto, folder = snapshot
+        recent = log.filter(F.col(BATCH_ID) > F.lit(upto)).drop(BATCH_ID)
+        log = spark.read.parquet(folder).unionByName(recent)
+    else:
+        log = log.drop(BATCH_ID)
+    return log.groupBy(*keys).agg(F.min("__row").alias("__row"))
+
+
 def read_keep_first(spark: SparkSession, log_path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The current earliest row per key, from the change log of :func:`start_keep_first`.
 
     The kept row of a key only ever moves to a smaller order, so the latest
-    state equals the minimum over every row the log recorded for the key.
+    state equals the minimum over every row the log recorded for the key. With
+    a snapshot from :func:`compact_keep_first`, only batches after it are read
+    (``batch_id`` partitions are pruned).
     """
-    log = spark.read.parquet(log_path)
-    latest = log.groupBy(*keys).agg(F.min("__row").alias("__row"))
-    expanded = latest.select(*keys, "__row.*")
+    expanded = _kept_rows(spark, log_path, keys).select(*keys, "__row.*")
     return expanded.select(*columns)
 
 
+def compact_keep_first(spark: SparkSession, log_path: str, keys: Sequence[str]) -> str:
+    """Write the current kept rows as a snapshot so later reads skip the older log.
+
+    The snapshot goes to a new folder named after the last batch it covers;
+    nothing is overwritten or deleted, so a running stream and concurrent
+    readers are unaffected. Returns the snapshot folder.
+    """
+    upto = spark.read.parquet(log_path).agg(F.max(BATCH_ID)).first()[0]
+    if upto is None:
+        raise ValueError(f"no batches in {log_path}")
+    folder = f"{_snapshot_root(log_path)}/upto={int(upto)}"
+    batch = F.col(BATCH_ID)
+    log = spark.read.parquet(log_path)
+    previous = _latest_snapshot(spark, log_path)
+    if previous is not None and previous[0] == int(upto):
+        return previous[1]
+    if previous is None:
+        rows = log.filter(batch <= F.lit(int(upto))).drop(BATCH_ID)
+    else:
+        before, old = previous
+        newer = log.filter((batch > F.lit(before)) & (batch <= F.lit(int(upto)))).drop(BATCH_ID)
+        rows = spark.read.parquet(old).unionByName(newer)
+    rows.groupBy(*keys).agg(F.min("__row").alias("__row")).write.mode("errorifexists").parquet(folder)
+    return folder
+
+
 def start_running_aggregate(
     stream: DataFrame,
     aggs: Sequence[Column],

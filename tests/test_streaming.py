@@ -104,3 +104,26 @@ def test_continuous_refresh_ends_at_the_full_refresh(spark, scratch):
         assert loaded.columns == expected[name].columns
         assert _multiset(loaded) == _multiset(expected[name]), name
         assert final[name]["rows_loaded"] == final[name]["rows_clean"] == expected[name].count()
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    from scrubline.streaming import streams
+
+    folder = data_dir("odd")
+    raw = spark.read.parquet(f"{folder}/application_train.parquet")
+    log, ckpt = os.path.join(scratch, "log"), os.path.join(scratch, "ckpt")
+    staged = os.path.join(scratch, "all")
+    raw.write.parquet(staged)
+    fixed = spark.read.parquet(staged)
+    incoming = os.path.join(scratch, "incoming")
+    _arrive(fixed, incoming, 1)
+    sj.dedup_applications_stream(spark, incoming, raw.schema, log, ckpt)
+    snapshot = streams.compact_keep_first(spark, log, [R.APPLICANT_KEY])
+    assert os.path.isdir(snapshot)
+    _arrive(fixed, incoming, 0)
+    sj.dedup_applications_stream(spark, incoming, raw.schema, log, ckpt)
+    expected = jobs.dedup_applications(spark, folder).filter(F.col("table_name") == R.TRAIN).drop("table_name")
+    assert _multiset(sj.read_dedup_applications(spark, log)) == _multiset(expected)
+    again = streams.compact_keep_first(spark, log, [R.APPLICANT_KEY])
+    assert streams.compact_keep_first(spark, log, [R.APPLICANT_KEY]) == again
+    assert _multiset(sj.read_dedup_applications(spark, log)) == _multiset(expected)
