@@ -100,7 +100,7 @@ def _latest_snapshot(spark: SparkSession, log_path: str) -> tuple[int, str] | No
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append((int(name[len("upto=") :]), status.getPath().toString()))
+            done.append((int(name[len("upto=") :]), f"{_snapshot_root(log_path)}/{name}"))
     return max(done) if done else None
 
 
