@@ -244,6 +244,8 @@ def quality_suite(
     categories are warnings; the rest is information. Empty allow-lists mean
     "unchecked". The suite only reports; it never fails on findings.
     """
+    if not tables:
+        raise ValueError("the quality suite needs at least one table")
     frames = []
     for name, df in tables.items():
         checked = checked_columns(df, {c: a for c, a in rules.get(name, {}).items() if a})

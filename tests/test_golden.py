@@ -166,3 +166,8 @@ def test_batch_ledger(spark):
     rows = [tuple(r)[1:] for r in ledger.load_batch_ledger(df, "t", 10_000).orderBy("batch_no").collect()]
     assert rows == [(1, 3, 10_000, 10_000, 25_000), (2, 3, 10_000, 20_000, 25_000), (3, 3, 5_000, 25_000, 25_000)]
     assert ledger.load_batch_ledger(spark.range(0), "t").count() == 0
+
+
+def test_suite_needs_a_table():
+    with pytest.raises(ValueError):
+        quality.quality_suite({}, {})
