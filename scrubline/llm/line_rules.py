@@ -11,26 +11,24 @@ whatever their names, except one called like the result.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+WHITE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Phrases of page furniture: consent banners, share bars, script notices, legal and licence lines.
-BOILERPLATE = re.compile(
-    r"all rights reserved|terms of (?:use|service)|privacy policy|cookie|javascript|subscribe to|sign up for"
-    r"|log ?in to|share (?:this|on)|read more|click here|lorem ipsum|licensed under the|^copyright\b|^(?:\(c\)|©)",
-    re.IGNORECASE,
+BOILERPLATE = (
+    "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie", "javascript", "subscribe to",
+    "sign up for", "log in to", "share this", "share on", "read more", "click here", "lorem ipsum", "licensed under the",
+    "copyright ", "©",
 )
 #: Words of the repeated passages looked for inside one document.
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-#: Share of a document's word characters that must survive the line rules.
+#: Share of a document's characters that must survive the line rules.
 MIN_KEPT_SHARE = 0.5
 RESULT = (
     "text string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -40,20 +38,19 @@ RESULT = (
 
 def line_passes(line: str) -> bool:
     """Whether a line reads as prose rather than symbols, a menu, shouting or page furniture."""
-    words = WORD.findall(line)
-    if not words:
-        return True
+    words = len(line.split())
     symbols = sum(map(line.count, SYMBOLS))
-    if 5 * symbols > len(words) and symbols > 1:
-        return False
-    if len(words) >= 4 and sum(map(str.isupper, words)) > len(words) / 2:
+    if 5 * symbols > words and symbols > 1:
         return False
-    if 4 * (line.count("!") + line.count("{")) > len(words) >= 4:
+    if words >= 4 and (line.isupper() or 4 * (line.count("!") + line.count("{")) > words):
         return False
-    return not (len(words) < 30 and BOILERPLATE.search(line))
+    if words >= 30:
+        return True
+    lowered = line.lower()
+    return not any(phrase in lowered for phrase in BOILERPLATE)
 
 
-def repeated_words(words: list[str], window: int = WINDOW) -> int:
+def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     """How many words lie in a run of ``window`` words that the list holds more than once."""
     starts = len(words) - window + 1
     if starts < 2:
@@ -62,6 +59,9 @@ def repeated_words(words: list[str], window: int = WINDOW) -> int:
     keys = np.zeros(starts, np.uint64)
     for k in range(window):
         keys = keys * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + starts]
+    in_order = np.sort(keys)
+    if not (in_order[1:] == in_order[:-1]).any():
+        return 0
     order = np.argsort(keys, kind="stable")
     equal = keys[order][1:] == keys[order][:-1]
     repeated = np.zeros(starts, bool)
@@ -74,25 +74,25 @@ def repeated_words(words: list[str], window: int = WINDOW) -> int:
 
 def _judge(text: str | None) -> tuple:
     text = text or ""
-    words = WORD.findall(text)
-    n_words, word_chars = len(words), sum(map(len, words))
-    lines = text.split("\n")
+    # Bytes split at ASCII white space only, as words are defined.
+    words = text.encode().split()
+    n_words, word_chars = len(words), len(text) - sum(map(text.count, WHITE))
     seen: set[str] = set()
-    passing, kept_chars, repeats = [], 0, 0
-    for line in lines:
-        worded = WORD.search(line) is not None
-        if worded and line in seen:
-            repeats += 1
-            continue
-        if worded:
+    passing, repeats = [], 0
+    for line in text.split("\n"):
+        if line.strip(WHITE):
+            if line in seen:
+                repeats += 1
+                continue
             seen.add(line)
-        if line_passes(line):
-            passing.append(line)
-            kept_chars += sum(map(len, WORD.findall(line)))
+            if not line_passes(line):
+                continue
+        passing.append(line)
+    cleaned = "\n".join(passing)
     repeated = repeated_words(words)
     failed = n_words < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n_words
-    kept = not failed and kept_chars >= MIN_KEPT_SHARE * word_chars
-    return "\n".join(passing), n_words, word_chars, sum(map(text.count, SYMBOLS)), repeats, repeated, failed, kept
+    kept = not failed and len(cleaned) >= MIN_KEPT_SHARE * len(text)
+    return cleaned, n_words, word_chars, sum(map(text.count, SYMBOLS)), repeats, repeated, failed, kept
 
 
 def _judge_all(texts: pd.Series) -> pd.DataFrame:

@@ -6,8 +6,8 @@ intercept on feature differences gives the weights of a linear score. The
 threshold is the quantile of the training scores that matches the share of bad
 documents; scores are then mapped to 0..1 with the threshold at 0.7.
 
-Features are ratios computed from the text alone by SQL expressions, so
-scoring is one projection.
+Features are ratios of kinds of characters in the text alone, counted for a
+whole Arrow batch at once.
 
 Defined results: NULL and empty texts have all features 0 and one fixed score.
 Repeated rows get equal scores. With labels of one class only, the score is
@@ -20,11 +20,15 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.llm.text_arrays import slices
+
 #: Labelled documents that a model is fitted on at most, the first in hash order.
 TRAINING_DOCS = 20_000
 #: Better documents that every worse one is paired with.
@@ -39,21 +43,39 @@ class QualityModel:
     scale: float
 
 
+def _classes() -> np.ndarray:
+    """Which of the counted kinds each byte value belongs to, one row per kind."""
+    kinds = [b"#*$%&<>{}\\^~=", b"|", bytes(range(65, 91)), b"!?", b".", b"0123456789", b" \t\n\v\f\r", bytes([*range(128), *range(192, 256)])]
+    return np.array([np.isin(np.arange(256), list(kind)) for kind in kinds])
+
+
+CLASSES = _classes()
+
+
+def text_features(texts: pa.Array) -> np.ndarray:
+    """Bounded ratios of each text, one row per text; all 0 for NULL or empty text."""
+    rows = [np.zeros((0, 7))]
+    for _, _, data, bounds in slices(texts):
+        counts = []
+        for members in CLASSES:
+            sums = np.zeros(len(data) + 1, np.int32)
+            np.cumsum(members[data], out=sums[1:])
+            counts.append(np.diff(sums[bounds]).astype(float))
+        symbols, bars, capitals, shouts, stops, digits, white, chars = counts
+        words, chars = white + 1, np.maximum(chars, 1)
+        per_word = [symbols / words, bars / words, shouts / words, 5 * stops / words, chars / words / 20]
+        ratios = np.stack([*(np.minimum(x, 1) for x in per_word), capitals / chars, digits / chars], axis=1)
+        rows.append(ratios * (np.diff(bounds) > 0)[:, None])
+    return np.concatenate(rows)
+
+
 def features(text: Column) -> Column:
-    """An array of bounded text ratios; all 0 for NULL or empty text."""
-    text = F.coalesce(text, F.lit(""))
-    chars = F.greatest(F.length(text), F.lit(1)).cast("double")
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
-    words = F.greatest(count(r"\s+") + 1, F.lit(1.0))
-    return F.array(
-        F.least(count(r"[#*$%&<>{}\\^~=]+") / words, F.lit(1.0)),
-        F.least(count(r"\|") / words, F.lit(1.0)),
-        count(r"[A-Z]") / chars,
-        F.least(count(r"[!?]+") / words, F.lit(1.0)),
-        F.least(count(r"[.](?:\s|$)") * 5 / words, F.lit(1.0)),
-        count(r"[0-9]") / chars,
-        F.least(chars / words / 20, F.lit(1.0)) * (F.length(text) > 0).cast("double"),
-    )
+    """The ratios of a text column as an array column."""
+
+    def measure(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(text_features(pa.array(texts, pa.string()))))
+
+    return F.pandas_udf(measure, "array<double>")(text)
 
 
 def fit(labelled: DataFrame, text_col: str, label_col: str, training_docs: int = TRAINING_DOCS) -> QualityModel:
@@ -88,10 +110,12 @@ def fit(labelled: DataFrame, text_col: str, label_col: str, training_docs: int =
 
 def score(text: Column, model: QualityModel) -> Column:
     """The quality of a text from 0 to 1; ``PASS_SCORE`` is the model's quantile threshold."""
-    if not model.weights:
-        return F.when(text.isNull(), F.lit(float(model.scale > 0))).otherwise(F.lit(float(model.scale > 0)))
-    total = F.aggregate(
-        F.zip_with(features(text), F.array(*map(F.lit, model.weights)), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
-    )
     offset = math.log(PASS_SCORE / (1 - PASS_SCORE))
-    return 1 / (1 + F.exp(-((total - model.threshold) * model.scale + offset)))
+
+    def rate(texts: pd.Series) -> pd.Series:
+        if not model.weights:
+            return pd.Series(np.full(len(texts), float(model.scale > 0)))
+        total = text_features(pa.array(texts, pa.string())) @ np.array(model.weights)
+        return pd.Series(1 / (1 + np.exp(-np.clip((total - model.threshold) * model.scale + offset, -500, 500))))
+
+    return F.pandas_udf(rate, "double")(text)

@@ -16,6 +16,8 @@ from functools import lru_cache
 
 #: Words that one worker remembers at most, and the longest that it remembers.
 WORDS, WORD_CHARS = 700_000, 40
+#: Characters that Python takes for white space and tokenizers do not, and the mark that texts are split at here.
+SEPARATORS = "\x1c\x1d\x1e\x1f\x00"
 
 
 class WordIds(dict):
@@ -44,13 +46,13 @@ class TextEncoder:
         probe = self.words.encode
         # Vocabularies that drop white space give the same ids with and without it.
         self.drops_space = probe("a b") == probe(" a\n b ")
-        self.unsure = re.compile(r"[\x00\x1c-\x1f]" if self.drops_space else r"[\x00\x1c-\x1f]|\s\s")
+        self.doubled = re.compile(r"\s\s")
 
     def __call__(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for NULL."""
         if not text:
             return b""
-        if self.unsure.search(text):
+        if any(map(text.__contains__, SEPARATORS)) or (not self.drops_space and self.doubled.search(text)):
             return array("I", self.words.encode(text)).tobytes()
         if self.drops_space:
             words = text.split()
