@@ -101,6 +101,34 @@ def previous_factors(pieces: list[bytes], places: np.ndarray) -> tuple[np.ndarra
     return owners, offsets, found
 
 
+def _packed(rows: np.ndarray, values: np.ndarray, parts: int) -> pa.Table:
+    """``values`` of documents ``rows``, as one row for each of ``parts`` groups of documents."""
+    part = rows % parts
+    order = np.argsort(part, kind="stable")
+    there, opens = np.unique(part[order], return_index=True)
+    cuts = np.append(opens, len(order))
+    pieces = [order[a:b] for a, b in zip(cuts, cuts[1:], strict=False)] if len(there) else []
+    columns = [pa.array(there, pa.int64()), pa.array([rows[x].tobytes() for x in pieces], pa.binary()), pa.array([values[x].tobytes() for x in pieces], pa.binary())]
+    return pa.table(dict(zip(("part", "rows", "values"), columns, strict=True)))
+
+
+PACKED = "part long, rows binary, values binary"
+
+
+def _by_document(packed: DataFrame, width: int, name: str) -> DataFrame:
+    """``row`` and all its values of ``width`` bytes in one binary column called ``name``."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(table.column("rows").to_pylist()), np.int64)
+        values = np.frombuffer(b"".join(table.column("values").to_pylist()), f"V{width}")
+        order = np.argsort(rows, kind="stable")
+        there, opens = np.unique(rows[order], return_index=True)
+        groups = np.split(values[order], opens[1:]) if len(there) else []
+        return pa.table({"row": pa.array(there, pa.int64()), name: pa.array([x.tobytes() for x in groups], pa.binary())})
+
+    return packed.groupBy("part").applyInArrow(gather, f"row long, {name} binary")
+
+
 def _buckets(docs: DataFrame, text: int) -> int:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return int(size // text) + 1
@@ -144,19 +172,16 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
         opens = np.flatnonzero(np.append(True, short[order][1:] != short[order][:-1]))
         shared = np.minimum.reduceat(places[order], opens) < np.maximum.reduceat(places[order], opens)
         kept = order[np.repeat(shared, np.diff(np.append(opens, len(order))))]
-        kept = kept[np.argsort(rows[kept], kind="stable")]
-        there, begins = np.unique(rows[kept], return_index=True)
-        packed = np.split(short[kept], begins[1:]) if len(there) else []
-        return pa.table({"row": pa.array(there, pa.int64()), "anchors": pa.array([x.tobytes() for x in packed], pa.binary())})
+        return _packed(rows[kept], short[kept], buckets)
 
     names, kinds = ["bucket", "anchors", "local", "places", "rows"], [pa.int32(), *[pa.binary()] * 4]
     sent = texts.mapInArrow(send, "bucket int, anchors binary, local binary, places binary, rows binary")
-    return sent.groupBy("bucket").applyInArrow(meet, "row long, anchors binary")
+    return _by_document(sent.groupBy("bucket").applyInArrow(meet, PACKED), 4, "anchors")
 
 
 def _removals(texts: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
     """``row`` and packed ranges ``starts``, ``ends`` of its bytes that earlier documents hold."""
-    marked = texts.join(shared.groupBy("row").agg(F.collect_list("anchors").alias("anchors")), "row", "left").select("place", "row", "text", "anchors")
+    marked = texts.join(shared, "row", "left").select("place", "row", "text", "anchors")
 
     def packed(bucket: int, rows: np.ndarray, places: np.ndarray, starts: np.ndarray, sizes: np.ndarray, text: bytes) -> tuple:
         return bucket, rows.tobytes(), places.tobytes(), starts.astype(np.int64).tobytes(), sizes.astype(np.int64).tobytes(), text
@@ -171,7 +196,7 @@ def _removals(texts: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
                 limits = np.searchsorted(owners, np.arange(last - first + 1))
                 wanted = np.zeros(len(anchors), bool)
                 for i in range(last - first):
-                    listed = np.frombuffer(b"".join(known[first + i].as_py()), np.uint32)
+                    listed = np.frombuffer(known[first + i].as_py(), np.uint32)
                     wanted[limits[i] : limits[i + 1]] = np.isin(short[limits[i] : limits[i + 1]], listed)
                 raw = data.tobytes()
                 earliest: dict[bytes, tuple[int, int]] = {}
@@ -229,14 +254,11 @@ def _removals(texts: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
             end = firsts[which, 1] + np.repeat(offset[closes] + WINDOW, copies)
             found.append(np.stack([firsts[which, 0], begin, end], axis=1))
         ranges = np.concatenate(found)
-        ranges = ranges[np.argsort(ranges[:, 0], kind="stable")]
-        there, begins = np.unique(ranges[:, 0], return_index=True)
-        groups = np.split(ranges[:, 1:], begins[1:]) if len(there) else []
-        return pa.table({"row": pa.array(there, pa.int64()), "ranges": pa.array([x.tobytes() for x in groups], pa.binary())})
+        return _packed(ranges[:, 0], ranges[:, 1:].copy().view("V16").ravel(), buckets)
 
     names, kinds = ["bucket", "rows", "places", "starts", "sizes", "text"], [pa.int32(), *[pa.binary()] * 5]
     sent = marked.mapInArrow(send, "bucket int, rows binary, places binary, starts binary, sizes binary, text binary")
-    return sent.groupBy("bucket").applyInArrow(meet, "row long, ranges binary")
+    return _by_document(sent.groupBy("bucket").applyInArrow(meet, PACKED), 16, "ranges")
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -247,16 +269,16 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # One exchange of the texts serves both joins.
     texts = rows.repartition(partitions, "row")
     shared = _shared_anchors(rows, _buckets(rows, ANCHOR_TEXT))
-    removals = _removals(texts, shared, _buckets(rows, PIECE_TEXT)).groupBy("row").agg(F.collect_list("ranges").alias("ranges"))
+    removals = _removals(texts, shared, _buckets(rows, PIECE_TEXT))
 
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         out = []
         for text, found in zip(texts, ranges, strict=True):
             data = text.encode()
-            if found is None or not len(found):
+            if not found:
                 out.append((len(data), 0, 0, data))
                 continue
-            spans = np.frombuffer(b"".join(found), np.int64).reshape(-1, 2)
+            spans = np.frombuffer(found, np.int64).reshape(-1, 2)
             edges = np.bincount(spans[:, 0], minlength=len(data) + 1) - np.bincount(spans[:, 1], minlength=len(data) + 1)
             gone = np.cumsum(edges[:-1]) > 0
             spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0])
