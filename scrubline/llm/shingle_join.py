@@ -6,8 +6,9 @@ links are found exactly:
 1. Documents with equal sets become one set.
 2. Linked sets share one of their rarest shingles (the prefix rule), so sets
    meet by prefix shingle. Frequent shingles, counted over all documents, are
-   ordered last. A histogram of 32 shingle classes bounds how much two sets
-   differ, which drops most chance meetings before any set is moved.
+   ordered last. Larger sets must share several shingles of a slightly longer
+   prefix, and a histogram of 32 shingle classes bounds how much two sets
+   differ; both drop chance meetings before any set is moved.
 3. The sets that still meet form candidate clusters, and each set is sent once
    to its cluster. There a T-occurrence search (DivideSkip) merges the short
    inverted lists of a set, probes the long ones by binary search, and keeps
@@ -40,6 +41,8 @@ COMPARED = 256
 #: Sets in one block of a cluster.
 BLOCK = 3_000
 CLASSES = 32
+#: One more common prefix shingle is asked for with every so many shingles of a set.
+PER_SHARED = 64
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -71,7 +74,11 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Pairs of set keys that may be linked, as few as connect every candidate cluster."""
+    """Pairs of set keys that may be linked, as few as connect every candidate cluster.
+
+    If a set of n shingles shares T or more with another, its first n - T + k
+    shingles hold k of them; T is at least ``percent`` of n for both sets.
+    """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +89,7 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
                     n = len(x)
                     rank = np.searchsorted(frequent, x)
                     last = frequent[np.minimum(rank, len(frequent) - 1)] == x if len(frequent) else np.zeros(n, bool)
-                    prefix = np.concatenate([x[~last], x[last]])[: n - -(-percent * n // 100) + 1]
+                    prefix = np.concatenate([x[~last], x[last]])[: n - -(-percent * n // 100) + 1 + n // PER_SHARED]
                     classes = np.minimum(np.bincount((x & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES), 255)
                     out.append((prefix, key, n, classes.astype(np.uint8).tobytes()))
                 repeats = [len(x[0]) for x in out]
@@ -98,12 +105,13 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
         def pairs(shingles, keys, sizes, classes) -> pa.RecordBatch:
             opens = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
             lengths = np.diff(np.append(opens, len(shingles)))
-            found = [np.zeros((0, 2), np.int64)]
+            found = [np.zeros((0, 3), np.int64)]
             for length in np.unique(lengths[lengths > 1]):
                 starts = opens[lengths == length]
                 if length > COMPARED:
                     members = starts[:, None] + np.arange(length)
-                    found.append(np.stack([np.repeat(keys[starts], length), keys[members.ravel()]], axis=1))
+                    first, other = np.repeat(keys[starts], length), keys[members.ravel()]
+                    found.append(np.stack([first, other, np.zeros(len(first), np.int64)], axis=1))
                     continue
                 a, b = np.triu_indices(length, 1)
                 for part in np.array_split(starts, len(starts) * len(a) // 500_000 + 1):
@@ -112,10 +120,13 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
                     for k in range(CLASSES):
                         differ += np.abs(classes[x, k] - classes[y, k])
                     near = differ * (100 + percent) <= (sizes[x] + sizes[y]) * (100 - percent)
-                    found.append(np.stack([keys[x[near]], keys[y[near]]], axis=1))
+                    x, y = x[near], y[near]
+                    found.append(np.stack([keys[x], keys[y], 1 + np.minimum(sizes[x], sizes[y]) // PER_SHARED], axis=1))
             edges = np.concatenate(found)
-            edges = np.unique(np.sort(edges[edges[:, 0] != edges[:, 1]], axis=1), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
+            edges = edges[edges[:, 0] != edges[:, 1]]
+            edges[:, :2].sort(axis=1)
+            edges, shared = np.unique(edges, axis=0, return_counts=True)
+            return pa.RecordBatch.from_arrays([*map(pa.array, edges.T.copy()), pa.array(shared)], ["a", "b", "needed", "shared"])
 
         held = None
         for batch in batches:
@@ -140,7 +151,8 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
             yield pairs(*held)
 
     rows = docs.mapInArrow(prefixes, "shingle long, set_key long, n int, classes binary")
-    return rows.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(meet, "a long, b long")
+    met = rows.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(meet, "a long, b long, needed long, shared long")
+    return met.groupBy("a", "b").agg(F.min("needed").alias("needed"), F.sum("shared").alias("shared")).where("shared >= needed")
 
 
 def search(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = None) -> list[tuple[int, int]]:
