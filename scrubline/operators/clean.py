@@ -61,7 +61,7 @@ def fit_quantile_caps(
     df: DataFrame,
     columns: Sequence[str],
     q: float = 0.99,
-    method: str = "bracketed",
+    method: str = "exact",
     accuracy: int = DEFAULT_ACCURACY,
 ) -> dict[str, float]:
     """Learn an upper cap per column as its ``q`` quantile.
@@ -99,7 +99,7 @@ def apply_caps(df: DataFrame, caps: Mapping[str, float]) -> DataFrame:
 
 
 def winsorize_upper(
-    df: DataFrame, columns: Sequence[str], q: float = 0.99, method: str = "bracketed"
+    df: DataFrame, columns: Sequence[str], q: float = 0.99, method: str = "exact"
 ) -> tuple[DataFrame, dict[str, float]]:
     """Cap a table at its own ``q`` quantiles, upper side only; returns the caps too."""
     caps = fit_quantile_caps(df, columns, q, method=method)

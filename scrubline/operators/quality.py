@@ -162,7 +162,7 @@ def iqr_fence_rows(
     df: DataFrame,
     columns: Sequence[str] | None = None,
     multiplier: float = 1.5,
-    method: str = "bracketed",
+    method: str = "exact",
     accuracy: int = DEFAULT_ACCURACY,
 ) -> list[tuple[str, float, float, float, float]]:
     """``[(column, q1, q3, low, high)]`` for numeric columns with values and a non-zero IQR."""
@@ -188,7 +188,7 @@ def iqr_fences(
     table_name: str,
     columns: Sequence[str] | None = None,
     multiplier: float = 1.5,
-    method: str = "bracketed",
+    method: str = "exact",
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """``(table_name, column_name, q1, q3, low, high)``: quartiles and Tukey fences."""
@@ -201,7 +201,7 @@ def iqr_outlier_counts(
     table_name: str,
     columns: Sequence[str] | None = None,
     multiplier: float = 1.5,
-    method: str = "bracketed",
+    method: str = "exact",
     fences: list[tuple] | None = None,
 ) -> DataFrame:
     """``(table_name, column_name, outlier_count)``: values strictly outside the fences.
@@ -233,7 +233,7 @@ def quality_suite(
     rules: Mapping[str, Mapping[str, Sequence[str]]],
     threshold_pct: float = 50.0,
     multiplier: float = 1.5,
-    method: str = "bracketed",
+    method: str = "exact",
     fences: Mapping[str, list[tuple]] | None = None,
 ) -> DataFrame:
     """Missing values, invalid categories and IQR outliers of every table, in one report.

@@ -4,35 +4,30 @@ Every quantile here uses linear interpolation at position ``(n - 1) * p`` over
 the sorted non-missing values (NaN counts as missing), the rule that the caps
 and the Tukey fences are defined by.
 
-Three methods are offered:
-
-``"bracketed"`` (default, exact)
-    Two passes that never hold a whole column in one task. The first pass is a
-    single aggregate that counts each column and brackets every wanted rank
-    with ``percentile_approx``. The second pass maps every row to either "below
-    the bracket" or "inside it" and counts distinct values with a partial
-    (map-side) aggregate, so a value repeated a billion times is one row after
-    the combine. Only the distinct values inside the brackets, whose number is
-    bounded by ``~6 n / accuracy``, reach a window that walks the ranks.
-    Tables of fewer than ``small_column_rows`` rows (500,000 by default) are
-    answered by Spark's exact ``percentile``, whose final task then holds a
-    bounded number of values; so is a bracket that misses its rank, which the
-    second pass detects from the exact counts.
-
-``"percentile"`` (exact)
-    Spark's ``percentile`` aggregate. Its final step holds every distinct value
-    of a column in one task, which is fine for small or low-cardinality columns.
+``"exact"`` (default)
+    Counts values in bins and looks closer at the bin that holds the wanted
+    rank, again and again, until that bin holds a single value. A pass is one
+    aggregate with a map-side combine: each task sends at most one row per bin,
+    however many rows, tasks or copies of a value there are. The method is the
+    same at every table size; typical columns take two to four passes.
 
 ``"approx"``
-    ``percentile_approx`` with a rank error of at most ``n / accuracy``.
+    The same passes, stopped as soon as the bin holds at most ``n / accuracy``
+    values. The result is a value of the column within that many ranks of the
+    wanted one, and the nearest one where a table is too small for an error.
+
+``"percentile"``
+    Spark's ``percentile`` aggregate. Its final step holds every distinct value
+    of a column in one task, so it serves as a check on small tables only.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,26 +43,31 @@ QUANTILE_SCHEMA = T.StructType(
 )
 
 DEFAULT_ACCURACY = 10_000
-# Tables with fewer rows use Spark's percentile: its final task then holds at most
-# this many values (a few tens of MB), a bound checked before it is chosen.
-DEFAULT_SMALL_TABLE_ROWS = 500_000
-# Brackets expected to hold more values than this are narrowed by one more pass.
-DEFAULT_MAX_BRACKET_ROWS = 1_000_000
-REFINE_GRID = 1_000
+BINS = 1_024
 
 
-@dataclass(frozen=True)
-class _Target:
-    index: int
+@dataclass
+class _Rank:
+    """A wanted rank among the values of a column, and the range ``low..high`` known to hold it."""
+
     column: str
-    prob: float
-    n: int
+    rank: int
+    below: int
+    inside: int
     low: float
     high: float
+    allowed: int = 1
+
+    @property
+    def found(self) -> bool:
+        return self.low == self.high or self.inside <= self.allowed
 
     @property
-    def position(self) -> float:
-        return (self.n - 1) * self.prob
+    def value(self) -> float:
+        """The end of the range that is nearer to the rank."""
+        nearer_low = self.rank - self.below <= self.below + self.inside - 1 - self.rank
+        value = self.low if nearer_low else self.high
+        return math.copysign(math.inf, value) if abs(value) == sys.float_info.max else value
 
 
 def interpolate(lower_value: float, higher_value: float, position: float) -> float:
@@ -87,224 +87,116 @@ def _as_double(df: DataFrame, name: str):
     return missing_value_free(df, name).cast("double")
 
 
-def _percentile_rows(df: DataFrame, columns: list[str], probs: list[float]) -> list[tuple]:
-    if not columns:
-        return []
-    aggs = []
-    for j, name in enumerate(columns):
-        aggs.append(F.count(_as_double(df, name)).alias(f"n{j}"))
-        aggs.append(F.percentile(_as_double(df, name), F.array(*[F.lit(p) for p in probs])).alias(f"q{j}"))
-    row = df.agg(*aggs).first()
-    out = []
-    for j, name in enumerate(columns):
-        n = int(row[f"n{j}"])
-        values = row[f"q{j}"]
-        for k, p in enumerate(probs):
-            out.append((name, float(p), None if n == 0 or values is None else float(values[k]), n))
-    return out
+def _finite(df: DataFrame, name: str):
+    """The column with infinities as the largest doubles, so that bins can be cut."""
+    value, most = _as_double(df, name), sys.float_info.max
+    return F.when(value > most, F.lit(most)).when(value < -most, F.lit(-most)).otherwise(value)
 
 
-def _approx_rows(df: DataFrame, columns: list[str], probs: list[float], accuracy: int) -> list[tuple]:
-    if not columns:
-        return []
+def _percentile_rows(df: DataFrame, columns: list[str], probs: list[float]) -> list[tuple]:
     aggs = []
     for j, name in enumerate(columns):
         aggs.append(F.count(_as_double(df, name)).alias(f"n{j}"))
-        aggs.append(
-            F.percentile_approx(_as_double(df, name), [float(p) for p in probs], accuracy).alias(f"q{j}")
-        )
+        aggs.append(F.percentile(_as_double(df, name), F.array(*[F.lit(p) for p in probs])).alias(f"q{j}"))
     row = df.agg(*aggs).first()
     out = []
     for j, name in enumerate(columns):
         n = int(row[f"n{j}"])
         values = row[f"q{j}"]
         for k, p in enumerate(probs):
-            out.append((name, float(p), None if n == 0 or values is None else float(values[k]), n))
+            out.append((name, p, None if n == 0 or values is None else float(values[k]), n))
     return out
 
 
-_INSIDE_TYPE = "array<struct<i:int,v:double>>"
+def _look_closer(df: DataFrame, ranks: list[_Rank]) -> None:
+    """Narrow the range of every rank to the values of one of its bins.
 
-
-def _bracket_pass(df: DataFrame, targets: list[_Target]) -> dict[int, tuple[float | None, float | None]]:
-    """Values at floor/ceil of each target position, or None where the bracket missed.
-
-    Two aggregates over the same scan, in one job:
-
-    * a global ``count_if`` per target of the rows on the bracket's short side
-      (below it for ranks under the median, above it otherwise), which with
-      the exact non-missing count ``n`` fixes the bracket's start rank;
-    * the values inside each bracket, counted by ``(target, value)`` with a
-      map-side partial aggregate and then ranked by a window per target.
-
-    Only rows inside a bracket are emitted, so the second aggregate sees about
-    ``6 n / accuracy`` rows per target whatever the table's size or skew.
+    The smallest and largest value of a range fall into different bins, so a
+    range with two values or more always shrinks.
     """
-    spark = df.sparkSession
-    short_aggs, inside_parts = [], []
-    for t in targets:
-        c = _as_double(df, t.column)
-        short_side = (c < F.lit(t.low)) if t.prob < 0.5 else (c > F.lit(t.high))
-        short_aggs.append(F.count_if(short_side).alias(f"s{t.index}"))
-        inside = (c >= F.lit(t.low)) & (c <= F.lit(t.high))
-        inside_parts.append(
-            F.when(inside, F.array(F.struct(F.lit(t.index).alias("i"), c.alias("v")))).otherwise(
-                F.array().cast(_INSIDE_TYPE)
-            )
-        )
-    short = df.agg(*short_aggs).select(
-        F.inline(F.array(*[F.struct(F.lit(t.index).alias("i"), F.col(f"s{t.index}").alias("markers")) for t in targets]))
-    )
-    meta = spark.createDataFrame(
-        [(t.index, t.n, t.prob < 0.5, math.floor(t.position), math.ceil(t.position)) for t in targets],
-        "i int, n long, from_below boolean, k_lo long, k_hi long",
-    )
-    sides = short.join(F.broadcast(meta), "i")
-
-    counts = df.select(F.inline(F.concat(*inside_parts))).groupBy("i", "v").count()
-    running = Window.partitionBy("i").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("i")
-    ranked = (
-        counts.withColumn("run", F.sum("count").over(running))
-        .withColumn("inside", F.sum("count").over(whole))
-        .join(F.broadcast(sides), "i")
+    ranges = sorted({(r.column, r.low, r.high) for r in ranks})
+    inside = []
+    for k, (name, low, high) in enumerate(ranges):
+        value = _finite(df, name)
+        scale = 1.0 if math.isfinite(high - low) else 0.25
+        share = (value * scale - low * scale) / (high * scale - low * scale)
+        number = F.floor(share * (BINS - 1)).cast("int")
+        here = (value >= low) & (value <= high)
+        inside.append(F.when(here, F.struct(F.lit(k).alias("range"), number.alias("bin"), value.alias("v"))))
+    bins = (
+        df.select(F.explode(F.array_compact(F.array(*inside))).alias("x"))
+        .groupBy("x.range", "x.bin")
+        .agg(F.count("*").alias("n"), F.min("x.v").alias("low"), F.max("x.v").alias("high"))
+        .collect()
     )
-    base = F.when(F.col("from_below"), F.col("markers")).otherwise(F.col("n") - F.col("markers") - F.col("inside"))
-    ranked = ranked.withColumn("end", base + F.col("run")).withColumn("start", F.col("end") - F.col("count"))
+    by_range: dict[tuple, list] = {key: [] for key in ranges}
+    for row in sorted(bins, key=lambda r: (r.range, r.low)):
+        by_range[ranges[row.range]].append(row)
+    for r in ranks:
+        below = r.below
+        for row in by_range[(r.column, r.low, r.high)]:
+            if r.rank < below + row.n:
+                r.below, r.inside, r.low, r.high = below, row.n, row.low, row.high
+                break
+            below += row.n
 
-    def value_at(rank_col: str):
-        hit = (F.col("start") <= F.col(rank_col)) & (F.col(rank_col) < F.col("end"))
-        return F.max(F.when(hit, F.col("v")))
 
-    picked = ranked.groupBy("i").agg(value_at("k_lo").alias("lo"), value_at("k_hi").alias("hi")).collect()
-    return {int(r["i"]): (r["lo"], r["hi"]) for r in picked}
-
-
-def _refine(df: DataFrame, targets: list[_Target], accuracy: int, grid: int) -> list[_Target]:
-    """Narrow each bracket from about ``6 n / accuracy`` to about ``5 m / grid`` values.
-
-    One aggregate computes, per target, the exact number of values below the
-    bracket, the exact number inside it (``m``) and ``grid + 1`` approximate
-    quantiles of the values inside it. The wanted ranks are then located on
-    that grid and the new bracket spans two grid steps either side of them.
-    """
-    points = [j / grid for j in range(grid + 1)]
-    aggs = []
-    for t in targets:
-        c = _as_double(df, t.column)
-        inside = (c >= F.lit(t.low)) & (c <= F.lit(t.high))
-        aggs += [
-            F.count_if(c < F.lit(t.low)).alias(f"b{t.index}"),
-            F.count_if(inside).alias(f"m{t.index}"),
-            F.percentile_approx(F.when(inside, c), points, accuracy).alias(f"g{t.index}"),
-        ]
-    row = df.agg(*aggs).first()
-    refined = []
-    for t in targets:
-        below, inside, values = int(row[f"b{t.index}"]), int(row[f"m{t.index}"]), row[f"g{t.index}"]
-        if not values or inside == 0:
-            refined.append(t)
-            continue
-        lo_rank = math.floor(t.position) - below
-        hi_rank = math.ceil(t.position) - below
-        j_lo = max(0, math.floor(lo_rank / inside * grid) - 2)
-        j_hi = min(grid, math.ceil((hi_rank + 1) / inside * grid) + 2)
-        low, high = max(t.low, float(values[j_lo])), min(t.high, float(values[j_hi]))
-        refined.append(_Target(t.index, t.column, t.prob, t.n, low, high) if low <= high else t)
-    return refined
+def _values_at(df: DataFrame, wanted: list[_Rank]) -> None:
+    while left := [r for r in wanted if not r.found]:
+        _look_closer(df, left)
 
 
 def quantile_rows(
     df: DataFrame,
     columns: list[str],
     probs: list[float],
-    method: str = "bracketed",
+    method: str = "exact",
     accuracy: int = DEFAULT_ACCURACY,
-    small_column_rows: int | None = None,
-    exact_columns: tuple[str, ...] = (),
-    max_bracket_rows: int = DEFAULT_MAX_BRACKET_ROWS,
 ) -> list[tuple]:
     """``(column_name, prob, value, n)`` for every column and probability.
 
     ``value`` is None for a column with no non-missing value. The statistics are
-    computed eagerly, like any fitted state; only a handful of numbers per
-    column reach the driver.
-
-    The bracketed method first counts the rows (cheap on Parquet). A table
-    with fewer than ``small_column_rows`` rows is answered by Spark's exact
-    ``percentile`` in one pass. Otherwise every column is bracketed, except
-    ``exact_columns`` (columns known to hold few distinct values, whose
-    ``percentile`` state stays small), which are answered in the same pass.
-    When a bracket would hold more than ``max_bracket_rows`` values (about
-    ``6 rows / accuracy``), one more aggregate narrows it about 250-fold
-    before the final pass, so no task ever ranks more than that many values.
+    computed eagerly, like any fitted state; at most ``BINS`` rows for each
+    range looked into reach the driver.
     """
-    columns = list(columns)
-    probs = [float(p) for p in probs]
-    if method == "percentile":
-        return _percentile_rows(df, columns, probs)
-    if method == "approx":
-        return _approx_rows(df, columns, probs, accuracy)
-    if method != "bracketed":
-        raise ValueError(f"unknown quantile method {method!r}")
+    columns, probs = list(columns), [float(p) for p in probs]
     if not columns:
         return []
-
-    if small_column_rows is None:
-        small_column_rows = DEFAULT_SMALL_TABLE_ROWS
-    rows = df.agg(F.count(F.lit(1))).first()[0]
-    if rows < small_column_rows:
+    if method == "percentile":
         return _percentile_rows(df, columns, probs)
-    exact = [c for c in columns if c in set(exact_columns)]
-    wide = [c for c in columns if c not in exact]
+    if method not in ("exact", "approx"):
+        raise ValueError(f"unknown quantile method {method!r}")
 
-    margin = 3.0 / accuracy
-    bracket_probs = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 1)})
     aggs = []
-    for j, name in enumerate(exact):
-        aggs.append(F.count(_as_double(df, name)).alias(f"en{j}"))
-        aggs.append(F.percentile(_as_double(df, name), F.array(*[F.lit(p) for p in probs])).alias(f"eq{j}"))
-    for j, name in enumerate(wide):
-        aggs.append(F.count(_as_double(df, name)).alias(f"wn{j}"))
-        aggs.append(F.percentile_approx(_as_double(df, name), bracket_probs, accuracy).alias(f"wq{j}"))
+    for j, name in enumerate(columns):
+        value = _finite(df, name)
+        aggs += [F.count(value).alias(f"n{j}"), F.min(value).alias(f"low{j}"), F.max(value).alias(f"high{j}")]
     first = df.agg(*aggs).first()
-
-    results: dict[tuple[str, float], tuple] = {}
-    for j, name in enumerate(exact):
-        n, values = int(first[f"en{j}"]), first[f"eq{j}"]
-        for k, p in enumerate(probs):
-            results[(name, p)] = (name, p, None if n == 0 or values is None else float(values[k]), n)
-
-    targets: list[_Target] = []
-    for j, name in enumerate(wide):
-        n, values = int(first[f"wn{j}"]), first[f"wq{j}"]
-        at = dict(zip(bracket_probs, values or []))
+    wanted: dict[tuple[str, int], _Rank] = {}
+    counts = {}
+    for j, name in enumerate(columns):
+        counts[name] = n = int(first[f"n{j}"])
+        for position in ((n - 1) * p for p in probs if n):
+            near = (round(position),) if method == "approx" else (math.floor(position), math.ceil(position))
+            for rank in near:
+                allowed = max(1, n // accuracy) if method == "approx" else 1
+                wanted[(name, rank)] = _Rank(name, rank, 0, n, first[f"low{j}"], first[f"high{j}"], allowed)
+    _values_at(df, list(wanted.values()))
+
+    rows = []
+    for name in columns:
+        n = counts[name]
         for p in probs:
-            if n == 0:
-                results[(name, p)] = (name, p, None, 0)
-                continue
-            low = at[min(1.0, max(0.0, p - margin))]
-            high = at[min(1.0, max(0.0, p + margin))]
-            targets.append(_Target(len(targets), name, p, n, low, high))
-
-    if targets and 6 * rows / accuracy > max_bracket_rows:
-        targets = _refine(df, targets, accuracy, REFINE_GRID)
-    missed: list[str] = []
-    if targets:
-        picked = _bracket_pass(df, targets)
-        for t in targets:
-            lo, hi = picked.get(t.index, (None, None))
-            if lo is None or hi is None:
-                # The approximate bracket missed the rank; answer this column exactly.
-                missed.append(t.column)
+            position = (n - 1) * p
+            if not n:
+                value = None
+            elif method == "approx":
+                value = float(wanted[(name, round(position))].value)
             else:
-                results[(t.column, t.prob)] = (t.column, t.prob, interpolate(lo, hi, t.position), t.n)
-    if missed:
-        if rows > 4 * DEFAULT_SMALL_TABLE_ROWS:
-            raise RuntimeError(f"quantile bracket missed its rank for {sorted(set(missed))}; raise accuracy")
-        for row in _percentile_rows(df, sorted(set(missed), key=columns.index), probs):
-            results[(row[0], row[1])] = row
-    return [results[(name, p)] for name in columns for p in probs]
+                low, high = wanted[(name, math.floor(position))], wanted[(name, math.ceil(position))]
+                value = interpolate(low.value, high.value, position)
+            rows.append((name, p, value, n))
+    return rows
 
 
 def quantile_table(
@@ -312,7 +204,7 @@ def quantile_table(
     df: DataFrame,
     columns: list[str],
     probs: list[float],
-    method: str = "bracketed",
+    method: str = "exact",
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """:func:`quantile_rows` as a small DataFrame ``(column_name, prob, value, n)``."""

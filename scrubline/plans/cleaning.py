@@ -11,7 +11,7 @@ from scrubline.operators import clean
 from scrubline.plans import recipes as R
 
 
-def fit_amount_caps(raw_train: DataFrame, method: str = "bracketed") -> dict[str, float]:
+def fit_amount_caps(raw_train: DataFrame, method: str = "exact") -> dict[str, float]:
     """Caps of the amount columns, fitted on raw training rows, repeats included."""
     return clean.fit_quantile_caps(raw_train, R.AMOUNT_CAP_COLUMNS, R.AMOUNT_CAP_QUANTILE, method=method)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.concurrent import concurrent_map
@@ -31,10 +31,15 @@ def raw_tables(spark: SparkSession, source_dir: str, names=R.SOURCE_TABLES) -> d
     return {name: read_table(spark, source_dir, name) for name in names}
 
 
-def cleaned_tables(spark: SparkSession, source_dir: str, keep_row_order: bool = False) -> dict[str, DataFrame]:
-    """The four cleaned tables; the training caps are fitted once and reused for test."""
+def cleaned_tables(
+    spark: SparkSession, source_dir: str, keep_row_order: bool = False, amounts: bool = True
+) -> dict[str, DataFrame]:
+    """The four cleaned tables; the training caps are fitted once and reused for test.
+
+    Without ``amounts`` no caps are fitted or applied, for jobs that look at keys or counts only.
+    """
     raw = raw_tables(spark, source_dir)
-    train, caps = cleaning.clean_application_train(raw[R.TRAIN])
+    train, caps = cleaning.clean_application_train(raw[R.TRAIN], None if amounts else {})
     test = cleaning.clean_application_test(raw[R.TEST], caps)
     out = {
         R.TRAIN: train,
@@ -238,7 +243,7 @@ def table_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_shapes_after_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and columns of the four cleaned tables."""
-    return quality.table_shapes(cleaned_tables(spark, source_dir))
+    return quality.table_shapes(cleaned_tables(spark, source_dir, amounts=False))
 
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -280,7 +285,7 @@ def invalid_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union(frames)
 
 
-def table_fences(tables: dict[str, DataFrame], method: str = "bracketed", accuracy: int = 10_000) -> dict:
+def table_fences(tables: dict[str, DataFrame], method: str = "exact", accuracy: int = 10_000) -> dict:
     """Tukey fences of every table, fitted concurrently (the tables are independent)."""
     fitted = concurrent_map(
         lambda item: quality.iqr_fence_rows(item[1], method=method, accuracy=accuracy), list(tables.items())
@@ -377,7 +382,7 @@ def primary_key_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cleaned_primary_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Primary-key violations in the four cleaned tables."""
-    return _key_report(cleaned_tables(spark, source_dir), keys.primary_key_violations)
+    return _key_report(cleaned_tables(spark, source_dir, amounts=False), keys.primary_key_violations)
 
 
 def _relation_report(spark: SparkSession, source_dir: str, build) -> DataFrame:
@@ -405,7 +410,7 @@ def foreign_key_orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame
 
 def load_batch_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-batch and running row counts of loading each cleaned table in 10,000-row batches."""
-    tables = cleaned_tables(spark, source_dir)
+    tables = cleaned_tables(spark, source_dir, amounts=False)
     return _union([ledger.load_batch_ledger(df, name, R.LOAD_BATCH_ROWS) for name, df in tables.items()])
 
 
@@ -461,44 +466,47 @@ LATE_STATUS_CODES = ("1", "2", "3", "4", "5")
 
 
 def applicant_credit_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per cleaned training applicant: bureau credits and monthly balance history.
+    """Per training applicant: the credits that other lenders reported, and their monthly history.
 
-    ``(SK_ID_CURR, n_credit_rows, n_active, credit_sum, debt_sum, max_days_overdue,
+    ``(SK_ID_CURR, n_credits, n_active, credit_sum, debt_sum, max_days_overdue,
     n_balance_months, n_late_months)``; applicants without bureau records get zeros.
-    Balances are first counted per credit (the hot credit becomes one row before
-    any join), credits are linked to applicants once per distinct pair, and the
-    bureau rows are aggregated per applicant, so every join is one row per key.
-    A late month is a status band 1 to 5 (days past due).
+    A credit counts once, as last reported. A month counts once per credit, and
+    is late if any report of it has a status band from 1 to 5 (days past due).
+    Raw ids are joined, so rows without an id match nothing.
     """
-    tables = cleaned_tables(spark, source_dir)
-    bureau, balance = tables[R.BUREAU], tables[R.BUREAU_BALANCE]
-    key = R.APPLICANT_KEY
-    per_applicant = bureau.groupBy(key).agg(
-        F.count(F.lit(1)).cast("long").alias("n_credit_rows"),
-        F.count_if(F.col("CREDIT_ACTIVE") == "Active").cast("long").alias("n_active"),
-        F.sum("AMT_CREDIT_SUM").alias("credit_sum"),
-        F.sum("AMT_CREDIT_SUM_DEBT").alias("debt_sum"),
-        F.max("CREDIT_DAY_OVERDUE").cast("long").alias("max_days_overdue"),
+    raw, key, credit = raw_tables(spark, source_dir), R.APPLICANT_KEY, "SK_ID_BUREAU"
+    facts = ["CREDIT_ACTIVE", "AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT", "CREDIT_DAY_OVERDUE"]
+    latest = Window.partitionBy(credit).orderBy(
+        F.desc_nulls_last("DAYS_CREDIT_UPDATE"), *(F.desc_nulls_last(c) for c in (key, *facts))
     )
-    per_credit = balance.groupBy("SK_ID_BUREAU").agg(
-        F.count(F.lit(1)).cast("long").alias("months"),
-        F.count_if(F.col(R.STATUS_COLUMN).isin(list(LATE_STATUS_CODES))).cast("long").alias("late"),
+    credits = (
+        raw[R.BUREAU]
+        .where(F.col(credit).isNotNull())
+        .select(credit, key, *facts, F.row_number().over(latest).alias("report"))
+        .where("report = 1")
     )
-    owners = bureau.select("SK_ID_BUREAU", key).distinct()
+    late = F.coalesce(F.col(R.STATUS_COLUMN).isin(list(LATE_STATUS_CODES)), F.lit(False))
     months = (
-        owners.join(per_credit, "SK_ID_BUREAU")
+        raw[R.BUREAU_BALANCE]
+        .where(F.col(credit).isNotNull() & F.col("MONTHS_BALANCE").isNotNull())
+        .groupBy(credit, "MONTHS_BALANCE")
+        .agg(F.max(late).alias("late"))
+        .groupBy(credit)
+        .agg(F.count("*").alias("months"), F.count_if("late").alias("late_months"))
+    )
+    history = (
+        credits.join(months, credit, "left")
         .groupBy(key)
-        .agg(F.sum("months").cast("long").alias("n_balance_months"), F.sum("late").cast("long").alias("n_late_months"))
+        .agg(
+            F.count("*").alias("n_credits"),
+            F.count_if(F.col("CREDIT_ACTIVE") == "Active").alias("n_active"),
+            F.sum("AMT_CREDIT_SUM").alias("credit_sum"),
+            F.sum("AMT_CREDIT_SUM_DEBT").alias("debt_sum"),
+            F.max("CREDIT_DAY_OVERDUE").alias("max_days_overdue"),
+            F.sum("months").alias("n_balance_months"),
+            F.sum("late_months").alias("n_late_months"),
+        )
     )
-    applicants = tables[R.TRAIN].select(key)
-    joined = applicants.join(per_applicant, key, "left").join(months, key, "left")
-    zero = {
-        "n_credit_rows": F.lit(0).cast("long"),
-        "n_active": F.lit(0).cast("long"),
-        "credit_sum": F.lit(0.0),
-        "debt_sum": F.lit(0.0),
-        "max_days_overdue": F.lit(0).cast("long"),
-        "n_balance_months": F.lit(0).cast("long"),
-        "n_late_months": F.lit(0).cast("long"),
-    }
-    return joined.select(key, *[F.coalesce(F.col(c), v).alias(c) for c, v in zero.items()])
+    applicants = raw[R.TRAIN].select(key).where(F.col(key).isNotNull()).distinct()
+    joined = applicants.join(history, key, "left")
+    return joined.select(key, *(F.coalesce(F.col(c), F.lit(0).cast(joined.schema[c].dataType)).alias(c) for c in joined.columns[1:]))

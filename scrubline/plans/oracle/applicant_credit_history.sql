@@ -1,108 +1,26 @@
--- Per cleaned training applicant: bureau credit rows and balance-month history.
-WITH c_train AS (
-WITH caps AS (
-    SELECT quantile_cont(AMT_INCOME_TOTAL, 0.99) AS cap_income,
-           quantile_cont(AMT_CREDIT, 0.99) AS cap_credit,
-           quantile_cont(AMT_ANNUITY, 0.99) AS cap_annuity
-    FROM application_train
+-- Per training applicant: credits as last reported and their distinct balance months.
+WITH credits AS (
+    SELECT * FROM bureau WHERE SK_ID_BUREAU IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY SK_ID_BUREAU
+        ORDER BY DAYS_CREDIT_UPDATE DESC NULLS LAST, SK_ID_CURR DESC NULLS LAST, CREDIT_ACTIVE DESC NULLS LAST,
+                 AMT_CREDIT_SUM DESC NULLS LAST, AMT_CREDIT_SUM_DEBT DESC NULLS LAST, CREDIT_DAY_OVERDUE DESC NULLS LAST
+    ) = 1
 ),
-prepared AS (
-    SELECT a.* REPLACE (
-        coalesce(CODE_GENDER, 'XNA') AS CODE_GENDER,
-        CASE WHEN DAYS_EMPLOYED = 365243 THEN 0 ELSE DAYS_EMPLOYED END AS DAYS_EMPLOYED,
-        CASE WHEN AMT_INCOME_TOTAL > cap_income THEN cap_income ELSE AMT_INCOME_TOTAL END AS AMT_INCOME_TOTAL,
-        CASE WHEN AMT_CREDIT > cap_credit THEN cap_credit ELSE AMT_CREDIT END AS AMT_CREDIT,
-        CASE WHEN AMT_ANNUITY > cap_annuity THEN cap_annuity ELSE AMT_ANNUITY END AS AMT_ANNUITY
-    ),
-    CAST(coalesce(a.DAYS_EMPLOYED = 365243, false) AS BIGINT) AS FLAG_UNEMPLOYED
-    FROM application_train a, caps
-),
-kept AS (
-    SELECT * FROM prepared
-    QUALIFY row_number() OVER (PARTITION BY SK_ID_CURR ORDER BY _row_order) = 1
-)
-SELECT * EXCLUDE (_row_order) REPLACE (
-        coalesce(SK_ID_CURR, 0) AS SK_ID_CURR,
-        coalesce(CNT_CHILDREN, 0) AS CNT_CHILDREN,
-        coalesce(AMT_INCOME_TOTAL, 0) AS AMT_INCOME_TOTAL,
-        coalesce(AMT_CREDIT, 0) AS AMT_CREDIT,
-        coalesce(AMT_ANNUITY, 0) AS AMT_ANNUITY,
-        coalesce(AMT_GOODS_PRICE, 0) AS AMT_GOODS_PRICE,
-        coalesce(REGION_POPULATION_RELATIVE, 0) AS REGION_POPULATION_RELATIVE,
-        coalesce(DAYS_BIRTH, 0) AS DAYS_BIRTH,
-        coalesce(DAYS_EMPLOYED, 0) AS DAYS_EMPLOYED,
-        coalesce(DAYS_REGISTRATION, 0) AS DAYS_REGISTRATION,
-        coalesce(DAYS_ID_PUBLISH, 0) AS DAYS_ID_PUBLISH,
-        coalesce(OWN_CAR_AGE, 0) AS OWN_CAR_AGE,
-        coalesce(FLAG_MOBIL, 0) AS FLAG_MOBIL,
-        coalesce(FLAG_EMP_PHONE, 0) AS FLAG_EMP_PHONE,
-        coalesce(FLAG_WORK_PHONE, 0) AS FLAG_WORK_PHONE,
-        coalesce(FLAG_PHONE, 0) AS FLAG_PHONE,
-        coalesce(FLAG_EMAIL, 0) AS FLAG_EMAIL,
-        coalesce(CNT_FAM_MEMBERS, 0) AS CNT_FAM_MEMBERS,
-        coalesce(REGION_RATING_CLIENT, 0) AS REGION_RATING_CLIENT,
-        coalesce(HOUR_APPR_PROCESS_START, 0) AS HOUR_APPR_PROCESS_START,
-        coalesce(EXT_SOURCE_1, 0) AS EXT_SOURCE_1,
-        coalesce(EXT_SOURCE_2, 0) AS EXT_SOURCE_2,
-        coalesce(EXT_SOURCE_3, 0) AS EXT_SOURCE_3,
-        coalesce(APARTMENTS_AVG, 0) AS APARTMENTS_AVG,
-        coalesce(BASEMENTAREA_AVG, 0) AS BASEMENTAREA_AVG,
-        coalesce(YEARS_BUILD_AVG, 0) AS YEARS_BUILD_AVG,
-        coalesce(LIVINGAREA_AVG, 0) AS LIVINGAREA_AVG,
-        coalesce(TOTALAREA_MODE, 0) AS TOTALAREA_MODE,
-        coalesce(OBS_30_CNT_SOCIAL_CIRCLE, 0) AS OBS_30_CNT_SOCIAL_CIRCLE,
-        coalesce(DEF_30_CNT_SOCIAL_CIRCLE, 0) AS DEF_30_CNT_SOCIAL_CIRCLE,
-        coalesce(DAYS_LAST_PHONE_CHANGE, 0) AS DAYS_LAST_PHONE_CHANGE,
-        coalesce(FLAG_DOCUMENT_3, 0) AS FLAG_DOCUMENT_3,
-        coalesce(AMT_REQ_CREDIT_BUREAU_YEAR, 0) AS AMT_REQ_CREDIT_BUREAU_YEAR
-)
-FROM kept
-),
-c_bureau AS (
-SELECT
-    coalesce(SK_ID_BUREAU, 0) AS SK_ID_BUREAU,
-    coalesce(SK_ID_CURR, 0) AS SK_ID_CURR,
-    coalesce(CREDIT_ACTIVE, '0') AS CREDIT_ACTIVE,
-    coalesce(CREDIT_CURRENCY, '0') AS CREDIT_CURRENCY,
-    coalesce(DAYS_CREDIT, 0) AS DAYS_CREDIT,
-    coalesce(CREDIT_DAY_OVERDUE, 0) AS CREDIT_DAY_OVERDUE,
-    coalesce(DAYS_CREDIT_ENDDATE, 0) AS DAYS_CREDIT_ENDDATE,
-    coalesce(DAYS_ENDDATE_FACT, 0) AS DAYS_ENDDATE_FACT,
-    coalesce(AMT_CREDIT_MAX_OVERDUE, 0) AS AMT_CREDIT_MAX_OVERDUE,
-    coalesce(CNT_CREDIT_PROLONG, 0) AS CNT_CREDIT_PROLONG,
-    coalesce(AMT_CREDIT_SUM, 0) AS AMT_CREDIT_SUM,
-    coalesce(AMT_CREDIT_SUM_DEBT, 0) AS AMT_CREDIT_SUM_DEBT,
-    coalesce(AMT_CREDIT_SUM_LIMIT, 0) AS AMT_CREDIT_SUM_LIMIT,
-    coalesce(AMT_CREDIT_SUM_OVERDUE, 0) AS AMT_CREDIT_SUM_OVERDUE,
-    coalesce(CREDIT_TYPE, '0') AS CREDIT_TYPE,
-    coalesce(DAYS_CREDIT_UPDATE, 0) AS DAYS_CREDIT_UPDATE,
-    coalesce(AMT_ANNUITY, 0) AS AMT_ANNUITY
-FROM bureau
-),
-c_balance AS (
-SELECT SK_ID_BUREAU, MONTHS_BALANCE,
-       CASE WHEN STATUS IN ('C', 'X', '0', '1', '2', '3', '4', '5') THEN STATUS ELSE 'X' END AS STATUS
-FROM bureau_balance
-),
-per_applicant AS (
-    SELECT SK_ID_CURR, count(*) AS n_credit_rows,
-           count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') AS n_active,
-           sum(AMT_CREDIT_SUM) AS credit_sum, sum(AMT_CREDIT_SUM_DEBT) AS debt_sum,
-           max(CREDIT_DAY_OVERDUE) AS max_days_overdue
-    FROM c_bureau GROUP BY SK_ID_CURR
-),
-owners AS (SELECT DISTINCT SK_ID_BUREAU, SK_ID_CURR FROM c_bureau),
 months AS (
-    SELECT o.SK_ID_CURR, count(*) AS n_balance_months,
-           count(*) FILTER (WHERE b.STATUS IN ('1', '2', '3', '4', '5')) AS n_late_months
-    FROM owners o JOIN c_balance b ON b.SK_ID_BUREAU = o.SK_ID_BUREAU
-    GROUP BY o.SK_ID_CURR
+    SELECT SK_ID_BUREAU, count(DISTINCT MONTHS_BALANCE) AS months,
+           count(DISTINCT CASE WHEN STATUS IN ('1', '2', '3', '4', '5') THEN MONTHS_BALANCE END) AS late_months
+    FROM bureau_balance GROUP BY SK_ID_BUREAU
 )
-SELECT t.SK_ID_CURR,
-       coalesce(p.n_credit_rows, 0) AS n_credit_rows, coalesce(p.n_active, 0) AS n_active,
-       coalesce(p.credit_sum, 0.0) AS credit_sum, coalesce(p.debt_sum, 0.0) AS debt_sum,
-       coalesce(p.max_days_overdue, 0) AS max_days_overdue,
-       coalesce(m.n_balance_months, 0) AS n_balance_months, coalesce(m.n_late_months, 0) AS n_late_months
-FROM c_train t
-LEFT JOIN per_applicant p ON p.SK_ID_CURR = t.SK_ID_CURR
-LEFT JOIN months m ON m.SK_ID_CURR = t.SK_ID_CURR
+SELECT a.SK_ID_CURR,
+       count(c.SK_ID_BUREAU) AS n_credits,
+       count(*) FILTER (WHERE c.CREDIT_ACTIVE = 'Active') AS n_active,
+       coalesce(sum(c.AMT_CREDIT_SUM), 0.0) AS credit_sum,
+       coalesce(sum(c.AMT_CREDIT_SUM_DEBT), 0.0) AS debt_sum,
+       coalesce(max(c.CREDIT_DAY_OVERDUE), 0) AS max_days_overdue,
+       coalesce(sum(m.months), 0) AS n_balance_months,
+       coalesce(sum(m.late_months), 0) AS n_late_months
+FROM (SELECT DISTINCT SK_ID_CURR FROM application_train WHERE SK_ID_CURR IS NOT NULL) a
+LEFT JOIN credits c ON c.SK_ID_CURR = a.SK_ID_CURR
+LEFT JOIN months m ON m.SK_ID_BUREAU = c.SK_ID_BUREAU
+GROUP BY a.SK_ID_CURR

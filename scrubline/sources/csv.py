@@ -60,10 +60,8 @@ MISSING_TOKENS = (
 TRUE_WORDS = ("True", "TRUE", "true")
 FALSE_WORDS = ("False", "FALSE", "false")
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Longest digit string that always fits a signed 64-bit integer.
-MAX_INTEGER_DIGITS = 18
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _TYPE_NAMES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "string": T.StringType()}
 
@@ -155,7 +153,11 @@ def read_csv_text(
 
 
 def infer_types(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """``(column_name, inferred_type, n_missing)`` per text column, from one aggregate."""
+    """``(column_name, inferred_type, n_missing)`` per text column, from one aggregate.
+
+    Whole numbers are ``bigint`` where all fit 64 bits; otherwise the column
+    stays text, because a double would change their last digits.
+    """
     columns = columns if columns is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     spark = df.sparkSession
     if not columns:
@@ -164,10 +166,11 @@ def infer_types(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(columns):
         v = F.col(c)
-        digits = F.length(F.regexp_replace(v, r"^[+-]", ""))
+        whole = v.rlike(INTEGER_PATTERN)
         aggs += [
             F.count(v).alias(f"p{i}"),
-            F.count_if(v.isNotNull() & ~(v.rlike(INTEGER_PATTERN) & (digits <= MAX_INTEGER_DIGITS))).alias(f"i{i}"),
+            F.count_if(v.isNotNull() & ~whole).alias(f"i{i}"),
+            F.count_if(whole & v.try_cast("bigint").isNull()).alias(f"o{i}"),
             F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_PATTERN)).alias(f"d{i}"),
             F.count_if(v.isNotNull() & ~v.isin(words)).alias(f"b{i}"),
         ]
@@ -178,7 +181,8 @@ def infer_types(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         kind = (
             F.when(rows == 0, "string")
             .when(present == 0, "double")
-            .when(F.col(f"i{i}") == 0, "bigint")
+            .when((F.col(f"i{i}") == 0) & (F.col(f"o{i}") == 0), "bigint")
+            .when(F.col(f"i{i}") == 0, "string")
             .when(F.col(f"d{i}") == 0, "double")
             .when(F.col(f"b{i}") == 0, "boolean")
             .otherwise("string")

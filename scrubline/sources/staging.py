@@ -75,62 +75,35 @@ class CsvFile:
 
 def extract_csv_files(
     spark: SparkSession, files: Sequence[CsvFile], staging_dir: str, multi_line: bool = True
-) -> tuple[DataFrame, dict[int, str]]:
+) -> tuple[DataFrame, dict[int, DataFrame]]:
     """Read each incoming CSV with the loader's rules into its own raw-zone table.
 
-    Each file is parsed once into a Parquet text copy (``raw_text``), typed from
-    that copy with one aggregate, and written typed to ``raw_files``. Returns
-    the manifest ``(file_id, file_name, n_records, n_cols)`` and the raw-zone
-    path of each file. All files are checked before anything is read.
+    Each file is parsed once into a Parquet copy of its text; types are decided
+    later, for all files of a table together. Returns the manifest
+    ``(file_id, file_name, n_records, n_cols)`` and the staged text of each
+    file. All files are checked before anything is read.
     """
     missing = [f.path for f in files if not path_exists(spark, f.path)]
     if missing:
         raise FileNotFoundError(f"missing CSV files: {', '.join(missing)}")
-    rows, paths = [], {}
+    rows, texts = [], {}
     for f in files:
-        text = csv_source.stage_csv_text(spark, f.path, zone_path(staging_dir, "raw_text", str(f.file_id)), multi_line)
+        target = zone_path(staging_dir, "raw_text", str(f.file_id))
+        text = csv_source.stage_csv_text(spark, f.path, target, multi_line)
         data = [c for c in text.columns if c != "_row_order"]
-        types = {r["column_name"]: r["inferred_type"] for r in csv_source.infer_types(text, data).collect()}
-        target = zone_path(staging_dir, "raw_files", str(f.file_id))
-        n = write_counted(csv_source.apply_types(text, types), target)
-        rows.append((f.file_id, f.file_name, n, len(data)))
-        paths[f.file_id] = target
-    return spark.createDataFrame(rows, CSV_MANIFEST_SCHEMA), paths
-
-
-def _common_type(types: set[str]) -> str:
-    """One type for a column typed differently by different files of a table."""
-    if len(types) == 1:
-        return next(iter(types))
-    if types <= {"bigint", "double"}:
-        return "double"
-    return "string"
-
-
-def _with_common_types(parts: list[DataFrame]) -> list[DataFrame]:
-    """Cast each file's columns to the type shared by all files that have them.
-
-    Files are typed one by one, so an all-digit code column can be integer in
-    one file and text in another; the union then keeps it as text, and digit
-    codes stay equal to their text spelling.
-    """
-    seen: dict[str, set[str]] = {}
-    for part in parts:
-        for name, dtype in part.dtypes:
-            seen.setdefault(name, set()).add(dtype)
-    target = {name: _common_type(types) for name, types in seen.items()}
-    return [
-        part.select(*[F.col(n).cast(target[n]).alias(n) if d != target[n] else F.col(n) for n, d in part.dtypes])
-        for part in parts
-    ]
+        rows.append((f.file_id, f.file_name, text.count(), len(data)))
+        texts[f.file_id] = text
+    return spark.createDataFrame(rows, CSV_MANIFEST_SCHEMA), texts
 
 
 def combine_files_by_table(
-    spark: SparkSession, files: Iterable[CsvFile], staged: dict[int, str], counts: dict[int, int]
+    spark: SparkSession, files: Iterable[CsvFile], staged: dict[int, DataFrame], counts: dict[int, int]
 ) -> dict[str, DataFrame]:
-    """Union the staged files of each table; the row order runs across files in id order.
+    """Union the staged files of each table and type its columns from all their text at once.
 
-    A later file's records follow an earlier file's, so "first" means first
+    So a file without records decides nothing, and a value keeps its spelling
+    in a column that another file makes text. The row order runs across files:
+    a later file's records follow an earlier file's, so "first" means first
     in the order the files arrived. Columns missing from a file are NULL.
     """
     by_table: dict[str, list[CsvFile]] = {}
@@ -140,12 +113,13 @@ def combine_files_by_table(
     for name, group in by_table.items():
         offset, parts = 0, []
         for f in group:
-            df = spark.read.parquet(staged[f.file_id])
+            df = staged[f.file_id]
             parts.append(df.withColumn("_row_order", F.col("_row_order") + F.lit(offset)))
             offset += counts[f.file_id]
-        parts = _with_common_types(parts)
         combined = parts[0]
         for part in parts[1:]:
             combined = combined.unionByName(part, allowMissingColumns=True)
-        tables[name] = combined.select(*[c for c in combined.columns if c != "_row_order"], "_row_order")
+        data = [c for c in combined.columns if c != "_row_order"]
+        types = {r["column_name"]: r["inferred_type"] for r in csv_source.infer_types(combined, data).collect()}
+        tables[name] = csv_source.apply_types(combined.select(*data, "_row_order"), types)
     return tables

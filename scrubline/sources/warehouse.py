@@ -1,10 +1,10 @@
 """Warehouse targets: a catalog namespace (default) or a JDBC database.
 
-Catalog loads are single Spark write jobs. Files are committed by the output
-committer, so a retried task never doubles rows and a failed job leaves the
-earlier table. ``maxRecordsPerFile`` bounds each written file to one batch of
-rows; the number of concurrent writers is bounded by the number of partitions
-written.
+Every catalog load writes to a folder of its own and then points the table at
+it. A load that fails or is killed leaves the earlier table, and what it left
+behind never stands in the way of the next load. Folders of earlier loads are
+not deleted here, so a reader of the old table can finish; clear them with the
+catalog's own housekeeping.
 
 JDBC loads use Spark's JDBC writer with ``batchsize`` rows per insert batch and
 ``numPartitions`` concurrent connections. A database must already exist, or be
@@ -14,6 +14,7 @@ refresh overwrites tables and then verifies the counts it reads back.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -58,24 +59,35 @@ def table_exists(spark: SparkSession, target: CatalogTarget, name: str) -> bool:
     return bool(spark.catalog.tableExists(target.table(name)))
 
 
-def drop_table(spark: SparkSession, target, name: str) -> None:
-    if isinstance(target, CatalogTarget):
-        spark.sql(f"DROP TABLE IF EXISTS {target.table(name)}")
+def _new_folder(spark: SparkSession, target: CatalogTarget, name: str) -> str:
+    """A fresh folder for one load of a table, under the namespace's location."""
+    location = target.location or spark.catalog.getDatabase(target.namespace).locationUri
+    return f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _register(spark: SparkSession, target: CatalogTarget, name: str, folder: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {target.table(name)}")
+    spark.catalog.createTable(target.table(name), path=folder, source="parquet")
 
 
 def load_replace(df: DataFrame, target, table: str, batch_rows: int = 10_000) -> None:
-    """Replace ``table`` completely with ``df``; an empty frame still creates the table."""
+    """Replace ``table`` completely with ``df``; an empty frame still creates the table.
+
+    ``batch_rows`` is the insert batch of database targets.
+    """
     df = _without_row_order(df)
     if isinstance(target, JdbcTarget):
         (
-            df.coalesce(target.max_writers)
+            df.repartition(target.max_writers)
             .write.mode("overwrite")
             .option("batchsize", int(batch_rows))
             .option("truncate", False)
             .jdbc(target.url, table, properties=dict(target.properties))
         )
         return
-    df.write.mode("overwrite").option("maxRecordsPerFile", int(batch_rows)).saveAsTable(target.table(table))
+    folder = _new_folder(df.sparkSession, target, table)
+    df.write.parquet(folder)
+    _register(df.sparkSession, target, table, folder)
 
 
 def load_append_batched(
@@ -83,8 +95,9 @@ def load_append_batched(
 ) -> None:
     """Append ``df`` in batches of at most ``batch_rows`` rows, creating the table if absent.
 
-    At most ``max_writers`` tasks write at once. Catalog appends are one
-    committed job: every row lands exactly once or the job fails as a whole.
+    At most ``max_writers`` tasks write at once; the rows are dealt out to them
+    after ``df`` is computed, which uses the whole cluster. Catalog appends are
+    one committed job: every row lands exactly once or the job fails as a whole.
     """
     df = _without_row_order(df)
     writers = max(1, int(max_writers))
@@ -98,8 +111,10 @@ def load_append_batched(
         return
     spark = df.sparkSession
     if not table_exists(spark, target, table):
-        df.limit(0).write.mode("errorifexists").saveAsTable(target.table(table))
-    df.coalesce(writers).write.mode("append").option("maxRecordsPerFile", int(batch_rows)).saveAsTable(target.table(table))
+        folder = _new_folder(spark, target, table)
+        df.limit(0).write.parquet(folder)
+        _register(spark, target, table, folder)
+    df.repartition(writers).write.mode("append").option("maxRecordsPerFile", int(batch_rows)).saveAsTable(target.table(table))
 
 
 def read_table(spark: SparkSession, target, table: str) -> DataFrame:
@@ -113,15 +128,12 @@ def warehouse_reload(
 ) -> DataFrame:
     """Replace the warehouse tables; ``(table_name, n_rows)`` read back from the target.
 
-    ``tables`` is ordered parents first. The namespace is created if absent,
-    existing tables are dropped children first, then each is loaded parents
-    first without the row-order column.
+    ``tables`` is ordered parents first. The namespace is created if absent, and
+    each table is replaced in that order, without the row-order column.
     """
     if isinstance(target, CatalogTarget):
         ensure_namespace(spark, target)
     names = list(tables)
-    for name in reversed(names):
-        drop_table(spark, target, name)
     for name in names:
         load_replace(tables[name], target, name, batch_rows)
     counts = [(name, read_table(spark, target, name).count()) for name in names]

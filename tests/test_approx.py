@@ -6,7 +6,7 @@ import pytest
 from scrubline.plans import jobs
 from tests.conftest import data_dir
 
-DATASETS = ["odd", "sf0.01"]
+DATASETS = ["odd", "sf0.001", "sf0.01"]
 
 
 def _sorted_values(folder, table, column):
@@ -19,8 +19,9 @@ def _sorted_values(folder, table, column):
 
 
 def _rank_ok(values, reported, target_pos, slack):
-    lo, hi = max(0, int(target_pos - slack)), min(len(values) - 1, int(target_pos + slack) + 1)
-    return any(values[i] == reported for i in range(lo, hi + 1))
+    """Whether a position within ``slack`` of the target holds the value; the nearest one where there is none."""
+    allowed = [i for i in range(len(values)) if abs(i - target_pos) <= slack] or [round(target_pos)]
+    return any(values[i] == reported for i in allowed)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

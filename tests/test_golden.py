@@ -137,7 +137,7 @@ def test_tukey_fences(spark, values, expected_outliers):
 
 def test_interpolated_quantile(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 100]], "x double")
-    for method in ("percentile", "bracketed"):
+    for method in ("percentile", "exact"):
         ((_, _, value, n),) = quantile_rows(df, ["x"], [0.99], method=method)
         assert n == 5 and math.isclose(value, 96.16, rel_tol=1e-12)
 

@@ -39,7 +39,7 @@ def test_append_creates_table_and_keeps_repeats(spark, scratch):
     back = warehouse.read_table(spark, target, "t")
     assert back.count() == 25_000
     assert _multiset(back.groupBy("k").count()) == _multiset(df.groupBy("k").count())
-    files = [f for f in os.listdir(os.path.join(scratch, "warehouse", "t")) if f.startswith("part-")]
+    files = back.inputFiles()
     assert len(files) >= 3
 
 
@@ -100,3 +100,43 @@ def test_files_of_one_table_with_different_types_combine(spark, scratch):
 
     rows = sorted(tuple(r) for r in cleaning.clean_bureau_balance(table).collect())
     assert rows == [(1, -1, "0", 2), (1, 0, "5", 1), (2, -1, "X", 4), (2, 0, "X", 3)]
+
+
+def test_leftovers_of_a_killed_load_do_not_matter(spark, scratch):
+    target = warehouse.CatalogTarget("killed_load", os.path.join(scratch, "wh"))
+    first = spark.createDataFrame([(1, "a")], "id long, v string")
+    second = spark.createDataFrame([(2, "b"), (3, "c")], "id long, v string")
+    # An unregistered folder with the table's name, half-written, as a kill during a write leaves it.
+    first.write.parquet(os.path.join(scratch, "wh", "t"))
+    os.makedirs(os.path.join(scratch, "wh", "t", "_temporary", "0"))
+    for tables in (first, second):
+        assert warehouse.warehouse_reload(spark, {"t": tables}, target).first().n_rows == tables.count()
+    # The table was dropped and nothing loaded after that.
+    spark.sql("DROP TABLE killed_load.t")
+    warehouse.load_append_batched(second, target, "t", batch_rows=1, max_writers=2)
+    assert warehouse.read_table(spark, target, "t").orderBy("id").collect() == second.collect()
+
+
+def test_a_replaced_table_has_normal_files(spark, scratch):
+    target = warehouse.CatalogTarget("normal_files", os.path.join(scratch, "wh"))
+    warehouse.ensure_namespace(spark, target)
+    warehouse.load_replace(spark.range(50_000).coalesce(1), target, "t")
+    assert len(warehouse.read_table(spark, target, "t").inputFiles()) == 1
+
+
+def test_types_come_from_all_files_of_a_table(spark, scratch):
+    # Made-up files: one holds its header only, one has a letter among the codes, ids have 19 and 20 digits.
+    texts = ["id,code,long_id,other\n", "id,code,long_id,other\n1234567890123456789,05,12345678901234567890,1\n", "id,code,long_id,other\n7,X,1,2.5\n"]
+    files = []
+    for number, text in enumerate(texts):
+        path = os.path.join(scratch, f"{number}.csv")
+        with open(path, "w") as out:
+            out.write(text)
+        files.append(staging.CsvFile(number, "t.csv", path))
+    manifest, staged = staging.extract_csv_files(spark, files, os.path.join(scratch, "run"))
+    counts = {r["file_id"]: r["n_records"] for r in manifest.collect()}
+    table = staging.combine_files_by_table(spark, files, staged, counts)["t"]
+    assert dict(table.dtypes) == {"id": "bigint", "code": "string", "long_id": "string", "other": "double", "_row_order": "bigint"}
+    assert [tuple(r)[:4] for r in table.orderBy("_row_order").collect()] == [
+        (1234567890123456789, "05", "12345678901234567890", 1.0), (7, "X", "1", 2.5)
+    ]

@@ -1,6 +1,7 @@
-"""The bracketed exact quantile equals Spark's percentile, skewed data included."""
+"""The exact quantile equals Spark's percentile, skewed data included."""
 
 import math
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,7 +28,7 @@ def test_bracketed_matches_percentile_with_a_hot_value(spark):
     probs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
     exact = quantile_rows(df, ["x", "y"], probs, method="percentile")
     bracketed = quantile_rows(
-        df, ["x", "y"], probs, method="bracketed", accuracy=1000, small_column_rows=0
+        df, ["x", "y"], probs, method="exact"
     )
     for (c1, p1, v1, n1), (c2, p2, v2, n2) in zip(exact, bracketed):
         assert (c1, p1, n1) == (c2, p2, n2)
@@ -39,7 +40,7 @@ def test_bracketed_matches_percentile_with_a_hot_value(spark):
 def test_bracketed_matches_sorted_interpolation(spark, values, p):
     df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "x double")
     ((_, _, value, n),) = quantile_rows(
-        df, ["x"], [p], method="bracketed", accuracy=100, small_column_rows=0
+        df, ["x"], [p], method="exact"
     )
     present = [v for v in values if v is not None]
     assert n == len(present)
@@ -55,14 +56,25 @@ def test_nan_is_missing(spark):
     assert n == 2 and value == 2.0
 
 
-def test_refined_brackets_match_percentile(spark):
-    # Forces the narrowing round: each bracket may hold at most a handful of values.
-    df = spark.range(80_000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(7.0)).otherwise((F.col("id") * 104729 % 99_991).cast("double")).alias("x")
-    )
-    probs = [0.01, 0.25, 0.5, 0.75, 0.99]
-    exact = quantile_rows(df, ["x"], probs, method="percentile")
-    refined = quantile_rows(
-        df, ["x"], probs, method="bracketed", accuracy=1000, small_column_rows=0, max_bracket_rows=10
-    )
-    assert [r[2] for r in exact] == [r[2] for r in refined]
+def test_extreme_ranges_and_infinities(spark):
+    values = [float("-inf"), -1e308, -1e-300, 0.0, 5e-324, 1e-323, 1.0, 1.0 + 2**-52, 1e308, 1.7e308, float("inf")]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [k / 10 for k in range(11)]
+    assert [r[2] for r in quantile_rows(df, ["x"], probs)] == values
+
+
+def test_many_partitions_of_shuffled_values(spark):
+    # 400 map tasks with values in no order: each sends a row per bin at most.
+    df = spark.range(0, 800_000, 1, 400).select((F.col("id") * 104_729 % 800_011).cast("double").alias("x"))
+    expected = sorted(i * 104_729 % 800_011 for i in range(800_000))
+    start = time.monotonic()
+    ((_, _, value, n),) = quantile_rows(df, ["x"], [0.99])
+    assert n == 800_000 and math.isclose(value, interpolate(expected[791999], expected[792000], (n - 1) * 0.99), rel_tol=1e-12)
+    assert time.monotonic() - start < 60
+
+
+def test_approx_is_a_value_near_the_rank(spark):
+    df = spark.range(50_000).select((F.col("id") * 7919 % 50_021).cast("double").alias("x"))
+    values = sorted(i * 7919 % 50_021 for i in range(50_000))
+    ((_, _, value, _),) = quantile_rows(df, ["x"], [0.3], method="approx", accuracy=1_000)
+    assert abs(values.index(value) - 49_999 * 0.3) <= 50
