@@ -36,8 +36,10 @@ from scrubline.scratch import scratch_root
 
 #: Frequent shingles that are ordered last, and how many sets make a shingle frequent. Any choice gives the same links.
 FREQUENT, FREQUENT_SETS = 1 << 16, 100
+#: Bytes of text among which a shingle is counted before the counts of all texts are added up.
+COUNTED_BYTES = 1 << 23
 #: Sets that meet at one shingle are compared pair by pair up to this many, and sent to one cluster beyond it.
-COMPARED = 256
+COMPARED = 128
 #: Sets in one block of a cluster.
 BLOCK = 3_000
 CLASSES = 32
@@ -55,20 +57,25 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     """Each document's shingle count and set key; now and then a row also lists the frequent shingles near it."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+            keys = [set_key(x) if len(x) else None for x in sets]
+            own = list({k: x for k, x in zip(keys, sets, strict=True) if k is not None}.values())
+            values, counts = np.unique(np.concatenate(own), return_counts=True) if own else (np.zeros(0, np.uint64),) * 2
+            common = counts >= 3
+            lists = [None] * len(sets)
+            lists[0] = [{"shingle": int(v), "sets": int(n)} for v, n in zip(values[common].view(np.int64), counts[common], strict=True)]
+            kinds = pa.list_(pa.struct([("shingle", pa.int64()), ("sets", pa.int64())]))
+            columns = [ids, pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.int64()), pa.array(lists, kinds)]
+            return pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_key", "common"])
+
         for batch in batches:
-            for first, last, data, bounds in slices(batch.column(1), 1 << 23):
-                sets = shingle_sets(data, bounds, size)
-                keys = [set_key(x) if len(x) else None for x in sets]
-                own = list({k: x for k, x in zip(keys, sets, strict=True) if k is not None}.values())
-                values, counts = np.unique(np.concatenate(own), return_counts=True) if own else (np.zeros(0, np.uint64),) * 2
-                common = counts >= 3
-                lists = [None] * len(sets)
-                lists[0] = [{"shingle": int(v), "sets": int(n)} for v, n in zip(values[common].view(np.int64), counts[common], strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first), pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.int64())]
-                    + [pa.array(lists, pa.list_(pa.struct([("shingle", pa.int64()), ("sets", pa.int64())])))],
-                    ["id", "n_shingles", "set_key", "common"],
-                )
+            begin, size_held, held = 0, 0, []
+            for _, last, data, bounds in slices(batch.column(1)):
+                held += shingle_sets(data, bounds, size)
+                size_held += len(data)
+                if size_held >= COUNTED_BYTES or last == batch.num_rows:
+                    yield rows(batch.column(0).slice(begin, last - begin), held)
+                    begin, size_held, held = last, 0, []
 
     return docs.mapInArrow(measure, "id long, n_shingles long, set_key long, common array<struct<shingle: long, sets: long>>")
 
@@ -82,7 +89,7 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, bounds in slices(batch.column(1), 1 << 22):
+            for _, _, data, bounds in slices(batch.column(1)):
                 sets = {set_key(x): x for x in shingle_sets(data, bounds, size) if len(x)}
                 out: list[tuple[np.ndarray, int, int, bytes]] = []
                 for key, x in sets.items():

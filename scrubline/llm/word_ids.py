@@ -2,7 +2,7 @@
 
 Byte-pair merges never cross the places where a tokenizer splits a text, so a
 text's ids are its words' ids joined together, and most words of a corpus are
-among the first million seen. Each Python worker keeps its words between
+among the first few hundred thousand seen. Each Python worker keeps its words between
 tasks. Texts whose white space could split differently are encoded whole.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Callable
 from functools import lru_cache
 
 #: Words that one worker remembers at most, and the longest that it remembers.
-WORDS, WORD_CHARS = 700_000, 40
+WORDS, WORD_CHARS = 400_000, 40
 #: Characters that Python takes for white space and tokenizers do not, and the mark that texts are split at here.
 SEPARATORS = "\x1c\x1d\x1e\x1f\x00"
 
