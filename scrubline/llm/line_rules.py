@@ -102,4 +102,6 @@ def _judge_all(texts: pd.Series) -> pd.DataFrame:
 
 def judge_lines(docs: DataFrame, text_col: str = "text", result: str = "line_rules") -> DataFrame:
     """``docs`` with a struct column ``result``: the surviving text, the counts and the verdict ``kept``."""
-    return docs.withColumn(result, F.pandas_udf(_judge_all, RESULT)(F.col(text_col)))
+    # Called nondeterministic so that a filter on the result does not judge every text a second time.
+    judge = F.pandas_udf(_judge_all, RESULT).asNondeterministic()
+    return docs.withColumn(result, judge(F.col(text_col)))

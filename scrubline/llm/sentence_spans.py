@@ -110,7 +110,9 @@ def remove_repeated_spans(
                     out.append(b"".join(raw[found.starts[j] : found.ends[j]] for j in keep).decode())
         return pd.DataFrame({"text": out, "sentences": counts, "removed": cuts})
 
-    cleaned = F.pandas_udf(cut, "text string, sentences long, removed long")(F.col(text_col), F.col("_numbers"))
+    # Called nondeterministic so that a filter on the result does not cut every text a second time.
+    cut_once = F.pandas_udf(cut, "text string, sentences long, removed long").asNondeterministic()
+    cleaned = cut_once(F.col(text_col), F.col("_numbers"))
     return (
         marked.withColumn("_cut", cleaned)
         .withColumns({text_col: F.col("_cut.text"), "_sentences": F.col("_cut.sentences"), "_removed": F.col("_cut.removed")})
