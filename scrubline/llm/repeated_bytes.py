@@ -36,6 +36,8 @@ WINDOW = 50
 GRAM = 20
 #: Bytes of text whose anchors, or whose repeated pieces, meet in one task.
 ANCHOR_TEXT, PIECE_TEXT = 32 << 20, 8 << 20
+#: Bytes of text within which equal pieces are settled before they are sent.
+SETTLED_TEXT = 1 << 21
 LAST = (1 << 63) - 1
 RESULT = "n_bytes long, n_removed long, n_spans long, kept binary"
 
@@ -140,7 +142,7 @@ def _shared_anchors(texts: DataFrame, buckets: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, rows = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for first, _, data, bounds in slices(batch.column(2)):
+            for first, _, data, bounds in slices(batch.column(2), SETTLED_TEXT):
                 anchors, _, _, owners = anchor_runs(data, bounds)
                 # One entry for each anchor of each text, by bucket and anchor.
                 bucket = (anchors % np.uint64(buckets)).astype(np.int32)
@@ -190,7 +192,7 @@ def _removals(texts: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             batch = batch.filter(batch.column(3).is_valid())
             places, rows, known = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
-            for first, last, data, bounds in slices(batch.column(2)):
+            for first, last, data, bounds in slices(batch.column(2), SETTLED_TEXT):
                 anchors, begins, ends, owners = anchor_runs(data, bounds)
                 short = (anchors >> np.uint64(32)).astype(np.uint32)
                 limits = np.searchsorted(owners, np.arange(last - first + 1))

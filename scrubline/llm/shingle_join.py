@@ -37,7 +37,7 @@ from scrubline.scratch import scratch_root
 #: Frequent shingles that are ordered last, and how many sets make a shingle frequent. Any choice gives the same links.
 FREQUENT, FREQUENT_SETS = 1 << 16, 100
 #: Bytes of text among which a shingle is counted before the counts of all texts are added up.
-COUNTED_BYTES = 1 << 23
+COUNTED_BYTES = 1 << 22
 #: Sets that meet at one shingle are compared pair by pair up to this many, and sent to one cluster beyond it.
 COMPARED = 128
 #: Sets in one block of a cluster.

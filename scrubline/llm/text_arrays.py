@@ -1,7 +1,7 @@
 """Words and sentences of many texts at once, as numpy arrays over their UTF-8 bytes.
 
 Texts of an Arrow batch lie one after another in one buffer. Working on that
-buffer in slices of a few megabytes keeps memory small and needs no Python
+buffer in slices of half a megabyte keeps memory small and needs no Python
 object for each word.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 _random = np.random.default_rng(20240229)
