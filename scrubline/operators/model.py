@@ -1,8 +1,9 @@
 """A binary classifier over a cleaned table, trained and scored with Spark ML.
 
 Numeric columns go in as they are (they are zero-filled by cleaning; any
-remaining gap becomes 0 here); text columns are indexed and one-hot encoded,
-with unseen or missing codes in a bucket of their own. A logistic regression
+remaining gap becomes 0 here); text columns are hashed into a vector of fixed
+width, so free text needs no dictionary and new codes need no refit; a missing
+code adds nothing. A logistic regression
 with standardised features is fitted by Spark's distributed L-BFGS, so the
 training data never leaves the executors.
 """
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from pyspark.sql import types as T
 
 from scrubline.functions.columns import ROW_ORDER, missing_value_free
 
+#: Width of the vector that all text codes are hashed into.
+HASHED_CODES = 1 << 12
+
 
 def feature_columns(df: DataFrame, exclude: Sequence[str]) -> tuple[list[str], list[str]]:
     skip = set(exclude) | {ROW_ORDER}
@@ -58,10 +62,9 @@ def fit_binary_classifier(
     numeric, text = feature_columns(train, [label, *exclude])
     stages = []
     encoded = []
-    for c in text:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=f"{c}__vec", handleInvalid="keep"))
-        encoded.append(f"{c}__vec")
+    if text:
+        stages.append(FeatureHasher(inputCols=text, outputCol="__codes__vec", numFeatures=HASHED_CODES))
+        encoded.append("__codes__vec")
     zero_flags = [f"{c}__zero" for c in numeric]
     stages.append(
         VectorAssembler(inputCols=[*numeric, *zero_flags, *encoded], outputCol="__features", handleInvalid="keep")

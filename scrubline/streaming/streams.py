@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_ID = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_arrivals(
@@ -59,6 +62,24 @@ def _write_batch(log_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start queries whose state lies in RocksDB instead of the executors' heap.
+
+    A query copies the session's settings when it starts, and one that resumes
+    keeps the state store its checkpoint was written with.
+    """
+    earlier = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, earlier)
+
+
 def start_keep_first(
     stream: DataFrame,
     keys: Sequence[str],
@@ -82,7 +103,8 @@ def start_keep_first(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_write_batch(log_path))
     )
-    return _trigger(writer, available_now, interval).start()
+    with _state_on_disk(stream.sparkSession):
+        return _trigger(writer, available_now, interval).start()
 
 
 def _snapshot_root(log_path: str) -> str:
