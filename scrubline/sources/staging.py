@@ -86,14 +86,17 @@ def extract_csv_files(
     missing = [f.path for f in files if not path_exists(spark, f.path)]
     if missing:
         raise FileNotFoundError(f"missing CSV files: {', '.join(missing)}")
-    rows, texts = [], {}
-    for f in files:
-        target = zone_path(staging_dir, "raw_text", str(f.file_id))
-        text = csv_source.stage_csv_text(spark, f.path, target, multi_line)
-        data = [c for c in text.columns if c != "_row_order"]
-        rows.append((f.file_id, f.file_name, text.count(), len(data)))
-        texts[f.file_id] = text
-    return spark.createDataFrame(rows, CSV_MANIFEST_SCHEMA), texts
+
+    def stage(f: CsvFile) -> tuple[DataFrame, int]:
+        text = csv_source.stage_csv_text(spark, f.path, zone_path(staging_dir, "raw_text", str(f.file_id)), multi_line)
+        return text, text.count()
+
+    staged = concurrent_map(stage, files)
+    rows = [
+        (f.file_id, f.file_name, n, len([c for c in text.columns if c != "_row_order"]))
+        for f, (text, n) in zip(files, staged, strict=True)
+    ]
+    return spark.createDataFrame(rows, CSV_MANIFEST_SCHEMA), {f.file_id: text for f, (text, _) in zip(files, staged, strict=True)}
 
 
 def combine_files_by_table(
