@@ -36,10 +36,10 @@ from scrubline.scratch import scratch_root
 
 #: Frequent shingles that are ordered last, and how many sets make a shingle frequent. Any choice gives the same links.
 FREQUENT, FREQUENT_SETS = 1 << 16, 100
-#: Bytes of text among which a shingle is counted before the counts of all texts are added up.
-COUNTED_BYTES = 1 << 22
+#: Bytes of text whose shingles are counted together, and how many small counters a task keeps to notice repeated ones.
+COUNTED_BYTES, COUNTERS = 1 << 22, 1 << 25
 #: Sets that meet at one shingle are compared pair by pair up to this many, and sent to one cluster beyond it.
-COMPARED = 128
+COMPARED = 1_000
 #: Sets in one block of a cluster.
 BLOCK = 3_000
 CLASSES = 32
@@ -60,14 +60,19 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
         def rows(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
             keys = [set_key(x) if len(x) else None for x in sets]
             own = list({k: x for k, x in zip(keys, sets, strict=True) if k is not None}.values())
-            values, counts = np.unique(np.concatenate(own), return_counts=True) if own else (np.zeros(0, np.uint64),) * 2
-            common = counts >= 3
+            values, counts = np.unique(np.concatenate(own or [np.zeros(0, np.uint64)]), return_counts=True)
+            at = (values % np.uint64(COUNTERS)).astype(np.int64)
+            earlier = seen[at].astype(np.int64)
+            seen[at] = np.minimum(earlier + counts, 255)
+            common = earlier + counts >= 3
+            counts = np.where(earlier < 3, earlier + counts, counts)
             lists = [None] * len(sets)
             lists[0] = [{"shingle": int(v), "sets": int(n)} for v, n in zip(values[common].view(np.int64), counts[common], strict=True)]
             kinds = pa.list_(pa.struct([("shingle", pa.int64()), ("sets", pa.int64())]))
             columns = [ids, pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.int64()), pa.array(lists, kinds)]
             return pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_key", "common"])
 
+        seen = np.zeros(COUNTERS, np.uint8)
         for batch in batches:
             begin, size_held, held = 0, 0, []
             for _, last, data, bounds in slices(batch.column(1)):
@@ -80,9 +85,11 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(measure, "id long, n_shingles long, set_key long, common array<struct<shingle: long, sets: long>>")
 
 
-def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
+def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, order: np.ndarray) -> DataFrame:
     """Pairs of set keys that may be linked, as few as connect every candidate cluster.
 
+    ``frequent`` shingles (sorted) come last in every set, by their place in ``order``.
+
     If a set of n shingles shares T or more with another, its first n - T + k
     shingles hold k of them; T is at least ``percent`` of n for both sets.
     """
@@ -96,7 +103,7 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
                     n = len(x)
                     rank = np.searchsorted(frequent, x)
                     last = frequent[np.minimum(rank, len(frequent) - 1)] == x if len(frequent) else np.zeros(n, bool)
-                    prefix = np.concatenate([x[~last], x[last]])[: n - -(-percent * n // 100) + 1 + n // PER_SHARED]
+                    prefix = np.concatenate([x[~last], x[last][np.argsort(order[rank[last]])]])[: n - -(-percent * n // 100) + 1 + n // PER_SHARED]
                     classes = np.minimum(np.bincount((x & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES), 255)
                     out.append((prefix, key, n, classes.astype(np.uint8).tobytes()))
                 repeats = [len(x[0]) for x in out]
@@ -266,9 +273,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     measured = _sets(texts, size).checkpoint()
     counted = measured.select(F.inline("common")).groupBy("shingle").agg(F.sum("sets").alias("sets"))
     top = counted.where(F.col("sets") >= FREQUENT_SETS).orderBy(F.desc("sets"), "shingle").limit(FREQUENT).collect()
-    frequent = np.sort(np.array([row.shingle for row in top], np.int64).view(np.uint64))
+    by_count = np.array([row.shingle for row in reversed(top)], np.int64).view(np.uint64)
+    order = np.argsort(by_count)
+    frequent = by_count[order]
 
-    meetings = connected_components(_meetings(texts, size, percent, frequent))
+    meetings = connected_components(_meetings(texts, size, percent, frequent, order))
     sets = measured.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("from_id"))
     clusters = meetings.select(F.col("node").alias("set_key"), F.col("component").alias("cluster")).join(sets, "set_key")
     groups = connected_components(_links(texts, size, percent, clusters))
