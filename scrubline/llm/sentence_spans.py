@@ -3,8 +3,9 @@
 Every run of a few consecutive sentences is hashed. A run that occurs again in
 a document with a larger id, or again in the same document, is removed there:
 its sentences go, the first occurrence stays. Sentences are cut after
-punctuation, line breaks and every 16 words, so a passage is found wherever it
-starts with a sentence, and texts without punctuation take part.
+punctuation and line breaks, and long ones into parts at places that their own
+words choose. So a passage is found wherever it starts, also in the middle of a
+sentence, and texts without punctuation take part.
 
 Defined results: a NULL text counts as empty and stays so. Rows with equal ids
 count as one document: what they share is kept in each. A row without an id
@@ -26,12 +27,14 @@ from scrubline.llm.text_arrays import mix, sentences_of, slices
 SENTENCES = 3
 #: Runs with fewer words than this are too common to count as copies.
 MIN_WORDS = 12
+#: Sentences with more words than this are cut into parts.
+PART_WORDS = 12
 LAST = (1 << 63) - 1
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, size: int, min_words: int):
     """The sentences, and for each run of ``size``: its first sentence, two hashes, and whether its text had it before."""
-    found = sentences_of(data, bounds)
+    found = sentences_of(data, bounds, PART_WORDS)
     n = max(len(found.hashes) - size + 1, 0)
     keys, checks, words = np.zeros(n, np.uint64), np.zeros(n, np.uint64), np.zeros(n, np.int64)
     for k in range(size):

@@ -127,10 +127,37 @@ class Sentences:
     hashes: np.ndarray
 
 
+def cuts_by_words(hashes: np.ndarray, opens: np.ndarray, most_words: int) -> np.ndarray:
+    """Where to cut sentences of more than ``most_words`` words, so that no part is longer.
+
+    Of any ``most_words`` neighbouring places in a sentence, the one whose two words
+    hash lowest is a cut. So a passage is cut alike whatever stands before it.
+    """
+    cuts = np.zeros(len(hashes), bool)
+    n = len(hashes) - most_words + 1
+    if n < 1:
+        return cuts
+    pairs = hashes.copy()
+    pairs[1:] += hashes[:-1] * np.uint64(BASE)
+    pairs = mix(pairs)
+    sentences = np.cumsum(opens)
+    # A window of places lies inside a sentence if none of them opens one.
+    inside = np.flatnonzero(~opens[:n] & (sentences[:n] == sentences[most_words - 1 :]))
+    lowest, at = pairs[inside], inside.copy()
+    for k in range(1, most_words):
+        value = pairs[inside + k]
+        lower = value <= lowest
+        lowest[lower] = value[lower]
+        at[lower] = inside[lower] + k
+    cuts[at] = True
+    return cuts
+
+
 def sentences_of(data: np.ndarray, bounds: np.ndarray, most_words: int = 16, exact: bool = False) -> Sentences:
-    """Cut texts after ``.``, ``!``, ``?`` and line breaks, and long sentences after every ``most_words`` words.
+    """Cut texts after ``.``, ``!``, ``?`` and line breaks, and sentences of more than ``most_words`` words into parts.
 
-    Hashes compare the words only, or every byte up to the next sentence if ``exact``.
+    Hashes compare the words only, and the words choose where long sentences are cut. If ``exact``, hashes
+    compare every byte up to the next sentence, and long sentences are cut after every ``most_words`` words.
     """
     words = words_of(data, bounds)
     n = len(words.starts)
@@ -141,8 +168,11 @@ def sentences_of(data: np.ndarray, bounds: np.ndarray, most_words: int = 16, exa
     stop = np.isin(data[words.ends - 1], np.frombuffer(b".!?", np.uint8))
     opens = np.ones(n, bool)
     opens[1:] = stop[:-1] | (lines[words.starts[1:]] > lines[words.ends[:-1] - 1]) | (words.texts[1:] != words.texts[:-1])
-    at = np.arange(n)
-    opens |= (at - np.maximum.accumulate(np.where(opens, at, 0))) % most_words == 0
+    if exact:
+        at = np.arange(n)
+        opens |= (at - np.maximum.accumulate(np.where(opens, at, 0))) % most_words == 0
+    else:
+        opens |= cuts_by_words(words.hashes, opens, most_words)
     firsts = np.flatnonzero(opens)
     lasts = np.append(firsts[1:], n)
     texts = words.texts[firsts]

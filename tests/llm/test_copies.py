@@ -105,6 +105,20 @@ def test_a_text_that_repeats_itself_keeps_one_run(spark):
     assert row.text.split() == text.split()[:36] and row._removed == 9
 
 
+def test_a_passage_is_found_in_the_middle_of_a_sentence(spark):
+    # Invented words without full stops, behind beginnings of different lengths.
+    words = lambda seed, n: sentence(seed, n).lower().rstrip(".").split()
+    shared = words(500, 300)
+    texts = [" ".join([*words(600 + k, 5 + k), *shared, *words(700 + k, 9)]) for k in range(8)]
+    rows = sentence_spans.remove_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in rows:
+        if row.doc_id == 0:
+            assert row.text == texts[0]
+        else:
+            # At either end, what shares a part with other words stays.
+            assert len(row.text.split()) <= 14 + row.doc_id + 2 * sentence_spans.PART_WORDS
+
+
 def test_fingerprints_add_up():
     of = lambda *texts: multiset_fingerprint.fingerprints(pa.array(texts, pa.string()))
     one, two, both, turned = of(passage(1) + "\n", passage(2) + "\n", f"{passage(1)}\n{passage(2)}\n", f"{passage(2)}\n{passage(1)}\n")
