@@ -1,6 +1,6 @@
 """Remove passages that an earlier document already holds, by whole sentences.
 
-Every run of a few consecutive sentences is hashed. A run that occurs again in
+Every run of a few consecutive sentences is hashed; short ones make longer runs. A run that occurs again in
 a document with a larger id, or again in the same document, is removed there:
 its sentences go, the first occurrence stays. Sentences are cut after
 punctuation and line breaks, and long ones into parts at places that their own
@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.llm.text_arrays import mix, sentences_of, slices
+from scrubline.llm.text_arrays import mix, range_hashes, sentences_of, slices
 
 SENTENCES = 3
-#: Runs with fewer words than this are too common to count as copies.
+#: Runs with fewer words than this are too common to count as copies, so they take in further sentences.
+#: In scripts without spaces, two characters count as a word.
 MIN_WORDS = 12
 #: Sentences with more words than this are cut into parts.
 PART_WORDS = 12
@@ -33,22 +34,27 @@ LAST = (1 << 63) - 1
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, size: int, min_words: int):
-    """The sentences, and for each run of ``size``: its first sentence, two hashes, and whether its text had it before."""
+    """The sentences, and for each run: its first sentence, the one after its last, two hashes, and whether its text had it before.
+
+    From each sentence on, and back from each, a run takes in ``size`` sentences and more until it has ``min_words``.
+    """
     found = sentences_of(data, bounds, PART_WORDS)
-    n = max(len(found.hashes) - size + 1, 0)
-    keys, checks, words = np.zeros(n, np.uint64), np.zeros(n, np.uint64), np.zeros(n, np.int64)
-    for k in range(size):
-        part = found.hashes[k : k + n]
-        keys = keys * np.uint64(0x9E3779B97F4A7C15) + part
-        checks = checks * np.uint64(0xD1342543DE82EF95) + (part >> np.uint64(17))
-        words += found.words[k : k + n]
-    at = np.flatnonzero((found.texts[:n] == found.texts[size - 1 : size - 1 + n]) & (words >= min_words))
-    keys, checks = mix(keys[at]), (mix(checks[at]) >> np.uint64(33)).astype(np.int32)
-    order = np.lexsort((at, keys, found.texts[at]))
-    again = np.zeros(len(at), bool)
-    texts = found.texts[at][order]
-    again[order[1:]] = (keys[order][1:] == keys[order][:-1]) & (texts[1:] == texts[:-1])
-    return found, at, keys.view(np.int64), checks, again
+    n = len(found.hashes)
+    length = np.append(0, np.cumsum(found.half_words))
+    at = np.arange(n)
+    onward = np.maximum(at + size, np.searchsorted(length, length[:-1] + 2 * min_words))
+    back = np.minimum(at + 1 - size, np.searchsorted(length, length[1:] - 2 * min_words, side="right") - 1)
+    starts, ends = np.concatenate([at, back]), np.concatenate([onward, at + 1])
+    there = np.flatnonzero((starts >= 0) & (ends <= n))
+    there = there[found.texts[starts[there]] == found.texts[ends[there] - 1]]
+    starts, ends = np.divmod(np.unique(starts[there] * (n + 1) + ends[there]), n + 1)
+    keys = range_hashes(found.hashes, starts, ends)
+    checks = (range_hashes(mix(found.hashes), starts, ends) >> np.uint64(33)).astype(np.int32)
+    texts = found.texts[starts]
+    order = np.lexsort((starts, keys, texts))
+    again = np.zeros(len(starts), bool)
+    again[order[1:]] = (keys[order][1:] == keys[order][:-1]) & (texts[order][1:] == texts[order][:-1])
+    return found, starts, ends, keys.view(np.int64), checks, again
 
 
 def remove_repeated_spans(
@@ -62,10 +68,10 @@ def remove_repeated_spans(
         for batch in batches:
             places, text_keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for first, _, data, bounds in slices(batch.column(2)):
-                found, at, keys, checks, again = _runs(data, bounds, size, min_words)
-                at, keys, checks = at[~again], keys[~again], checks[~again]
-                rows = found.texts[at] + first
-                numbers = at - np.searchsorted(found.texts, found.texts[at])
+                found, starts, _, keys, checks, again = _runs(data, bounds, size, min_words)
+                owners = found.texts[starts]
+                numbers = (np.arange(len(owners)) - np.searchsorted(owners, owners))[~again]
+                rows, keys, checks = owners[~again] + first, keys[~again], checks[~again]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (keys, checks, places[rows], text_keys[rows], numbers.astype(np.int32))],
                     ["span", "check", "place", "text_key", "number"],
@@ -93,14 +99,16 @@ def remove_repeated_spans(
         out: list[str | None] = []
         counts, cuts = [], []
         for first, last, data, bounds in slices(column):
-            found, at, _, _, again = _runs(data, bounds, size, min_words)
-            gone = np.zeros(len(found.texts) + size, bool)
+            found, starts, ends, _, _, again = _runs(data, bounds, size, min_words)
             begins = np.searchsorted(found.texts, np.arange(last - first + 1))
-            marks = [at[again]]
-            marks += [begins[i - first] + np.asarray(numbers[i], np.int64) for i in range(first, last) if numbers[i] is not None]
+            runs = np.searchsorted(found.texts[starts], np.arange(last - first))
+            marks = [np.flatnonzero(again)]
+            marks += [runs[i - first] + np.asarray(numbers[i], np.int64) for i in range(first, last) if numbers[i] is not None]
             marked = np.concatenate(marks)
-            for k in range(size):
-                gone[marked + k] = True
+            edges = np.zeros(len(found.texts) + 1, np.int64)
+            np.add.at(edges, starts[marked], 1)
+            np.add.at(edges, ends[marked], -1)
+            gone = np.cumsum(edges[:-1]) > 0
             raw = data.tobytes()
             for i in range(first, last):
                 a, b = begins[i - first], begins[i - first + 1]

@@ -24,6 +24,13 @@ WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: First two UTF-8 bytes of characters that are written without spaces between words:
+#: Myanmar, Thai and Lao, Tibetan, Khmer, Chinese and Japanese with their wide punctuation.
+UNSPACED = np.zeros(1 << 16, bool)
+for _low, _high in ((0xE180, 0xE182), (0xE0B8, 0xE0BF), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFBC, 0xEFBD), (0xF0A0, 0xF0B3)):
+    UNSPACED[_low : _high + 1] = True
+#: The wide forms of ``.``, ``!`` and ``?``.
+WIDE_STOPS = np.array([0xE38082, 0xEFBC81, 0xEFBC9F])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -91,6 +98,27 @@ def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(starts, ends, np.searchsorted(bounds, starts, side="right") - 1, hashes)
 
 
+def split_unspaced(data: np.ndarray, words: Words) -> tuple[Words, np.ndarray, np.ndarray]:
+    """``words`` with each character of a script without spaces apart; which those are, and which of them end a sentence."""
+    at = np.zeros(0, np.int64)
+    if len(data) and data.max() >= 0xE0:
+        at = np.flatnonzero(UNSPACED[data[:-1].astype(np.uint16) << np.uint16(8) | data[1:]])
+    if not len(at):
+        none = np.zeros(len(words.starts), bool)
+        return words, none, none
+    after = at + np.where(data[at] >= 0xF0, 4, 3)
+    after = after[after < words.ends[np.searchsorted(words.starts, at, side="right") - 1]]
+    starts = np.unique(np.concatenate([words.starts, at, after]))
+    owners = np.searchsorted(words.starts, starts, side="right") - 1
+    ends = np.minimum(np.append(starts[1:], len(data)), words.ends[owners])
+    alone, stops = np.zeros((2, len(starts)), bool)
+    places = np.searchsorted(starts, at)
+    alone[places] = True
+    stops[places] = np.isin(data[at].astype(np.int64) << 16 | data[at + 1].astype(np.int64) << 8 | data[at + 2], WIDE_STOPS)
+    hashes = range_hashes(BYTE_CODES[LOWER[data]], starts, ends)
+    return Words(starts, ends, words.texts[owners], hashes), alone, stops
+
+
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's runs of ``size`` words; a shorter text's words are one run."""
     words = words_of(data, bounds)
@@ -118,12 +146,12 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.nda
 
 @dataclass(frozen=True)
 class Sentences:
-    """Where sentences start (each reaches to the next start in its text), their texts, word counts and hashes."""
+    """Where sentences start (each reaches to the next start in its text), their texts, lengths in half words and hashes."""
 
     starts: np.ndarray
     ends: np.ndarray
     texts: np.ndarray
-    words: np.ndarray
+    half_words: np.ndarray
     hashes: np.ndarray
 
 
@@ -156,16 +184,20 @@ def cuts_by_words(hashes: np.ndarray, opens: np.ndarray, most_words: int) -> np.
 def sentences_of(data: np.ndarray, bounds: np.ndarray, most_words: int = 16, exact: bool = False) -> Sentences:
     """Cut texts after ``.``, ``!``, ``?`` and line breaks, and sentences of more than ``most_words`` words into parts.
 
-    Hashes compare the words only, and the words choose where long sentences are cut. If ``exact``, hashes
-    compare every byte up to the next sentence, and long sentences are cut after every ``most_words`` words.
+    Hashes compare the words only, and the words choose where long sentences are cut. Each character of a
+    script without spaces is a word there, of half the length. If ``exact``, hashes compare every byte up to
+    the next sentence, and long sentences are cut after every ``most_words`` words.
     """
     words = words_of(data, bounds)
+    alone = stops = np.zeros(len(words.starts), bool)
+    if not exact:
+        words, alone, stops = split_unspaced(data, words)
     n = len(words.starts)
     if not n:
         none = np.zeros(0, np.int64)
         return Sentences(none, none, none, none, np.zeros(0, np.uint64))
     lines = np.cumsum(data == 10)
-    stop = np.isin(data[words.ends - 1], np.frombuffer(b".!?", np.uint8))
+    stop = np.isin(data[words.ends - 1], np.frombuffer(b".!?", np.uint8)) | stops
     opens = np.ones(n, bool)
     opens[1:] = stop[:-1] | (lines[words.starts[1:]] > lines[words.ends[:-1] - 1]) | (words.texts[1:] != words.texts[:-1])
     if exact:
@@ -184,4 +216,4 @@ def sentences_of(data: np.ndarray, bounds: np.ndarray, most_words: int = 16, exa
     trailing = np.append(leading[1:], True)
     ends[trailing] = bounds[texts[trailing] + 1]
     hashes = range_hashes(BYTE_CODES[data], starts, ends) if exact else range_hashes(words.hashes, firsts, lasts)
-    return Sentences(starts, ends, texts, lasts - firsts, hashes)
+    return Sentences(starts, ends, texts, np.add.reduceat(np.where(alone, 1, 2), firsts), hashes)

@@ -119,6 +119,20 @@ def test_a_passage_is_found_in_the_middle_of_a_sentence(spark):
             assert len(row.text.split()) <= 14 + row.doc_id + 2 * sentence_spans.PART_WORDS
 
 
+def test_passages_of_short_lines_and_without_spaces_are_found(spark):
+    lines = "\n".join(sentence(800 + k, 3) for k in range(30))
+    # Invented strings of Chinese characters, with and without full stops.
+    signs = lambda seed, n: "".join(chr(0x4E00 + (seed * 7919 + k * k * 31 + k * 977) % 5000) for k in range(n))
+    plain, stopped = signs(1, 200), "。".join(signs(k, 9) for k in range(2, 22)) + "。"
+    for shared, left in ((lines, 0), (plain, 24), (stopped, 24)):
+        own = [sentence(900), signs(50, 5)], [sentence(901), signs(60, 8)]
+        texts = [f"{a}\n{b}{shared}" if left else f"{a}\n{shared}" for a, b in own]
+        rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        first, second = sentence_spans.remove_repeated_spans(rows).orderBy("doc_id").collect()
+        assert first.text == texts[0]
+        assert second.text.startswith(sentence(901)) and len(second.text) <= len(sentence(901)) + 9 + left
+
+
 def test_fingerprints_add_up():
     of = lambda *texts: multiset_fingerprint.fingerprints(pa.array(texts, pa.string()))
     one, two, both, turned = of(passage(1) + "\n", passage(2) + "\n", f"{passage(1)}\n{passage(2)}\n", f"{passage(2)}\n{passage(1)}\n")
