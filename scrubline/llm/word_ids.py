@@ -35,13 +35,15 @@ class WordIds(dict):
 
 
 class TextEncoder:
-    """Encodes texts exactly as the tokenizers library does with the file at ``path``, without special tokens."""
+    """Encodes texts exactly as the tokenizers library does with the file at ``path``, adding no special tokens.
+
+    Special tokens that a text spells out, such as ``<|endoftext|>``, get their own ids.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
         self.words = WordIds(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
         probe = self.words.encode
         # Vocabularies that drop white space give the same ids with and without it.

@@ -15,7 +15,6 @@ PIECES = "piece_bpe_32k.model"
 
 def library_ids(name, text, end):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [end]
 
 
@@ -26,6 +25,16 @@ def test_word_by_word_ids_equal_the_library(name):
         assert np.frombuffer(encode(text), "<u4").tolist() + [0] == library_ids(name, text, 0), repr(text)
 
 
+@pytest.mark.parametrize(("name", "token", "token_id"), [
+    ("byte_bpe_50k.json", "<|endoftext|>", 50256), ("word_bpe_49k.json", "<|startoftext|>", 49406), ("word_bpe_49k.json", "<|endoftext|>", 49407),
+])
+def test_special_tokens_in_a_text_keep_their_ids(name, token, token_id):
+    encode = text_encoder(tokenizer_file(name))
+    for text in (token, f"one{token}two", f"one {token} two", f"one\n{token}\ntwo {token}{token}", f"one  {token}\ttwo"):
+        ids = np.frombuffer(encode(text), "<u4").tolist()
+        assert ids.count(token_id) == text.count(token) and ids + [0] == library_ids(name, text, 0), repr(text)
+
+
 def test_pieces_equal_the_library_and_decode(documents):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECES))
     rows = piece_codec.encode_pieces(documents, tokenizer_file(PIECES)).collect()
