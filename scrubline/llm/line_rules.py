@@ -1,7 +1,8 @@
 """Clean documents line by line, then drop those that lost too much.
 
-Every line is judged alone: lines of symbols, menus, shouting and boilerplate
-fail. A document is rejected when the lines that pass hold too small a share
+Lines of symbols, menus, shouting and boilerplate fail. All are judged alone,
+except menus with one entry a line: those are runs of short lines without
+closing punctuation. A document is rejected when the lines that pass hold too small a share
 of its text, or when the whole text is too short or repeats itself.
 
 Defined results: a NULL text counts as empty; an empty text has no words and is
@@ -11,6 +12,8 @@ whatever their names, except one called like the result.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,10 +23,26 @@ WHITE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Phrases of page furniture: consent banners, share bars, script notices, legal and licence lines.
 BOILERPLATE = (
-    "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie", "javascript", "subscribe to",
+    "all rights reserved", "terms of use", "terms of service", "privacy policy", "subscribe to",
     "sign up for", "log in to", "share this", "share on", "read more", "click here", "lorem ipsum", "licensed under the",
-    "copyright ", "©",
+    "©",
 )
+#: Words that prose has too, each with what else makes a line page furniture.
+SECOND_SIGNS = {
+    "cookie": (
+        "we use", "uses cookies", "use of cookies", "this site", "our site", "this website", "our website", "your browser",
+        "your experience", "accept", "consent", "by continuing", "policy", "preferences", "settings",
+    ),
+    "javascript": (
+        "your browser", "please enable", "must enable", "enable javascript", "javascript enabled", "not enabled", "disabled",
+        "site requires", "page requires", "is required to",
+    ),
+}
+#: A notice names a year or an owner after the word, or ends with the year.
+COPYRIGHT = re.compile(r"\bcopyright (?:\(c\)|by |(?:19|20)\d\d)|^\W*copyright .*(?:19|20)\d\d\W?$")
+#: Menu entries have few words and no closing punctuation; so many in a row are a menu.
+ENTRY_WORDS, ENTRY_CHARS, MENU_LINES = 4, 40, 5
+CLOSING = tuple(".!?:;,…)]}({\"'”’»。！？：；，、")
 #: Words of the repeated passages looked for inside one document.
 WINDOW = 8
 MIN_WORDS = 20
@@ -47,7 +66,27 @@ def line_passes(line: str) -> bool:
     if words >= 30:
         return True
     lowered = line.lower()
-    return not any(phrase in lowered for phrase in BOILERPLATE)
+    if any(phrase in lowered for phrase in BOILERPLATE) or ("copyright" in lowered and COPYRIGHT.search(lowered)):
+        return False
+    return not any(word in lowered and any(sign in lowered for sign in signs) for word, signs in SECOND_SIGNS.items())
+
+
+def menu_lines(lines: list[str]) -> set[int]:
+    """Places of lines in runs of menu entries; blank lines do not end a run, and amounts or numbers do not start an entry."""
+    found: set[int] = set()
+    run: list[int] = []
+    for place, line in enumerate([*lines, "."]):
+        # Most lines are too long even with much white space around them.
+        entry = line.strip() if len(line) <= 4 * ENTRY_CHARS else "."
+        if not entry:
+            continue
+        if len(entry) <= ENTRY_CHARS and not entry.endswith(CLOSING) and not entry[0].isdigit() and len(entry.split()) <= ENTRY_WORDS:
+            run.append(place)
+            continue
+        if len(run) >= MENU_LINES:
+            found.update(run)
+        run = []
+    return found
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -79,13 +118,15 @@ def _judge(text: str | None) -> tuple:
     n_words, word_chars = len(words), len(text) - sum(map(text.count, WHITE))
     seen: set[str] = set()
     passing, repeats = [], 0
-    for line in text.split("\n"):
+    lines = text.split("\n")
+    menus = menu_lines(lines)
+    for place, line in enumerate(lines):
         if line.strip(WHITE):
             if line in seen:
                 repeats += 1
                 continue
             seen.add(line)
-            if not line_passes(line):
+            if place in menus or not line_passes(line):
                 continue
         passing.append(line)
     cleaned = "\n".join(passing)

@@ -83,6 +83,23 @@ def test_lines_that_are_not_prose_go(bad):
     assert not line_rules._judge("\n".join([sentence(1, 8), *(f"{bad} {k}" for k in range(40))]))[-1]
 
 
+def test_menus_with_one_entry_a_line_go():
+    # An invented menu of 24 words.
+    menu = "Home\nAbout us\nProducts\n\nOur services\nNews and events\nCareers\nContact\nSite map\nHelp\nFind a shop\nGift cards\nYour account\nSign in"
+    assert not line_rules._judge(menu)[-1]
+    assert line_rules._judge(f"{menu}\n{passage(1)}\n{passage(2)}")[0].strip() == f"{passage(1)}\n{passage(2)}"
+    for lines in ("A heading\n" + passage(1), "2 eggs\n100 g sugar\n1 cup milk\n3 spoons oil\n200 g flour\n1 lemon\n" + passage(1)):
+        assert line_rules._judge(lines)[0] == lines
+
+
+def test_words_of_page_furniture_need_a_second_sign():
+    # Invented lines.
+    for line in ("Press the cookie cutter into the dough.", "JavaScript functions accept any number of arguments.", "The copyright of a song lasts for decades."):
+        assert line_rules.line_passes(line)
+    for line in ("We use cookies to improve your visit.", "Please enable JavaScript to go on.", "Copyright 2020 Someone", "Copyright Someone 2020"):
+        assert not line_rules.line_passes(line)
+
+
 def test_ranking_separates_held_out_texts(spark, empty):
     # Invented texts: the worse half has a symbol after every word.
     worse = lambda k: passage(k).replace(" ", "*** ")
