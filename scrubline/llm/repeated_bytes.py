@@ -7,10 +7,9 @@ anchors, and a run of windows with one anchor travels as one piece of text.
 
 1. Only anchors that occur in two documents or more can belong to repeats.
    They are found from four bytes per anchor, before any text is moved.
-2. The text around them meets by anchor. There a suffix array, sorted to the
-   depth of a window with equal suffixes in document order, gives each
-   window's longest previous factor: its nearest smaller document in suffix
-   order shares the longest earlier match. Matches of a whole window go.
+2. The text around them meets by anchor. There all windows are sorted by their
+   bytes, and equal ones by document. A window goes if the first of its equals
+   is in a smaller document.
 
 Pieces that are equal within one batch are settled there, so a passage that
 many documents share is sent once per batch.
@@ -78,10 +77,8 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 def previous_factors(pieces: list[bytes], places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every window of ``pieces``: its piece, its start, and whether a piece with a smaller place has it too.
 
-    The suffix array holds window starts, sorted by their bytes and, where
-    those are equal, by place. So within a run of equal windows the previous
-    smaller place stands to the left, never to the right, and the longest
-    previous factor covers the window exactly if there is one.
+    Window starts are sorted by their bytes and, where those are equal, by
+    place. So the first of a run of equal windows has the smallest place.
     """
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     windows = sizes - WINDOW + 1
