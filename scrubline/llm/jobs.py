@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm import line_rules, pack_sequences, piece_codec, preference_ranking, repeated_bytes, sentence_spans, shingle_join, token_shards, url_filter
+from scrubline.llm import embedding_whitening, line_rules, pack_sequences, piece_codec, preference_ranking, repeated_bytes, sentence_spans, shingle_join, token_shards, url_filter, warc_archives
 from scrubline.llm.url_filter import Rule
 from scrubline.llm.word_ids import tokenizer_file
 from scrubline.scratch import new_run_dir
@@ -100,3 +100,25 @@ def remove_repeated_text(spark: SparkSession, source: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that earlier documents hold."""
     left = repeated_bytes.remove_repeated_bytes(_table(spark, source, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Every embedding along the 16 leading components; entries are counted in steps of 1/64, from a million up."""
+    return embedding_whitening.whiten(_table(spark, source, "embeddings"), scale=64, offset=1_000_000)
+
+
+def archive_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Every page's record, read back by its place in the archives written for it."""
+    folder = new_run_dir(spark, "archives")
+    warc_archives.write_archives(_table(spark, source, "pages"), f"{folder}/whole")
+    warc_archives.normalise(spark, f"{folder}/whole", f"{folder}/members")
+    records = warc_archives.read_records(spark, f"{folder}/members")
+    # What a record holds is measured again; a revisit only states it.
+    size, digest = F.octet_length("payload").cast("long"), F.sha1("payload")
+    return records.select(
+        "page_id",
+        F.coalesce(size, "payload_bytes").alias("payload_bytes"),
+        F.coalesce(digest, "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
