@@ -8,7 +8,9 @@ links are found exactly:
    meet by prefix shingle. Frequent shingles, counted over all documents, are
    ordered last. Larger sets must share several shingles of a slightly longer
    prefix, and a histogram of 32 shingle classes bounds how much two sets
-   differ; both drop chance meetings before any set is moved.
+   differ; both drop chance meetings before any set is moved. Where many sets
+   near each other meet, each is tied to one of them, so that the links grow
+   with the sets and not with their pairs.
 3. The sets that still meet form candidate clusters, and each set is sent once
    to its cluster. There a T-occurrence search (DivideSkip) merges the short
    inverted lists of a set, probes the long ones by binary search, and keeps
@@ -40,6 +42,8 @@ FREQUENT, FREQUENT_SETS = 1 << 16, 100
 COUNTED_BYTES, COUNTERS = 1 << 22, 1 << 25
 #: Sets that meet at one shingle are compared pair by pair up to this many, and sent to one cluster beyond it.
 COMPARED = 1_000
+#: More sets than this that are near each other at one shingle are tied to one of them instead of each to each.
+PAIRED = 32
 #: Sets in one block of a cluster.
 BLOCK = 3_000
 CLASSES = 32
@@ -135,6 +139,13 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, or
                         differ += np.abs(classes[x, k] - classes[y, k])
                     near = differ * (100 + percent) <= (sizes[x] + sizes[y]) * (100 - percent)
                     x, y = x[near], y[near]
+                    if length > PAIRED:
+                        members = (part[:, None] + np.arange(length)).ravel()
+                        group, many = near_groups(keys, members, x, y)
+                        ties = members[many]
+                        found.append(np.stack([group[many], keys[ties], np.zeros(len(ties), np.int64)], axis=1))
+                        single = ~np.isin(x, ties)
+                        x, y = x[single], y[single]
                     found.append(np.stack([keys[x], keys[y], 1 + np.minimum(sizes[x], sizes[y]) // PER_SHARED], axis=1))
             edges = np.concatenate(found)
             edges = edges[edges[:, 0] != edges[:, 1]]
@@ -169,6 +180,23 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, or
     return met.groupBy("a", "b").agg(F.min("needed").alias("needed"), F.sum("shared").alias("shared")).where("shared >= needed")
 
 
+def near_groups(keys: np.ndarray, members: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest key that near pairs ``(x, y)`` lead to from each of ``members``, and which are in groups of over PAIRED."""
+    places = np.zeros(members.max() + 1, np.int64)
+    places[members] = np.arange(len(members))
+    x, y, least = places[x], places[y], np.arange(len(members))
+    while True:
+        before = least.copy()
+        np.minimum.at(least, x, before[y])
+        np.minimum.at(least, y, before[x])
+        least = least[least]
+        if (least == before).all():
+            break
+    names = np.full(len(members), np.iinfo(np.int64).max)
+    np.minimum.at(names, least, keys[members])
+    return names[least], np.bincount(least, minlength=len(members))[least] > PAIRED
+
+
 def search(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all linked ``sets`` (sorted arrays) of one cluster, by T-occurrence search.
 

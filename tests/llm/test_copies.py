@@ -44,6 +44,16 @@ def test_a_large_cluster_is_searched_in_blocks(spark, monkeypatch):
     assert found == brute_groups(docs.collect(), 4, 90)
 
 
+def test_links_grow_with_the_copies_and_not_with_their_pairs(spark, monkeypatch):
+    words, meetings = passage(1, 12).split(), []
+    texts = [" ".join([*words[:k], f"edit{n}", *words[k + 1 :]]) for n in range(3000) for k in (n % 140,)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    components = shingle_join.connected_components
+    monkeypatch.setattr(shingle_join, "connected_components", lambda edges: meetings.append(edges.count()) or components(edges))
+    assert {r.component_id for r in shingle_join.similar_groups(docs).collect()} == {0}
+    assert max(meetings) < 20 * len(texts)
+
+
 def test_search_finds_links_at_the_exact_threshold():
     base = np.arange(100, dtype=np.uint64)
     sets = [base[:85], base, base[:84], np.arange(500, 520, dtype=np.uint64)]
