@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows of one key are dealt to so many groups when they look up whether the key repeats.
+SALTS = 32
+
 VIOLATION_SCHEMA = "table_name string, key_1 bigint, key_2 bigint, n_rows bigint, reason string"
 
 
@@ -58,6 +61,21 @@ def primary_key_summary(df: DataFrame, table_name: str, keys: Sequence[str]) ->
     ).select(F.lit(table_name).alias("table_name"), "*")
 
 
+def broken_keys(distinct_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``distinct_rows`` with ``__broken``: true if a key part is NULL or another row has the same key.
+
+    Rows are dealt out before they meet the repeated keys, so the rows of one key never fill a task by themselves.
+    """
+    missing = F.lit(False)
+    for key in keys:
+        missing = missing | F.col(key).isNull()
+    repeated = distinct_rows.groupBy(*keys).agg(F.count("*").alias("__rows")).where("__rows > 1")
+    salted = repeated.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("__salt"))
+    dealt = distinct_rows.withColumn("__salt", F.pmod(F.xxhash64(*distinct_rows.columns), F.lit(SALTS)).cast("int"))
+    looked_up = dealt.join(salted.withColumn("__repeated", F.lit(True)), [*keys, "__salt"], "left")
+    return looked_up.select(*distinct_rows.columns, (missing | F.col("__repeated").isNotNull()).alias("__broken"))
+
+
 def _child_groups(child: DataFrame, child_column: str) -> DataFrame:
     return (
         child.filter(F.col(child_column).isNotNull())

@@ -5,16 +5,16 @@ the sorted non-missing values (NaN counts as missing), the rule that the caps
 and the Tukey fences are defined by.
 
 ``"exact"`` (default)
-    Counts values in bins and looks closer at the bin that holds the wanted
-    rank, again and again, until that bin holds a single value. A pass is one
-    aggregate with a map-side combine: each task sends at most one row per bin,
-    however many rows, tasks or copies of a value there are. The method is the
-    same at every table size; typical columns take two to four passes.
+    A sketch of each column gives a narrow range around the wanted rank. The
+    values below the range are then counted as a whole, and those inside it in
+    bins. If a bin with the rank holds several values, it is cut into bins again;
+    if the sketch missed the rank, the whole column is. Each task sends at most
+    one row per bin, however many rows, tasks or copies of a value there are.
+    Columns take two passes and a count, at every table size.
 
 ``"approx"``
-    The same passes, stopped as soon as the bin holds at most ``n / accuracy``
-    values. The result is a value of the column within that many ranks of the
-    wanted one, and the nearest one where a table is too small for an error.
+    The sketch alone. The result is a value of the column at most
+    ``n / accuracy`` ranks from the wanted one.
 
 ``"percentile"``
     Spark's ``percentile`` aggregate. Its final step holds every distinct value
@@ -44,30 +44,28 @@ QUANTILE_SCHEMA = T.StructType(
 
 DEFAULT_ACCURACY = 10_000
 BINS = 1_024
+#: Share of a column's values in the range that is looked into around a rank.
+RANGE = 0.004
 
 
 @dataclass
 class _Rank:
-    """A wanted rank among the values of a column, and the range ``low..high`` known to hold it."""
+    """A wanted rank among the values of a column, looked for in ``low..high``."""
 
     column: str
     rank: int
-    below: int
-    inside: int
     low: float
     high: float
-    allowed: int = 1
-
-    @property
-    def found(self) -> bool:
-        return self.low == self.high or self.inside <= self.allowed
+    found: bool = False
 
     @property
     def value(self) -> float:
-        """The end of the range that is nearer to the rank."""
-        nearer_low = self.rank - self.below <= self.below + self.inside - 1 - self.rank
-        value = self.low if nearer_low else self.high
-        return math.copysign(math.inf, value) if abs(value) == sys.float_info.max else value
+        return _infinite(self.low)
+
+
+def _infinite(value: float) -> float:
+    """Undo what :func:`_values` does to infinities."""
+    return math.copysign(math.inf, value) if abs(value) == sys.float_info.max else value
 
 
 def interpolate(lower_value: float, higher_value: float, position: float) -> float:
@@ -87,12 +85,6 @@ def _as_double(df: DataFrame, name: str):
     return missing_value_free(df, name).cast("double")
 
 
-def _finite(df: DataFrame, name: str):
-    """The column with infinities as the largest doubles, so that bins can be cut."""
-    value, most = _as_double(df, name), sys.float_info.max
-    return F.when(value > most, F.lit(most)).when(value < -most, F.lit(-most)).otherwise(value)
-
-
 def _percentile_rows(df: DataFrame, columns: list[str], probs: list[float]) -> list[tuple]:
     aggs = []
     for j, name in enumerate(columns):
@@ -108,42 +100,66 @@ def _percentile_rows(df: DataFrame, columns: list[str], probs: list[float]) -> l
     return out
 
 
-def _look_closer(df: DataFrame, ranks: list[_Rank]) -> None:
-    """Narrow the range of every rank to the values of one of its bins.
+def _values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(c, v)``: every value with its column's place in ``columns``, so that one expression serves all columns."""
+    entries = [F.struct(F.lit(c).alias("c"), missing_value_free(df, name).cast("double").alias("v")) for c, name in enumerate(columns)]
+    rows = df.select(F.explode(F.array(*entries)).alias("x")).select("x.c", "x.v").where("v IS NOT NULL")
+    most = F.lit(sys.float_info.max)
+    # Infinities become the largest doubles, so that ranges can be cut into bins.
+    return rows.withColumn("v", F.greatest(F.least("v", most), -most))
+
+
+def _bins(df: DataFrame, ranges: list[tuple[str, float, float]]) -> dict[tuple, list]:
+    """Bins of each range ``(column, low, high)``: count, smallest and largest value; the values under it are the first bin.
 
     The smallest and largest value of a range fall into different bins, so a
-    range with two values or more always shrinks.
+    bin of a range with two values or more is always narrower than the range.
     """
-    ranges = sorted({(r.column, r.low, r.high) for r in ranks})
-    inside = []
+    columns = sorted({name for name, _, _ in ranges})
+    of_column: list[list] = [[] for _ in columns]
     for k, (name, low, high) in enumerate(ranges):
-        value = _finite(df, name)
-        scale = 1.0 if math.isfinite(high - low) else 0.25
-        share = (value * scale - low * scale) / (high * scale - low * scale)
-        number = F.floor(share * (BINS - 1)).cast("int")
-        here = (value >= low) & (value <= high)
-        inside.append(F.when(here, F.struct(F.lit(k).alias("range"), number.alias("bin"), value.alias("v"))))
-    bins = (
-        df.select(F.explode(F.array_compact(F.array(*inside))).alias("x"))
-        .groupBy("x.range", "x.bin")
-        .agg(F.count("*").alias("n"), F.min("x.v").alias("low"), F.max("x.v").alias("high"))
-        .collect()
-    )
-    by_range: dict[tuple, list] = {key: [] for key in ranges}
-    for row in sorted(bins, key=lambda r: (r.range, r.low)):
-        by_range[ranges[row.range]].append(row)
-    for r in ranks:
-        below = r.below
-        for row in by_range[(r.column, r.low, r.high)]:
-            if r.rank < below + row.n:
-                r.below, r.inside, r.low, r.high = below, row.n, row.low, row.high
-                break
-            below += row.n
-
-
-def _values_at(df: DataFrame, wanted: list[_Rank]) -> None:
+        of_column[columns.index(name)].append(F.struct(F.lit(k).alias("range"), F.lit(low).alias("low"), F.lit(high).alias("high")))
+    looked_for = F.get(F.array(*(F.array(*r) for r in of_column)), F.col("c"))
+    rows = _values(df, columns).select("v", F.explode(looked_for).alias("r")).where("v <= r.high")
+    # Halves keep the width of a range finite.
+    share = (F.col("v") / 2 - F.col("r.low") / 2) / (F.col("r.high") / 2 - F.col("r.low") / 2)
+    number = F.when(F.col("v") < F.col("r.low"), -1).when(F.col("v") == F.col("r.low"), 0).otherwise(F.floor(share * (BINS - 1)).cast("int"))
+    counted = rows.groupBy("r.range", number.alias("bin")).agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+    found: dict[tuple, list] = {key: [] for key in ranges}
+    for row in sorted(counted.collect(), key=lambda r: r.low):
+        found[ranges[row.range]].append(row)
+    return found
+
+
+def _sketched(df: DataFrame, ranks: set[tuple[str, int]], counts: dict[str, int], accuracy: int) -> dict[tuple[str, int], float]:
+    """The values near the given ranks of columns, at most ``n / accuracy`` ranks away; the first and last are exact."""
+    if not ranks:
+        return {}
+    shares = {(name, rank): (rank + 0.5) / counts[name] for name, rank in ranks}
+    points = sorted({0.0, 1.0, *shares.values()})
+    for name, rank in ranks:
+        if rank in (0, counts[name] - 1):
+            shares[(name, rank)] = float(rank > 0)
+    columns = sorted({name for name, _ in ranks})
+    rows = _values(df, columns).groupBy("c").agg(F.percentile_approx("v", points, accuracy).alias("values")).collect()
+    values = {columns[row.c]: dict(zip(points, row["values"], strict=True)) for row in rows}
+    return {(name, rank): values[name][share] for (name, rank), share in shares.items()}
+
+
+def _find(df: DataFrame, wanted: list[_Rank], whole: dict[str, tuple[float, float]]) -> None:
+    """Find the value at every rank, starting from the ranges that a sketch gave."""
     while left := [r for r in wanted if not r.found]:
-        _look_closer(df, left)
+        bins = _bins(df, sorted({(r.column, r.low, r.high) for r in left}))
+        for r in left:
+            below = 0
+            for row in bins[(r.column, r.low, r.high)]:
+                if below + row.n > r.rank:
+                    break
+                below += row.n
+            # Outside its range, a rank is looked for in the whole column.
+            inside = below <= r.rank < below + row.n and row.bin >= 0
+            r.low, r.high = (row.low, row.high) if inside else whole[r.column]
+            r.found = inside and row.low == row.high
 
 
 def quantile_rows(
@@ -167,32 +183,32 @@ def quantile_rows(
     if method not in ("exact", "approx"):
         raise ValueError(f"unknown quantile method {method!r}")
 
-    aggs = []
-    for j, name in enumerate(columns):
-        value = _finite(df, name)
-        aggs += [F.count(value).alias(f"n{j}"), F.min(value).alias(f"low{j}"), F.max(value).alias(f"high{j}")]
-    first = df.agg(*aggs).first()
-    wanted: dict[tuple[str, int], _Rank] = {}
-    counts = {}
-    for j, name in enumerate(columns):
-        counts[name] = n = int(first[f"n{j}"])
-        for position in ((n - 1) * p for p in probs if n):
-            near = (round(position),) if method == "approx" else (math.floor(position), math.ceil(position))
-            for rank in near:
-                allowed = max(1, n // accuracy) if method == "approx" else 1
-                wanted[(name, rank)] = _Rank(name, rank, 0, n, first[f"low{j}"], first[f"high{j}"], allowed)
-    _values_at(df, list(wanted.values()))
+    row = df.agg(*(F.count(missing_value_free(df, name)).alias(f"n{c}") for c, name in enumerate(columns))).first()
+    counts = dict(zip(columns, row, strict=True))
+    present = [name for name in columns if counts[name]]
+    if method == "approx":
+        nearest = {(name, p): round((counts[name] - 1) * p) for name in present for p in probs}
+        at = _sketched(df, {(name, rank) for (name, _), rank in nearest.items()}, counts, accuracy)
+        return [(name, p, _infinite(at[(name, nearest[(name, p)])]) if counts[name] else None, counts[name]) for name in columns for p in probs]
+
+    # The sketch may be off by a quarter of the range, so the rank is inside.
+    ranks = {(name, place((counts[name] - 1) * p)) for name in present for p in probs for place in (math.floor, math.ceil)}
+    around = {}
+    for name, rank in ranks:
+        aside = int(counts[name] * RANGE / 2)
+        around[(name, rank)] = max(rank - aside, 0), min(rank + aside, counts[name] - 1)
+    ends = {(name, end) for (name, _), both in around.items() for end in both} | {(name, end) for name in present for end in (0, counts[name] - 1)}
+    at = _sketched(df, ends, counts, round(4 / RANGE))
+    wanted = {(name, rank): _Rank(name, rank, at[(name, low)], at[(name, high)]) for (name, rank), (low, high) in around.items()}
+    _find(df, list(wanted.values()), {name: (at[(name, 0)], at[(name, counts[name] - 1)]) for name in present})
 
     rows = []
     for name in columns:
         n = counts[name]
         for p in probs:
             position = (n - 1) * p
-            if not n:
-                value = None
-            elif method == "approx":
-                value = float(wanted[(name, round(position))].value)
-            else:
+            value = None
+            if n:
                 low, high = wanted[(name, math.floor(position))], wanted[(name, math.ceil(position))]
                 value = interpolate(low.value, high.value, position)
             rows.append((name, p, value, n))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scrubline.concurrent import concurrent_map
 from scrubline.functions.columns import ROW_ORDER, missing_value_free
-from scrubline.operators import clean, keys, ledger, quality
+from scrubline.operators import clean, distributions, keys, ledger, months, quality
 from scrubline.operators.quantiles import quantile_rows
 from scrubline.plans import cleaning
 from scrubline.plans import recipes as R
@@ -332,7 +332,7 @@ def quality_suite_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_amount_caps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate amount caps (rank error at most 0.1 % of the rows) in one pass."""
+    """Approximate amount caps (rank error at most 0.1 % of the rows) from one sketch."""
     train = read_table(spark, source_dir, R.TRAIN)
     present = [c for c in R.AMOUNT_CAP_COLUMNS if c in train.columns]
     rows = quantile_rows(train, present, [R.AMOUNT_CAP_QUANTILE], method="approx", accuracy=10_000)
@@ -340,7 +340,7 @@ def approx_amount_caps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_iqr_fences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate quartiles and fences (rank error at most 1 % of the rows) in one pass per table."""
+    """Approximate quartiles and fences (rank error at most 1 % of the rows) from one sketch per table."""
     return _fence_frame(spark, table_fences(raw_tables(spark, source_dir), method="approx", accuracy=1_000))
 
 
@@ -510,3 +510,29 @@ def applicant_credit_history(spark: SparkSession, source_dir: str) -> DataFrame:
     applicants = raw[R.TRAIN].select(key).where(F.col(key).isNotNull()).distinct()
     joined = applicants.join(history, key, "left")
     return joined.select(key, *(F.coalesce(F.col(c), F.lit(0).cast(joined.schema[c].dataType)).alias(c) for c in joined.columns[1:]))
+
+
+# ---------------------------------------------------------------- distributions and histories
+
+
+def train_test_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the cleaned test applications differ from the training ones, per column that both have."""
+    tables = cleaned_tables(spark, source_dir)
+    return distributions.drift(tables[R.TRAIN], tables[R.TEST], exclude=(R.APPLICANT_KEY,))
+
+
+def risk_driver_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each cleaned training column alone separates applicants with payment difficulties from the others."""
+    return distributions.separation(clean_application_train(spark, source_dir), R.LABEL, exclude=(R.APPLICANT_KEY,))
+
+
+def bureau_balance_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rates at which credits move from one payment status to another between consecutive months."""
+    balances = clean_bureau_balance(spark, source_dir)
+    return months.roll_rates(balances, "SK_ID_BUREAU", "MONTHS_BALANCE", R.STATUS_COLUMN, R.VALID_STATUS_CODES)
+
+
+def bureau_balance_status_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months spent in each payment status, per credit."""
+    balances = clean_bureau_balance(spark, source_dir)
+    return months.status_profile(balances, "SK_ID_BUREAU", "MONTHS_BALANCE", R.STATUS_COLUMN, R.VALID_STATUS_CODES)

@@ -69,6 +69,12 @@ def warehouse_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.warehouse_reload(spark, tables, target, R.LOAD_BATCH_ROWS)
 
 
+def keyed_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the cleaned tables with keys that hold, and set aside the rows that break them; rows per table."""
+    run_dir = new_run_dir(spark, "keyed")
+    return refresh.keyed_load(spark, jobs.cleaned_tables(spark, source_dir), run_dir, new_target(spark, run_dir))
+
+
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage, clean and reload the four tables; raw, clean and loaded rows per table."""
     run_dir = new_run_dir(spark, "refresh")

@@ -2,11 +2,13 @@
 
 Each ``<name>.sql`` computes the same result as the job of that name in
 :mod:`scrubline.plans.jobs`, over views named after the source tables. They
-are independent statements of the rules, used to check the Spark jobs.
+are independent statements of the rules, used to check the Spark jobs. A
+statement may stand on another one's result: ``{name}`` is that one's text.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -15,4 +17,5 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{(\w+)\}", lambda other: f"(\n{load(other[1])}\n)", text)

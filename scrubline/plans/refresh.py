@@ -22,6 +22,7 @@ from scrubline.sources.tables import TableSpec, require_paths
 
 TRANSFORM_SCHEMA = "table_name string, rows_raw bigint, rows_clean bigint, n_cols_clean bigint"
 REFRESH_SCHEMA = "table_name string, rows_raw bigint, rows_clean bigint, rows_loaded bigint"
+KEYED_SCHEMA = "table_name string, rows_clean bigint, rows_repeated bigint, rows_quarantined bigint, rows_loaded bigint"
 AUDITED_SCHEMA = (
     "table_name string, rows_raw bigint, rows_clean bigint, rows_loaded bigint, "
     "n_quality_warnings bigint, n_key_violations bigint"
@@ -130,6 +131,34 @@ def full_refresh(
     return spark.createDataFrame(audited, AUDITED_SCHEMA)
 
 
+def keyed_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], run_dir: str, target) -> DataFrame:
+    """Load cleaned tables so that their declared keys hold; ``(table_name, rows_clean, rows_repeated, rows_quarantined, rows_loaded)``.
+
+    Of equal rows one stays. Rows with a missing key part, and all rows that share their key with another one, go to
+    ``<table>_quarantine`` with all their columns; which of them is right is not decided here. The others replace the
+    table.
+    """
+    warehouse.ensure_namespace(spark, target)
+    declared = {spec.table: list(spec.columns) for spec in R.PRIMARY_KEYS}
+
+    def collapse(name: str) -> tuple[DataFrame, int, int]:
+        df, path = cleaned[name], staging.zone_path(run_dir, "distinct", name)
+        df.groupBy(*df.columns).agg(F.count("*").alias("__copies")).write.parquet(path)
+        rows = spark.read.parquet(path)
+        copies, distinct = rows.agg(F.coalesce(F.sum("__copies"), F.lit(0)), F.count("*")).first()
+        return rows.drop("__copies"), int(copies), int(distinct)
+
+    collapsed = dict(zip(cleaned, concurrent_map(collapse, cleaned), strict=True))
+    tables: dict[str, DataFrame] = {}
+    for name, (rows, _, _) in collapsed.items():
+        marked = keys.broken_keys(rows, declared[name])
+        tables[name] = marked.where("NOT __broken").drop("__broken")
+        tables[f"{name}_quarantine"] = marked.where("__broken").drop("__broken")
+    loaded = {r["table_name"]: r["n_rows"] for r in warehouse.warehouse_reload(spark, tables, target).collect()}
+    rows = [(name, n, n - distinct, loaded[f"{name}_quarantine"], loaded[name]) for name, (_, n, distinct) in collapsed.items()]
+    return spark.createDataFrame(rows, KEYED_SCHEMA)
+
+
 def csv_full_refresh(spark: SparkSession, files, run_dir: str, target) -> DataFrame:
     """The refresh from incoming CSV files: parse, stage, clean with the recipes, load.
 

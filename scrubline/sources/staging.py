@@ -78,8 +78,10 @@ def extract_csv_files(
 ) -> tuple[DataFrame, dict[int, DataFrame]]:
     """Read each incoming CSV with the loader's rules into its own raw-zone table.
 
-    Each file is parsed once into a Parquet copy of its text; types are decided
-    later, for all files of a table together. Returns the manifest
+    Each file is parsed once into a Parquet copy of its text, from which its
+    raw-zone table ``raw/<file_id>`` is written: the header's columns as text,
+    with missing values as NULL. Types are decided later, for all files of a
+    table together. Returns the manifest
     ``(file_id, file_name, n_records, n_cols)`` and the staged text of each
     file. All files are checked before anything is read.
     """
@@ -89,7 +91,7 @@ def extract_csv_files(
 
     def stage(f: CsvFile) -> tuple[DataFrame, int]:
         text = csv_source.stage_csv_text(spark, f.path, zone_path(staging_dir, "raw_text", str(f.file_id)), multi_line)
-        return text, text.count()
+        return text, write_counted(text.drop("_row_order"), zone_path(staging_dir, "raw", str(f.file_id)))
 
     staged = concurrent_map(stage, files)
     rows = [

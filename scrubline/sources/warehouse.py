@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scrubline.concurrent import concurrent_map
 from scrubline.functions.columns import ROW_ORDER
 
 LOADED_SCHEMA = "table_name string, n_rows bigint"
@@ -65,29 +66,43 @@ def _new_folder(spark: SparkSession, target: CatalogTarget, name: str) -> str:
     return f"{location.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _register(spark: SparkSession, target: CatalogTarget, name: str, folder: str) -> None:
+def _drop(spark: SparkSession, target: CatalogTarget, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {target.table(name)}")
+
+
+def _register(spark: SparkSession, target: CatalogTarget, name: str, folder: str) -> None:
     spark.catalog.createTable(target.table(name), path=folder, source="parquet")
 
 
-def load_replace(df: DataFrame, target, table: str, batch_rows: int = 10_000) -> None:
-    """Replace ``table`` completely with ``df``; an empty frame still creates the table.
+def replace_tables(tables: Mapping[str, DataFrame], target, batch_rows: int = 10_000) -> None:
+    """Replace every table completely; ``tables`` is ordered parents first, and an empty frame still creates its table.
 
-    ``batch_rows`` is the insert batch of database targets.
+    All data is written before any table is touched, so a load that fails leaves the old tables. Then existing tables
+    are dropped, children first, and the new ones take their place, parents first. Database targets replace one table
+    after another, in insert batches of ``batch_rows``.
     """
-    df = _without_row_order(df)
+    tables = {name: _without_row_order(df) for name, df in tables.items()}
     if isinstance(target, JdbcTarget):
-        (
-            df.repartition(target.max_writers)
-            .write.mode("overwrite")
-            .option("batchsize", int(batch_rows))
-            .option("truncate", False)
-            .jdbc(target.url, table, properties=dict(target.properties))
-        )
+        for name, df in tables.items():
+            writer = df.repartition(target.max_writers).write.mode("overwrite").option("batchsize", int(batch_rows))
+            writer.option("truncate", False).jdbc(target.url, name, properties=dict(target.properties))
         return
-    folder = _new_folder(df.sparkSession, target, table)
-    df.write.parquet(folder)
-    _register(df.sparkSession, target, table, folder)
+
+    def write(name: str) -> str:
+        folder = _new_folder(tables[name].sparkSession, target, name)
+        tables[name].write.parquet(folder)
+        return folder
+
+    folders = dict(zip(tables, concurrent_map(write, tables), strict=True))
+    for name in reversed(folders):
+        _drop(tables[name].sparkSession, target, name)
+    for name, folder in folders.items():
+        _register(tables[name].sparkSession, target, name, folder)
+
+
+def load_replace(df: DataFrame, target, table: str, batch_rows: int = 10_000) -> None:
+    """Replace one table completely with ``df``."""
+    replace_tables({table: df}, target, batch_rows)
 
 
 def load_append_batched(
@@ -128,15 +143,13 @@ def warehouse_reload(
 ) -> DataFrame:
     """Replace the warehouse tables; ``(table_name, n_rows)`` read back from the target.
 
-    ``tables`` is ordered parents first. The namespace is created if absent, and
-    each table is replaced in that order, without the row-order column.
+    ``tables`` is ordered parents first. The namespace is created if absent;
+    tables are loaded without the row-order column.
     """
     if isinstance(target, CatalogTarget):
         ensure_namespace(spark, target)
-    names = list(tables)
-    for name in names:
-        load_replace(tables[name], target, name, batch_rows)
-    counts = [(name, read_table(spark, target, name).count()) for name in names]
+    replace_tables(tables, target, batch_rows)
+    counts = [(name, read_table(spark, target, name).count()) for name in tables]
     return spark.createDataFrame(counts, LOADED_SCHEMA)
 
 

@@ -94,6 +94,8 @@ def test_files_of_one_table_with_different_types_combine(spark, scratch):
     files = [CsvFile(1, "bureau_balance.csv", first), CsvFile(2, "bureau_balance.csv", second)]
     manifest, staged = staging.extract_csv_files(spark, files, os.path.join(scratch, "run"))
     counts = {r["file_id"]: r["n_records"] for r in manifest.collect()}
+    raw = spark.read.parquet(os.path.join(scratch, "run", "raw", "1"))
+    assert raw.columns == ["SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS"] and _multiset(raw) == [("1", "-1", "0"), ("1", "0", "5")]
     table = staging.combine_files_by_table(spark, files, staged, counts)["bureau_balance"]
     assert dict(table.dtypes)["STATUS"] == "string"
     from scrubline.plans import cleaning
@@ -140,3 +142,36 @@ def test_types_come_from_all_files_of_a_table(spark, scratch):
     assert [tuple(r)[:4] for r in table.orderBy("_row_order").collect()] == [
         (1234567890123456789, "05", "12345678901234567890", 1.0), (7, "X", "1", 2.5)
     ]
+
+
+def test_tables_are_dropped_children_first_and_loaded_parents_first(spark, scratch, monkeypatch):
+    target, steps = _target(spark, scratch, "order"), []
+    drop, register = warehouse._drop, warehouse._register
+    monkeypatch.setattr(warehouse, "_drop", lambda s, t, name: (steps.append(f"drop {name}"), drop(s, t, name)))
+    monkeypatch.setattr(warehouse, "_register", lambda s, t, name, folder: (steps.append(f"load {name}"), register(s, t, name, folder)))
+    tables = {"parent": spark.range(2), "child": spark.range(3)}
+    for _ in range(2):
+        warehouse.warehouse_reload(spark, tables, target)
+    assert steps == ["drop child", "drop parent", "load parent", "load child"] * 2
+
+
+def test_failed_load_leaves_the_old_tables(spark, scratch):
+    target = _target(spark, scratch, "failed")
+    warehouse.warehouse_reload(spark, {"parent": spark.range(2), "child": spark.range(3)}, target)
+    broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("lost"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        warehouse.warehouse_reload(spark, {"parent": spark.range(9), "child": broken}, target)
+    assert [warehouse.read_table(spark, target, t).count() for t in ("parent", "child")] == [2, 3]
+
+
+def test_keyed_load_sets_aside_rows_that_break_keys(spark, scratch):
+    target = warehouse.CatalogTarget("keyed_test", os.path.join(scratch, "wh"))
+    # Made-up balances: a repeat, two statuses for one month, a missing key part, and a key that very many rows share.
+    rows = [(1, 0, "C"), (1, 0, "C"), (1, -1, "C"), (2, 0, "C"), (2, 0, "X"), (None, 0, "C"), (3, None, "0"), (3, None, "0")]
+    rows += [(7, 0, str(k)) for k in range(500)]
+    balances = spark.createDataFrame(rows, "SK_ID_BUREAU bigint, MONTHS_BALANCE bigint, STATUS string")
+    out = refresh.keyed_load(spark, {"bureau_balance": balances}, scratch, target).collect()
+    assert [tuple(r) for r in out] == [("bureau_balance", 508, 2, 504, 2)]
+    assert _multiset(warehouse.read_table(spark, target, "bureau_balance")) == [(1, -1, "C"), (1, 0, "C")]
+    aside = warehouse.read_table(spark, target, "bureau_balance_quarantine")
+    assert aside.columns == balances.columns and aside.where("SK_ID_BUREAU IS NULL OR MONTHS_BALANCE IS NULL").count() == 2
