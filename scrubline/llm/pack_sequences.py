@@ -113,8 +113,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int, id
         encode, end = text_encoder(tokenizer), end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py()) + end
+            for doc_id, ids_of_text in zip(batch.column(0).to_pylist(), encode(t.as_py() for t in batch.column(1)), strict=True):
+                ids = ids_of_text + end
                 for piece, at in enumerate(range(0, len(ids), 4 * room)):
                     part = ids[at : at + 4 * room]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, crc32(part)))

@@ -26,7 +26,7 @@ SHARD_TOKENS = 1 << 20
 #: Bits between two rank samples of a plane.
 SAMPLE = 512
 SCHEMA = (
-    "first_doc long, partition int, shard int, n_tokens long, doc_ids array<long>, doc_tokens array<int>, "
+    "first_doc long, partition int, start long, n_tokens long, doc_ids array<long>, doc_tokens array<int>, "
     "zeros array<int>, planes array<binary>, samples array<binary>"
 )
 
@@ -123,7 +123,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
         from pyspark import TaskContext
 
         encode, end = text_encoder(tokenizer), end_id.to_bytes(4, "little")
-        partition, number = TaskContext.get().partitionId(), 0
+        partition, start = TaskContext.get().partitionId(), 0
         ids: list[int | None] = []
         tokens: list[bytes] = []
         held = 0
@@ -132,24 +132,24 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
             matrix = WaveletMatrix.of(np.frombuffer(b"".join(tokens), "<u4"))
             zeros, planes, samples = matrix.packed
             row = {
-                "first_doc": ids[0], "partition": partition, "shard": number, "n_tokens": matrix.length, "doc_ids": ids,
+                "first_doc": ids[0], "partition": partition, "start": start, "n_tokens": matrix.length, "doc_ids": ids,
                 "doc_tokens": [len(x) // 4 for x in tokens], "zeros": zeros, "planes": planes, "samples": samples,
             }
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for doc_id, ids_of_text in zip(batch.column(0).to_pylist(), encode(t.as_py() for t in batch.column(1)), strict=True):
                 ids.append(doc_id)
-                tokens.append(encode(text.as_py()) + end)
+                tokens.append(ids_of_text + end)
                 held += len(tokens[-1]) // 4
                 if held >= SHARD_TOKENS:
                     yield shard()
-                    ids, tokens, held, number = [], [], 0, number + 1
+                    ids, tokens, held, start = [], [], 0, start + held
         if ids:
             yield shard()
 
     arrow = pa.schema(
-        [("first_doc", pa.int64()), ("partition", pa.int32()), ("shard", pa.int32()), ("n_tokens", pa.int64())]
+        [("first_doc", pa.int64()), ("partition", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64())]
         + [("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int32())), ("zeros", pa.list_(pa.int32()))]
         + [("planes", pa.list_(pa.binary())), ("samples", pa.list_(pa.binary()))]
     )
@@ -161,12 +161,10 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Every document of the shards in ``path``: ``doc_id``, ``start`` (tokens before it), ``n_tokens``, ``ids`` packed."""
     shards = spark.read.parquet(path)
-    # One row for each million tokens is ordered here, not the documents.
-    starts = shards.select(
-        "partition",
-        "shard",
-        (F.sum("n_tokens").over(Window.orderBy("partition", "shard")) - F.col("n_tokens")).alias("start"),
-    )
+    # Shards know their place in the part that one task wrote; there are no more parts than such tasks.
+    parts = shards.groupBy("partition").agg(F.sum("n_tokens").alias("n_tokens"))
+    before = F.sum("n_tokens").over(Window.orderBy("partition")) - F.col("n_tokens")
+    placed = shards.join(F.broadcast(parts.select("partition", before.alias("before"))), "partition")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,4 +176,4 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "start", "n_tokens", "ids"])
 
-    return shards.join(starts, ["partition", "shard"]).mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")
+    return placed.withColumn("start", F.col("start") + F.col("before")).mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")

@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 #: Words that one worker remembers at most, and the longest that it remembers.
 WORDS, WORD_CHARS = 400_000, 40
+#: Characters of text whose new words are encoded together.
+CHUNK_CHARS = 1 << 20
 #: Characters that Python takes for white space and tokenizers do not, and the mark that texts are split at here.
 SEPARATORS = "\x1c\x1d\x1e\x1f\x00"
 
@@ -44,23 +46,41 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        self.words = WordIds(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
-        probe = self.words.encode
+        self.encode = lambda texts: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.words = {"": b""}
         # Vocabularies that drop white space give the same ids with and without it.
-        self.drops_space = probe("a b") == probe(" a\n b ")
+        spaced, plain = self.encode([" a\n b ", "a b"])
+        self.drops_space = spaced == plain
         self.doubled = re.compile(r"\s\s")
 
-    def __call__(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; none for NULL."""
+    def _split(self, text: str | None) -> list[str]:
+        """Parts whose ids are the text's ids when joined."""
         if not text:
-            return b""
+            return []
         if any(map(text.__contains__, SEPARATORS)) or (not self.drops_space and self.doubled.search(text)):
-            return array("I", self.words.encode(text)).tobytes()
-        if self.drops_space:
-            words = text.split()
-        else:
-            words = text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split("\x00")
-        return b"".join(map(self.words.__getitem__, words))
+            return [text]
+        return text.split() if self.drops_space else text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split("\x00")
+
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; none for NULL. New words are encoded together."""
+        held, size = [], 0
+        for text in texts:
+            held.append(self._split(text))
+            size += len(text or "")
+            if size >= CHUNK_CHARS:
+                yield from self._join(held)
+                held, size = [], 0
+        yield from self._join(held)
+
+    def _join(self, parts: list[list[str]]) -> Iterator[bytes]:
+        words = self.words
+        new = list(set().union(*parts).difference(words))
+        words.update(zip(new, self.encode(new), strict=True))
+        for part in parts:
+            yield b"".join(map(words.__getitem__, part))
+        room = max(WORDS - len(words) + len(new), 0)
+        for word in [w for w in new if len(w) > WORD_CHARS] + new[room:]:
+            words.pop(word, None)
 
 
 @lru_cache(maxsize=4)

@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from scrubline.llm import pack_sequences, piece_codec, token_shards
+from scrubline.llm import pack_sequences, piece_codec, token_shards, word_ids
 from scrubline.llm.word_ids import text_encoder, tokenizer_file
 from tests.llm.conftest import ODD_TEXTS, passage
 
@@ -20,9 +20,18 @@ def library_ids(name, text, end):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_by_word_ids_equal_the_library(name):
-    encode = text_encoder(tokenizer_file(name))
-    for text in [*ODD_TEXTS, passage(1), "a\nb \n c\r\nd\u00a0e\u2003f", "end ", " start"]:
-        assert np.frombuffer(encode(text), "<u4").tolist() + [0] == library_ids(name, text, 0), repr(text)
+    texts = [*ODD_TEXTS, passage(1), "a\nb \n c\r\nd\u00a0e\u2003f", "end ", " start"]
+    for ids, text in zip(text_encoder(tokenizer_file(name))(texts), texts, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() + [0] == library_ids(name, text, 0), repr(text)
+
+
+def test_words_beyond_the_remembered_ones(monkeypatch):
+    monkeypatch.setattr(word_ids, "WORDS", 40)
+    monkeypatch.setattr(word_ids, "CHUNK_CHARS", 300)
+    encode = word_ids.TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+    texts = [passage(k % 7) for k in range(20)]
+    assert [np.frombuffer(ids, "<u4").tolist() + [0] for ids in encode(texts)] == [library_ids("byte_bpe_50k.json", t, 0) for t in texts]
+    assert len(encode.words) <= 41
 
 
 @pytest.mark.parametrize(("name", "token", "token_id"), [
@@ -31,7 +40,7 @@ def test_word_by_word_ids_equal_the_library(name):
 def test_special_tokens_in_a_text_keep_their_ids(name, token, token_id):
     encode = text_encoder(tokenizer_file(name))
     for text in (token, f"one{token}two", f"one {token} two", f"one\n{token}\ntwo {token}{token}", f"one  {token}\ttwo"):
-        ids = np.frombuffer(encode(text), "<u4").tolist()
+        ids = np.frombuffer(next(encode([text])), "<u4").tolist()
         assert ids.count(token_id) == text.count(token) and ids + [0] == library_ids(name, text, 0), repr(text)
 
 
