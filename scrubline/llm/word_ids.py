@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 #: Words that one worker remembers at most, and the longest that it remembers.
-WORDS, WORD_CHARS = 400_000, 40
+WORDS, WORD_CHARS = 800_000, 40
 #: Characters of text whose new words are encoded together.
 CHUNK_CHARS = 1 << 20
 #: Characters that Python takes for white space and tokenizers do not, and the mark that texts are split at here.
