@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scrubline.concurrent import concurrent_map
 from scrubline.functions.columns import ROW_ORDER, missing_value_free
-from scrubline.operators import clean, distributions, keys, ledger, months, quality
+from scrubline.operators import clean, discovery, distributions, keys, ledger, months, quality
 from scrubline.operators.quantiles import quantile_rows
 from scrubline.plans import cleaning
 from scrubline.plans import recipes as R
@@ -405,6 +405,11 @@ def foreign_key_orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame
     return _relation_report(spark, source_dir, keys.foreign_key_orphan_counts)
 
 
+def reference_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns of the raw tables refer to which, found from their values."""
+    return discovery.references({name: clean.without_row_order(df) for name, df in raw_tables(spark, source_dir).items()})
+
+
 # ---------------------------------------------------------------- loading
 
 
