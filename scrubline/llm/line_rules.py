@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +49,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 #: Share of a document's characters that must survive the line rules.
 MIN_KEPT_SHARE = 0.5
+#: Texts that are judged before their results are packed.
+TEXTS = 500
 RESULT = (
     "text string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean"
@@ -136,13 +138,20 @@ def _judge(text: str | None) -> tuple:
     return cleaned, n_words, word_chars, sum(map(text.count, SYMBOLS)), repeats, repeated, failed, kept
 
 
-def _judge_all(texts: pd.Series) -> pd.DataFrame:
-    names = [field.split()[0] for field in RESULT.split(", ")]
-    return pd.DataFrame([_judge(text) for text in texts], columns=names)
+def _judge_all(texts: pa.Array) -> pa.Array:
+    kinds = {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_()}
+    fields = [(name, kinds[kind]) for name, kind in (field.split() for field in RESULT.split(", "))]
+    parts = []
+    # A few texts at a time, as they take several times their room in Python.
+    for first in range(0, max(len(texts), 1), TEXTS):
+        judged = [_judge(text.as_py()) for text in texts[first : first + TEXTS]]
+        columns = [pa.array([row[k] for row in judged], kind) for k, (_, kind) in enumerate(fields)]
+        parts.append(pa.StructArray.from_arrays(columns, [name for name, _ in fields]))
+    return pa.concat_arrays(parts)
 
 
 def judge_lines(docs: DataFrame, text_col: str = "text", result: str = "line_rules") -> DataFrame:
     """``docs`` with a struct column ``result``: the surviving text, the counts and the verdict ``kept``."""
     # Called nondeterministic so that a filter on the result does not judge every text a second time.
-    judge = F.pandas_udf(_judge_all, RESULT).asNondeterministic()
+    judge = F.arrow_udf(_judge_all, RESULT).asNondeterministic()
     return docs.withColumn(result, judge(F.col(text_col)))

@@ -20,7 +20,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -72,10 +71,10 @@ def text_features(texts: pa.Array) -> np.ndarray:
 def features(text: Column) -> Column:
     """The ratios of a text column as an array column."""
 
-    def measure(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(text_features(pa.array(texts, pa.string()))))
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.array(text_features(texts).tolist(), pa.list_(pa.float64()))
 
-    return F.pandas_udf(measure, "array<double>")(text)
+    return F.arrow_udf(measure, "array<double>")(text)
 
 
 def fit(labelled: DataFrame, text_col: str, label_col: str, training_docs: int = TRAINING_DOCS) -> QualityModel:
@@ -112,10 +111,10 @@ def score(text: Column, model: QualityModel) -> Column:
     """The quality of a text from 0 to 1; ``PASS_SCORE`` is the model's quantile threshold."""
     offset = math.log(PASS_SCORE / (1 - PASS_SCORE))
 
-    def rate(texts: pd.Series) -> pd.Series:
+    def rate(texts: pa.Array) -> pa.Array:
         if not model.weights:
-            return pd.Series(np.full(len(texts), float(model.scale > 0)))
-        total = text_features(pa.array(texts, pa.string())) @ np.array(model.weights)
-        return pd.Series(1 / (1 + np.exp(-np.clip((total - model.threshold) * model.scale + offset, -500, 500))))
+            return pa.array(np.full(len(texts), float(model.scale > 0)))
+        total = text_features(texts) @ np.array(model.weights)
+        return pa.array(1 / (1 + np.exp(-np.clip((total - model.threshold) * model.scale + offset, -500, 500))))
 
-    return F.pandas_udf(rate, "double")(text)
+    return F.arrow_udf(rate, "double")(text)

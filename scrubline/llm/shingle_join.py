@@ -70,10 +70,10 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
             seen[at] = np.minimum(earlier + counts, 255)
             common = earlier + counts >= 3
             counts = np.where(earlier < 3, earlier + counts, counts)
-            lists = [None] * len(sets)
-            lists[0] = [{"shingle": int(v), "sets": int(n)} for v, n in zip(values[common].view(np.int64), counts[common], strict=True)]
-            kinds = pa.list_(pa.struct([("shingle", pa.int64()), ("sets", pa.int64())]))
-            columns = [ids, pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.int64()), pa.array(lists, kinds)]
+            # The first row carries the whole list, as Arrow arrays: Python objects would take many times the room.
+            entries = pa.StructArray.from_arrays([pa.array(values[common].view(np.int64)), pa.array(counts[common].astype(np.int64))], ["shingle", "sets"])
+            ends = pa.array(np.append(0, np.full(len(sets), len(entries))), pa.int32())
+            columns = [ids, pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(ends, entries)]
             return pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_key", "common"])
 
         seen = np.zeros(COUNTERS, np.uint8)
