@@ -32,6 +32,8 @@ from scrubline.scratch import scratch_root
 PARTNERS = 24
 #: Documents of one length that are ranked in one task at most, on average.
 RANKED = 500_000
+#: Words whose ids a worker keeps: few, as packing often shares its workers with steps that need their memory.
+REMEMBERED = 200_000
 
 Pattern = tuple[tuple[int, ...], int]
 
@@ -110,7 +112,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int, id
     """One row for each piece: documents longer than ``room`` tokens are cut, others stay whole."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = text_encoder(tokenizer), end_id.to_bytes(4, "little")
+        encode, end = text_encoder(tokenizer, REMEMBERED), end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for doc_id, ids_of_text in zip(batch.column(0).to_pylist(), encode(t.as_py() for t in batch.column(1)), strict=True):

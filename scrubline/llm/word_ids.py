@@ -42,9 +42,10 @@ class TextEncoder:
     Special tokens that a text spells out, such as ``<|endoftext|>``, get their own ids.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = WORDS):
         from tokenizers import Tokenizer
 
+        self.remembered = remembered
         tokenizer = Tokenizer.from_file(path)
         self.encode = lambda texts: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         self.words = {"": b""}
@@ -78,14 +79,15 @@ class TextEncoder:
         words.update(zip(new, self.encode(new), strict=True))
         for part in parts:
             yield b"".join(map(words.__getitem__, part))
-        room = max(WORDS - len(words) + len(new), 0)
+        room = max(self.remembered - len(words) + len(new), 0)
         for word in [w for w in new if len(w) > WORD_CHARS] + new[room:]:
             words.pop(word, None)
 
 
 @lru_cache(maxsize=4)
-def text_encoder(path: str) -> TextEncoder:
-    return TextEncoder(path)
+def text_encoder(path: str, remembered: int = WORDS) -> TextEncoder:
+    """The worker's encoder for a vocabulary file, which remembers the ids of so many words (about 200 bytes each)."""
+    return TextEncoder(path, remembered)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

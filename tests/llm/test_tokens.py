@@ -26,9 +26,8 @@ def test_word_by_word_ids_equal_the_library(name):
 
 
 def test_words_beyond_the_remembered_ones(monkeypatch):
-    monkeypatch.setattr(word_ids, "WORDS", 40)
     monkeypatch.setattr(word_ids, "CHUNK_CHARS", 300)
-    encode = word_ids.TextEncoder(tokenizer_file("byte_bpe_50k.json"))
+    encode = word_ids.TextEncoder(tokenizer_file("byte_bpe_50k.json"), 40)
     texts = [passage(k % 7) for k in range(20)]
     assert [np.frombuffer(ids, "<u4").tolist() + [0] for ids in encode(texts)] == [library_ids("byte_bpe_50k.json", t, 0) for t in texts]
     assert len(encode.words) <= 41
