@@ -274,7 +274,8 @@ def _links(docs: DataFrame, size: int, percent: int, clusters: DataFrame) -> Dat
         name = lambda r: (r["cluster"], r["one"], r["two"])
         for batch in batches:
             found: list[tuple[int, int]] = []
-            for row in batch.to_pylist():
+            # Large sets take much room, so only a few are copied out of the batch at a time.
+            for row in (row for at in range(0, batch.num_rows, 64) for row in batch.slice(at, 64).to_pylist()):
                 if held and name(held[0]) != name(row):
                     found += links(held)
                     held = []
