@@ -44,8 +44,10 @@ COUNTED_BYTES, COUNTERS = 1 << 22, 1 << 25
 COMPARED = 1_000
 #: More sets than this that are near each other at one shingle are tied to one of them instead of each to each.
 PAIRED = 32
-#: Sets in one block of a cluster.
-BLOCK = 3_000
+#: Shingles in one block of a cluster, over all its sets.
+BLOCK = 1 << 21
+#: Entries of inverted lists that are counted together.
+MERGED = 1 << 20
 CLASSES = 32
 #: One more common prefix shingle is asked for with every so many shingles of a set.
 PER_SHARED = 64
@@ -204,12 +206,14 @@ def search(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = Non
     ``blocks`` is given, only pairs from two different blocks are looked for.
     """
     sizes = np.array([len(x) for x in sets])
-    postings = np.repeat(np.arange(len(sets)), sizes)
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
-    postings, values = postings[order], values[order]
+    values = values[order]
+    postings = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
     opens = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
     keys, ends = values[opens], np.append(opens[1:], len(values))
+    # These are as large as all sets together, and not needed during the search.
+    del values, order
     group = np.arange(len(sets))
     links = []
     for query, own in enumerate(sets):
@@ -220,8 +224,11 @@ def search(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = Non
         # DivideSkip: long lists are set aside, as many as leave the short ones a threshold of at least one.
         aside = min(int(needed / (0.01 * np.log2(max(lengths.max(), 2)) + 1)), needed - 1)
         short, long = lists[by_length[: len(own) - aside]], lists[by_length[len(own) - aside :]]
-        merged = np.concatenate([postings[opens[k] : ends[k]] for k in short])
-        counts = np.bincount(merged, minlength=len(sets))
+        counts = np.zeros(len(sets), np.int64)
+        merged = np.cumsum(ends[short] - opens[short])
+        for part in np.split(short, np.searchsorted(merged, np.arange(MERGED, merged[-1], MERGED))):
+            if len(part):
+                counts += np.bincount(np.concatenate([postings[opens[k] : ends[k]] for k in part]), minlength=len(sets))
         wanted = (counts >= needed - aside) & (group != group[query]) & (100 * sizes >= percent * len(own)) & (100 * len(own) >= percent * sizes)
         if blocks is not None:
             wanted &= blocks != blocks[query]
@@ -245,8 +252,8 @@ def search(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = Non
 
 
 def _links(docs: DataFrame, size: int, percent: int, clusters: DataFrame) -> DataFrame:
-    """Links between set keys; ``clusters`` names, for each set, the document to read it from."""
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    """Links between set keys; ``clusters`` gives each set's size and the document to read it from."""
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
     placed = clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
     texts = docs.join(placed, F.col("id").eqNullSafe(F.col("from_id"))).drop("from_id")
 
@@ -307,7 +314,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     frequent = by_count[order]
 
     meetings = connected_components(_meetings(texts, size, percent, frequent, order))
-    sets = measured.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("from_id"))
+    sets = measured.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("from_id"), F.max("n_shingles").alias("n_shingles"))
     clusters = meetings.select(F.col("node").alias("set_key"), F.col("component").alias("cluster")).join(sets, "set_key")
     groups = connected_components(_links(texts, size, percent, clusters))
 

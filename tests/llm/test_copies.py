@@ -38,7 +38,7 @@ def test_a_large_cluster_is_searched_in_blocks(spark, monkeypatch):
     words = passage(1, 12).split()
     texts = [" ".join([*words[:k], f"edit{k}", *words[k + 1 :]]) for k in range(0, 140, 2)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    monkeypatch.setattr(shingle_join, "BLOCK", 20)
+    monkeypatch.setattr(shingle_join, "BLOCK", 1_000)
     monkeypatch.setattr(shingle_join, "COMPARED", 10)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_groups(docs, 4, 90).collect()}
     assert found == brute_groups(docs.collect(), 4, 90)
@@ -54,7 +54,8 @@ def test_links_grow_with_the_copies_and_not_with_their_pairs(spark, monkeypatch)
     assert max(meetings) < 20 * len(texts)
 
 
-def test_search_finds_links_at_the_exact_threshold():
+def test_search_finds_links_at_the_exact_threshold(monkeypatch):
+    monkeypatch.setattr(shingle_join, "MERGED", 7)
     base = np.arange(100, dtype=np.uint64)
     sets = [base[:85], base, base[:84], np.arange(500, 520, dtype=np.uint64)]
     assert {frozenset(x) for x in shingle_join.search(sets[:2], 85)} == {frozenset((0, 1))}
