@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from scrubline.llm.components import connected_components
 from scrubline.llm.text_arrays import mix, shingle_sets, slices
+from scrubline.llm.word_ids import release_encoders
 from scrubline.scratch import scratch_root
 
 #: Frequent shingles that are ordered last, and how many sets make a shingle frequent. Any choice gives the same links.
@@ -78,6 +79,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
             columns = [ids, pa.array([len(x) for x in sets], pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(ends, entries)]
             return pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_key", "common"])
 
+        release_encoders()
         seen = np.zeros(COUNTERS, np.uint8)
         for batch in batches:
             begin, size_held, held = 0, 0, []
@@ -273,10 +275,11 @@ def _links(docs: DataFrame, size: int, percent: int, clusters: DataFrame) -> Dat
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(rows: list[dict]) -> list[tuple[int, int]]:
             rows = list({r["set_key"]: r for r in rows}.values())
-            mixed = np.array([r["block"] for r in rows]) if rows[0]["one"] != rows[0]["two"] else None
+            mixed = np.array([r["block"] for r in rows]) if rows[0]["two"] - rows[0]["one"] > 1 else None
             sets = [np.frombuffer(r["shingles"], np.uint64) for r in rows]
             return [(rows[i]["set_key"], rows[j]["set_key"]) for i, j in search(sets, percent, mixed)] if len(rows) > 1 else []
 
+        release_encoders()
         held: list[dict] = []
         name = lambda r: (r["cluster"], r["one"], r["two"])
         for batch in batches:
@@ -295,7 +298,9 @@ def _links(docs: DataFrame, size: int, percent: int, clusters: DataFrame) -> Dat
     sets = texts.select("id", "text", "set_key", "cluster", "blocks", "block").mapInArrow(
         read, "cluster long, blocks int, block int, set_key long, shingles binary"
     )
-    paired = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
+    # Neighbouring blocks are searched as one, so no block needs a search of its own unless it is the only one.
+    others = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 OR other <> block")
+    paired = others.withColumns(
         {"one": F.least("block", "other"), "two": F.greatest("block", "other")}
     )
     dealt = paired.drop("blocks", "other").repartition("cluster", "one", "two").sortWithinPartitions("cluster", "one", "two")

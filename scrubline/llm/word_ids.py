@@ -8,6 +8,7 @@ tasks. Texts whose white space could split differently are encoded whole.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from array import array
@@ -90,6 +91,17 @@ def text_encoder(path: str, remembered: int = WORDS) -> TextEncoder:
     return TextEncoder(path, remembered)
 
 
+def release_encoders() -> None:
+    """Forget the worker's encoders and give free memory back to the system.
+
+    Spark hands Python workers from step to step, so steps that need much memory call this first.
+    """
+    text_encoder.cache_clear()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

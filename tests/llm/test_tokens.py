@@ -116,3 +116,12 @@ def test_plan_is_close_to_the_fewest_sequences():
 
 def test_tokenizer_folder_is_an_argument():
     assert tokenizer_file("a.json", "/somewhere") == os.path.join("/somewhere", "a.json")
+
+
+def test_a_released_encoder_is_loaded_again():
+    path = word_ids.tokenizer_file("byte_bpe_50k.json")
+    before = word_ids.text_encoder(path)
+    ids = list(before(["one text", None]))
+    word_ids.release_encoders()
+    assert word_ids.text_encoder(path) is not before
+    assert list(word_ids.text_encoder(path)(["one text", None])) == ids
