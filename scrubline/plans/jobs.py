@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scrubline.concurrent import concurrent_map
 from scrubline.functions.columns import ROW_ORDER, missing_value_free
-from scrubline.operators import clean, discovery, distributions, keys, ledger, months, quality
+from scrubline.operators import clean, discovery, distributions, key_search, keys, ledger, months, quality
 from scrubline.operators.quantiles import quantile_rows
 from scrubline.plans import cleaning
 from scrubline.plans import recipes as R
@@ -405,6 +405,15 @@ def foreign_key_orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame
     return _relation_report(spark, source_dir, keys.foreign_key_orphan_counts)
 
 
+def candidate_key_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The smallest column sets that identify the rows of each cleaned table, and whether the warehouse declares them."""
+    tables = cleaned_tables(spark, source_dir)
+    declared = {spec.table: set(spec.columns) for spec in R.PRIMARY_KEYS}
+    found = zip(tables, concurrent_map(key_search.smallest_keys, tables.values()), strict=True)
+    rows = [(name, ", ".join(key), len(key), set(key) == declared[name]) for name, keys_found in found for key in keys_found]
+    return spark.createDataFrame(rows, "table_name string, key_columns string, n_columns bigint, declared boolean")
+
+
 def reference_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which columns of the raw tables refer to which, found from their values."""
     return discovery.references({name: clean.without_row_order(df) for name, df in raw_tables(spark, source_dir).items()})
