@@ -39,7 +39,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source: str) -> Da
     Rows without an id cannot be told apart and stay; rows that repeat an id stay or go together.
     """
     groups = shingle_join.similar_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    # Written first, so that their size is known and the texts are not shuffled to drop a few of them.
+    path = new_run_dir(spark, "copies")
+    groups.where("doc_id <> component_id").select("doc_id").distinct().write.parquet(path)
+    copies = spark.read.parquet(path)
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
