@@ -11,8 +11,9 @@ links are found exactly:
    differ; both drop chance meetings before any set is moved. Where many sets
    near each other meet, each is tied to one of them, so that the links grow
    with the sets and not with their pairs.
-3. The sets that still meet form candidate clusters, and each set is sent once
-   to its cluster. There a T-occurrence search (DivideSkip) merges the short
+3. The sets that still meet form candidate clusters. Where these are large, their
+   sets meet again with more classes, as 32 do not tell large sets apart. Then
+   each set is sent once to its cluster. There a T-occurrence search (DivideSkip) merges the short
    inverted lists of a set, probes the long ones by binary search, and keeps
    the sets that reach the required overlap. Large clusters are searched in
    pairs of blocks, so no task holds more than two blocks.
@@ -29,13 +30,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.components import connected_components
 from scrubline.llm.text_arrays import mix, shingle_sets, slices
 from scrubline.llm.word_ids import release_encoders
-from scrubline.scratch import scratch_root
+from scrubline.scratch import new_run_dir, scratch_root
 
 #: Frequent shingles that are ordered last, and how many sets make a shingle frequent. Any choice gives the same links.
 FREQUENT, FREQUENT_SETS = 1 << 16, 100
@@ -50,6 +52,8 @@ BLOCK = 1 << 21
 #: Entries of inverted lists that are counted together.
 MERGED = 1 << 20
 CLASSES = 32
+#: Shingles a class of a large set, and the most classes: with fewer classes, sets by chance seem no further apart than links.
+PER_CLASS, FINE_CLASSES = 16, 1 << 10
 #: One more common prefix shingle is asked for with every so many shingles of a set.
 PER_SHARED = 64
 
@@ -60,6 +64,35 @@ def set_key(shingles: np.ndarray) -> int:
         return int(mix(np.array([shingles.sum(dtype=np.uint64) + mix(shingles).sum(dtype=np.uint64) * np.uint64(3)])).view(np.int64)[0])
 
 
+def histogram(shingles: np.ndarray, classes: int) -> bytes:
+    """How many shingles fall in each class (a power of two), up to 255."""
+    counted = np.bincount((shingles & np.uint64(classes - 1)).astype(np.int64), minlength=classes)
+    return np.minimum(counted, 255).astype(np.uint8).tobytes()
+
+
+def fine_histogram(shingles: np.ndarray) -> bytes:
+    """A histogram with classes in proportion to the set; empty where ``CLASSES`` are enough."""
+    classes = min(1 << (-(-len(shingles) // PER_CLASS) - 1).bit_length(), FINE_CLASSES)
+    return histogram(shingles, classes) if classes > CLASSES else b""
+
+
+def finely_near(fine: np.ndarray, x: np.ndarray, y: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Which pairs ``(x, y)`` of rows differ in at most ``most`` shingles by their fine histograms, or have none."""
+    near = np.ones(len(x), bool)
+    widths = np.array([len(f) for f in fine])
+    common = np.minimum(widths[x], widths[y])
+    for width in np.unique(common[common > 0]):
+        at = np.flatnonzero(common == width)
+        rows, places = np.unique(np.concatenate([x[at], y[at]]), return_inverse=True)
+        # Classes are taken modulo a power of two, so a longer histogram folds into a shorter one.
+        counts = np.stack([np.frombuffer(f, np.uint8).reshape(-1, width).sum(axis=0, dtype=np.int16) for f in fine[rows]])
+        one, two = places[: len(at)], places[len(at) :]
+        for part in np.array_split(np.arange(len(at)), len(at) * width // (1 << 22) + 1):
+            differ = np.abs(counts[one[part]] - counts[two[part]]).sum(axis=1, dtype=np.int64)
+            near[at[part]] = differ <= most[at[part]]
+    return near
+
+
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     """Each document's shingle count and set key; now and then a row also lists the frequent shingles near it."""
 
@@ -93,10 +126,11 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(measure, "id long, n_shingles long, set_key long, common array<struct<shingle: long, sets: long>>")
 
 
-def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, order: np.ndarray) -> DataFrame:
+def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, order: np.ndarray, parts: int = 0) -> DataFrame:
     """Pairs of set keys that may be linked, as few as connect every candidate cluster.
 
     ``frequent`` shingles (sorted) come last in every set, by their place in ``order``.
+    With ``parts``, shingles are dealt to so many parts, and each set's fine histogram goes once to each.
 
     If a set of n shingles shares T or more with another, its first n - T + k
     shingles hold k of them; T is at least ``percent`` of n for both sets.
@@ -106,21 +140,29 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, or
         for batch in batches:
             for _, _, data, bounds in slices(batch.column(1)):
                 sets = {set_key(x): x for x in shingle_sets(data, bounds, size) if len(x)}
-                out: list[tuple[np.ndarray, int, int, bytes]] = []
+                out: list[tuple[np.ndarray, int, int, bytes, bytes]] = []
                 for key, x in sets.items():
                     n = len(x)
                     rank = np.searchsorted(frequent, x)
                     last = frequent[np.minimum(rank, len(frequent) - 1)] == x if len(frequent) else np.zeros(n, bool)
                     prefix = np.concatenate([x[~last], x[last][np.argsort(order[rank[last]])]])[: n - -(-percent * n // 100) + 1 + n // PER_SHARED]
-                    classes = np.minimum(np.bincount((x & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES), 255)
-                    out.append((prefix, key, n, classes.astype(np.uint8).tobytes()))
+                    out.append((prefix, key, n, histogram(x, CLASSES), fine_histogram(x) if parts else b""))
                 repeats = [len(x[0]) for x in out]
                 rows = np.repeat(np.arange(len(out)), repeats)
                 column = lambda k, kind, rows=rows, out=out: pa.array([x[k] for x in out], kind).take(pa.array(rows))
                 shingles = np.concatenate([x[0] for x in out]).view(np.int64) if out else np.zeros(0, np.int64)
+                fine = column(4, pa.binary())
+                if parts and len(rows):
+                    # Parts are read by rising shingle, so a set's least shingle there brings the histogram.
+                    part = shingles % parts
+                    by_part = np.lexsort((shingles, part, rows))
+                    first = np.append(True, (np.diff(rows[by_part]) != 0) | (np.diff(part[by_part]) != 0))
+                    brings = np.zeros(len(rows), bool)
+                    brings[by_part[first]] = True
+                    fine = pc.if_else(pa.array(brings), fine, pa.scalar(b"", pa.binary()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingles), column(1, pa.int64()), column(2, pa.int32()), column(3, pa.binary())],
-                    ["shingle", "set_key", "n", "classes"],
+                    [pa.array(shingles), column(1, pa.int64()), column(2, pa.int32()), column(3, pa.binary()), fine],
+                    ["shingle", "set_key", "n", "classes", "fine"],
                 )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,6 +170,7 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, or
             opens = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
             lengths = np.diff(np.append(opens, len(shingles)))
             found = [np.zeros((0, 3), np.int64)]
+            fine = np.array([known.get(key, b"") for key in keys.tolist()], object) if known else None
             for length in np.unique(lengths[lengths > 1]):
                 starts = opens[lengths == length]
                 if length > COMPARED:
@@ -141,7 +184,10 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, or
                     differ = np.zeros(len(x), np.int64)
                     for k in range(CLASSES):
                         differ += np.abs(classes[x, k] - classes[y, k])
-                    near = differ * (100 + percent) <= (sizes[x] + sizes[y]) * (100 - percent)
+                    most = (sizes[x] + sizes[y]) * (100 - percent) // (100 + percent)
+                    near = np.flatnonzero(differ <= most)
+                    if fine is not None:
+                        near = near[finely_near(fine, x[near], y[near], most[near])]
                     x, y = x[near], y[near]
                     if length > PAIRED:
                         members = (part[:, None] + np.arange(length)).ravel()
@@ -158,11 +204,14 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, or
             return pa.RecordBatch.from_arrays([*map(pa.array, edges.T.copy()), pa.array(shared)], ["a", "b", "needed", "shared"])
 
         held = None
+        known: dict[int, bytes] = {}
         for batch in batches:
             now = [
                 batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_numpy().astype(np.int64),
                 np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, CLASSES).astype(np.int16),
             ]
+            if parts:
+                known.update((key, f) for key, f in zip(now[1].tolist(), batch.column(4).to_pylist(), strict=True) if f)
             if held is not None:
                 now = [np.concatenate(x) for x in zip(held, now, strict=True)]
             if not len(now[0]):
@@ -179,8 +228,8 @@ def _meetings(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, or
         if held is not None:
             yield pairs(*held)
 
-    rows = docs.mapInArrow(prefixes, "shingle long, set_key long, n int, classes binary")
-    met = rows.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(meet, "a long, b long, needed long, shared long")
+    rows = docs.mapInArrow(prefixes, "shingle long, set_key long, n int, classes binary, fine binary")
+    met = rows.repartition(F.pmod("shingle", F.lit(parts)) if parts else F.col("shingle")).sortWithinPartitions("shingle").mapInArrow(meet, "a long, b long, needed long, shared long")
     return met.groupBy("a", "b").agg(F.min("needed").alias("needed"), F.sum("shared").alias("shared")).where("shared >= needed")
 
 
@@ -253,11 +302,23 @@ def search(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = Non
     return links
 
 
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` from a file, so that its size is known when joins with it are planned."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _texts_of(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The documents that sets are read from; where their ids are few, the other texts are not shuffled."""
+    return docs.join(clusters.select("from_id"), F.col("id").eqNullSafe(F.col("from_id")), "left_semi")
+
+
 def _links(docs: DataFrame, size: int, percent: int, clusters: DataFrame) -> DataFrame:
     """Links between set keys; ``clusters`` gives each set's size and the document to read it from."""
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
     placed = clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-    texts = docs.join(placed, F.col("id").eqNullSafe(F.col("from_id"))).drop("from_id")
+    texts = _texts_of(docs, clusters).join(placed, F.col("id").eqNullSafe(F.col("from_id"))).drop("from_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -320,7 +381,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
 
     meetings = connected_components(_meetings(texts, size, percent, frequent, order))
     sets = measured.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("from_id"), F.max("n_shingles").alias("n_shingles"))
-    clusters = meetings.select(F.col("node").alias("set_key"), F.col("component").alias("cluster")).join(sets, "set_key")
+    cluster_of = lambda met: met.select(F.col("node").alias("set_key"), F.col("component").alias("cluster"))
+    clusters = _written(cluster_of(meetings).join(sets, "set_key"), "clusters")
+    large = clusters.groupBy("cluster").agg(F.sum("n_shingles").alias("held")).where(F.col("held") > BLOCK)
+    held = large.agg(F.sum("held")).first()[0]
+    if held:
+        members = _written(clusters.join(large, "cluster", "left_semi").drop("cluster"), "members")
+        again = connected_components(_meetings(_texts_of(texts, members), size, percent, frequent, order, parts=-(-held // BLOCK)))
+        small = clusters.join(large, "cluster", "left_anti")
+        clusters = _written(small.unionByName(cluster_of(again).join(members, "set_key")), "clusters")
     groups = connected_components(_links(texts, size, percent, clusters))
 
     named = sets.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(

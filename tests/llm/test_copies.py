@@ -44,6 +44,19 @@ def test_a_large_cluster_is_searched_in_blocks(spark, monkeypatch):
     assert found == brute_groups(docs.collect(), 4, 90)
 
 
+def test_long_texts_with_a_common_passage_are_not_searched_together(spark, monkeypatch):
+    words = np.random.default_rng(5).integers(0, 50_000, (60, 1200)).astype(str)
+    words[:, 100:200] = words[0, 100:200]
+    texts = [" ".join(row) for row in words] + [" ".join([*words[7][:-1], "edited"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    searched, links = [], shingle_join._links
+    monkeypatch.setattr(shingle_join, "BLOCK", 10_000)
+    monkeypatch.setattr(shingle_join, "_links", lambda *args: searched.append(args[-1].count()) or links(*args))
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_groups(docs).collect()}
+    assert found == {**{k: k for k in range(60)}, 60: 7}
+    assert searched == [2]
+
+
 def test_links_grow_with_the_copies_and_not_with_their_pairs(spark, monkeypatch):
     words, meetings = passage(1, 12).split(), []
     texts = [" ".join([*words[:k], f"edit{n}", *words[k + 1 :]]) for n in range(3000) for k in (n % 140,)]
