@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,23 +109,67 @@ def with_file_row_order(df: DataFrame, column: str = "_row_order") -> DataFrame:
     """Add a 1-based record number per source file, in file order.
 
     ``df`` must come straight from a file scan. The scan is evaluated twice
-    (counts, then rows); :func:`stage_csv_text` avoids that by persisting the tags.
+    (counts, then rows); :func:`read_csv_files` with ``text_path`` avoids that by persisting the tags.
     """
     return number_tagged_rows(tag_file_rows(df), column)
 
 
-def stage_csv_text(spark: SparkSession, path: str, text_path: str, multi_line: bool = True) -> DataFrame:
-    """Parse a CSV once into a Parquet copy of its text, numbered in file order.
+def _scanned_names(spark: SparkSession, path: str) -> list[str]:
+    """The names by which a scan of ``path`` calls its files."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toUri().toString() for status in fs.listStatus(where)]
 
-    The copy keeps every field as read (missing tokens become NULL on reading
-    it back), so typing and loading work from Parquet instead of parsing the
-    CSV again, and the row numbers cannot change if a task is recomputed.
+
+def _one_slash(name: Column) -> Column:
+    """Local files are named with one slash or three."""
+    return F.regexp_replace(name, "^file:/+", "file:/")
+
+
+def _files_by_header(spark: SparkSession, files: Mapping[int, str], names: DataFrame) -> list[list[int]]:
+    """The ids of files with equal first lines, which can be read together; lines that end within quotes stay alone."""
+    lines = spark.read.text(list(files.values())).select(
+        _one_slash(F.col("_metadata.file_path")).alias("__file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"),
+        "value",
+    )
+    first = lines.where("value <> ''").groupBy("__file").agg(F.min_by("value", "at").alias("line"))
+    found = names.join(first, "__file", "left").groupBy("_file_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    groups: dict[object, list[int]] = {}
+    for row in found.collect():
+        alone = any(line.count('"') % 2 or not line.strip() for line in row.lines)
+        groups.setdefault((*row.lines, row["_file_id"] if alone else None), []).append(row["_file_id"])
+    return sorted(sorted(group) for group in groups.values())
+
+
+def read_csv_files(
+    spark: SparkSession, files: Mapping[int, str], multi_line: bool = True, row_order: str | None = "_row_order", text_path: str | None = None
+) -> list[tuple[list[int], DataFrame]]:
+    """Many CSV files (id to path) as text with their id in ``_file_id``: one DataFrame, and its files' ids, per header.
+
+    So the number of Spark jobs depends on the different headers and not on
+    the files. With ``text_path``, each CSV is parsed once into a Parquet copy
+    of its text there. The copy keeps every field as read (missing tokens
+    become NULL on reading it back), so typing and loading work from Parquet
+    instead of parsing the CSV again, and the row numbers cannot change if a
+    task is recomputed.
     """
-    raw = _reader(spark, multi_line).csv(path)
-    header = list(raw.columns)
-    tag_file_rows(raw).write.mode("overwrite").parquet(text_path)
-    tagged = spark.read.parquet(text_path)
-    return null_missing_tokens(number_tagged_rows(tagged), header)
+    if not files:
+        return []
+    found = [(name, file_id) for file_id, path in files.items() for name in _scanned_names(spark, path)]
+    names = spark.createDataFrame(found, "__file string, _file_id bigint").withColumn("__file", _one_slash(F.col("__file")))
+    out = []
+    for number, group in enumerate(_files_by_header(spark, files, names)):
+        raw = _reader(spark, multi_line).csv([files[file_id] for file_id in group])
+        header = list(raw.columns)
+        tagged = tag_file_rows(raw)
+        if text_path:
+            tagged.write.mode("overwrite").parquet(f"{text_path}/{number}")
+            tagged = spark.read.parquet(f"{text_path}/{number}")
+        tagged = tagged.withColumn("__file", _one_slash(F.col("__file"))).join(F.broadcast(names), "__file")
+        text = number_tagged_rows(tagged, row_order) if row_order else tagged.drop("__file", "__block", "__id")
+        out.append((group, null_missing_tokens(text, header)))
+    return out
 
 
 def null_missing_tokens(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -152,16 +196,19 @@ def read_csv_text(
     return null_missing_tokens(raw, header)
 
 
-def infer_types(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def infer_types(df: DataFrame, columns: list[str] | None = None, files: list[int] | None = None) -> DataFrame:
     """``(column_name, inferred_type, n_missing)`` per text column, from one aggregate.
 
+    With ``files``, each of these ids in ``_file_id`` is typed by itself and named in a first column ``file_id``.
+
     Whole numbers are ``bigint`` where all fit 64 bits; otherwise the column
     stays text, because a double would change their last digits.
     """
     columns = columns if columns is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     spark = df.sparkSession
     if not columns:
-        return spark.createDataFrame([], "column_name string, inferred_type string, n_missing bigint")
+        named = "file_id bigint, " if files is not None else ""
+        return spark.createDataFrame([], f"{named}column_name string, inferred_type string, n_missing bigint")
     words = list(TRUE_WORDS + FALSE_WORDS)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(columns):
@@ -174,7 +221,12 @@ def infer_types(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
             F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_PATTERN)).alias(f"d{i}"),
             F.count_if(v.isNotNull() & ~v.isin(words)).alias(f"b{i}"),
         ]
-    one = df.agg(*aggs)
+    if files is None:
+        one = df.agg(*aggs)
+    else:
+        # Files without records have no group of their own.
+        listed = spark.createDataFrame([(f,) for f in files], "_file_id bigint")
+        one = listed.join(df.groupBy("_file_id").agg(*aggs), "_file_id", "left").fillna(0)
     structs = []
     for i, c in enumerate(columns):
         rows, present = F.col("__rows"), F.col(f"p{i}")
@@ -194,7 +246,8 @@ def infer_types(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
                 (rows - present).cast("long").alias("n_missing"),
             )
         )
-    return one.select(F.inline(F.array(*structs)))
+    own = [] if files is None else [F.col("_file_id").alias("file_id")]
+    return one.select(*own, F.inline(F.array(*structs)))
 
 
 def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -225,16 +278,14 @@ def read_csv(
     return apply_types(text, types)
 
 
-def records_long(df: DataFrame, file_id: int, record_no: str = "_row_order") -> DataFrame:
-    """One row per record and header column: ``(file_id, record_no, column_name, value)``."""
-    data = [c for c in df.columns if c != record_no]
+def records_long(df: DataFrame, record_no: str = "_row_order") -> DataFrame:
+    """One row per record and header column of :func:`read_csv_files`: ``(file_id, record_no, column_name, value)``."""
+    data = [c for c in df.columns if c not in ("_file_id", record_no)]
     spark = df.sparkSession
     if not data:
         return spark.createDataFrame([], "file_id bigint, record_no bigint, column_name string, value string")
-    long = df.select(F.col(record_no).alias("record_no"), *[F.col(c).cast("string").alias(c) for c in data]).unpivot(
-        ids=["record_no"], values=data, variableColumnName="column_name", valueColumnName="value"
-    )
-    return long.select(F.lit(file_id).cast("long").alias("file_id"), "record_no", "column_name", "value")
+    long = df.unpivot(ids=["_file_id", record_no], values=data, variableColumnName="column_name", valueColumnName="value")
+    return long.select(F.col("_file_id").alias("file_id"), F.col(record_no).alias("record_no"), "column_name", "value")
 
 
 def write_csv(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scrubline.concurrent import concurrent_map
 from scrubline.sources import csv as csv_source
-from scrubline.sources.tables import TableSpec, path_exists, require_paths
+from scrubline.sources.tables import TableSpec, move_folder, path_exists, require_paths
 
 MANIFEST_SCHEMA = "table_name string, n_rows bigint, n_cols bigint"
 CSV_MANIFEST_SCHEMA = "file_id bigint, file_name string, n_records bigint, n_cols bigint"
@@ -75,34 +75,49 @@ class CsvFile:
 
 def extract_csv_files(
     spark: SparkSession, files: Sequence[CsvFile], staging_dir: str, multi_line: bool = True
-) -> tuple[DataFrame, dict[int, DataFrame]]:
+) -> tuple[DataFrame, list[tuple[list[int], DataFrame]]]:
     """Read each incoming CSV with the loader's rules into its own raw-zone table.
 
     Each file is parsed once into a Parquet copy of its text, from which its
     raw-zone table ``raw/<file_id>`` is written: the header's columns as text,
-    with missing values as NULL. Types are decided later, for all files of a
-    table together. Returns the manifest
-    ``(file_id, file_name, n_records, n_cols)`` and the staged text of each
-    file. All files are checked before anything is read.
+    with missing values as NULL. Files with the same header are parsed, and
+    their tables written, by one job. Types are decided later, for all files
+    of a table together. Returns the manifest
+    ``(file_id, file_name, n_records, n_cols)`` and the staged text, as
+    ``csv.read_csv_files`` gives it. All files are checked before anything is
+    read.
     """
     missing = [f.path for f in files if not path_exists(spark, f.path)]
     if missing:
         raise FileNotFoundError(f"missing CSV files: {', '.join(missing)}")
 
-    def stage(f: CsvFile) -> tuple[DataFrame, int]:
-        text = csv_source.stage_csv_text(spark, f.path, zone_path(staging_dir, "raw_text", str(f.file_id)), multi_line)
-        return text, write_counted(text.drop("_row_order"), zone_path(staging_dir, "raw", str(f.file_id)))
-
-    staged = concurrent_map(stage, files)
-    rows = [
-        (f.file_id, f.file_name, n, len([c for c in text.columns if c != "_row_order"]))
-        for f, (text, n) in zip(files, staged, strict=True)
-    ]
-    return spark.createDataFrame(rows, CSV_MANIFEST_SCHEMA), {f.file_id: text for f, (text, _) in zip(files, staged, strict=True)}
+    texts = csv_source.read_csv_files(
+        spark, {f.file_id: f.path for f in files}, multi_line, text_path=zone_path(staging_dir, "raw_text", "files")
+    )
+
+    def stage(group: tuple[int, tuple[list[int], DataFrame]]) -> dict[int, tuple[int, int]]:
+        number, (ids, text) = group
+        header = [c for c in text.columns if c not in ("_file_id", "_row_order")]
+        together = zone_path(staging_dir, "raw_files", str(number))
+        counts = {r["_file_id"]: r["count"] for r in text.groupBy("_file_id").count().collect()}
+        if counts:
+            text.drop("_row_order").write.mode("overwrite").partitionBy("_file_id").parquet(together)
+        for file_id in ids:
+            own, target = f"{together}/_file_id={file_id}", zone_path(staging_dir, "raw", str(file_id))
+            if file_id not in counts:
+                spark.createDataFrame([], text.select(header).schema).write.mode("overwrite").parquet(target)
+            elif path_exists(spark, target):
+                spark.read.parquet(own).write.mode("overwrite").parquet(target)
+            else:
+                move_folder(spark, own, target)
+        return {file_id: (counts.get(file_id, 0), len(header)) for file_id in ids}
+
+    sizes = {file_id: size for group in concurrent_map(stage, enumerate(texts)) for file_id, size in group.items()}
+    return spark.createDataFrame([(f.file_id, f.file_name, *sizes[f.file_id]) for f in files], CSV_MANIFEST_SCHEMA), texts
 
 
 def combine_files_by_table(
-    spark: SparkSession, files: Iterable[CsvFile], staged: dict[int, DataFrame], counts: dict[int, int]
+    spark: SparkSession, files: Iterable[CsvFile], staged: Sequence[tuple[list[int], DataFrame]], counts: dict[int, int]
 ) -> dict[str, DataFrame]:
     """Union the staged files of each table and type its columns from all their text at once.
 
@@ -116,11 +131,16 @@ def combine_files_by_table(
         by_table.setdefault(f.table_name, []).append(f)
     tables = {}
     for name, group in by_table.items():
-        offset, parts = 0, []
+        offset, offsets = 0, {}
         for f in group:
-            df = staged[f.file_id]
-            parts.append(df.withColumn("_row_order", F.col("_row_order") + F.lit(offset)))
+            offsets[f.file_id] = offset
             offset += counts[f.file_id]
+        parts = []
+        for ids, text in staged:
+            own = [(file_id, offsets[file_id]) for file_id in ids if file_id in offsets]
+            if own:
+                placed = text.join(F.broadcast(spark.createDataFrame(own, "_file_id bigint, __offset bigint")), "_file_id")
+                parts.append(placed.withColumn("_row_order", F.col("_row_order") + F.col("__offset")).drop("_file_id", "__offset"))
         combined = parts[0]
         for part in parts[1:]:
             combined = combined.unionByName(part, allowMissingColumns=True)

@@ -37,6 +37,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    """Give the folder ``path`` the new name ``target``, which must be free."""
+    jvm = spark.sparkContext._jvm
+    source, goal = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(target)
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(goal.getParent())
+    if fs.exists(goal) or not fs.rename(source, goal):
+        raise FileExistsError(f"cannot move {path} to {target}")
+
+
 def require_paths(spark: SparkSession, specs: Iterable[TableSpec]) -> None:
     """Fail before any work when an input is missing."""
     missing = [s.path for s in specs if not path_exists(spark, s.path)]

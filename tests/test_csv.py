@@ -101,3 +101,20 @@ def test_sink_roundtrip_keeps_values(spark, scratch):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
     csv_source.write_csv(df.limit(1), out)
     assert csv_source.read_csv(spark, out, schema=df.schema, row_order=None).count() == 1
+
+
+def test_files_with_one_header_are_read_together(spark, scratch):
+    texts = {1: "a,b\n1,x\n2,NA\n", 2: "\na,b\n3,\"l1\nl2\"\n", 3: "a,b\n", 4: "b,a\n4,5\n", 5: '"a\nc",b\n6,7\n'}
+    files = {}
+    for number, text in texts.items():
+        files[number] = os.path.join(scratch, f"file {number}.csv")
+        _write(files[number], text)
+    read = csv_source.read_csv_files(spark, files)
+    assert [ids for ids, _ in read] == [[1, 2, 3], [4], [5]]
+    together = read[0][1].select("_file_id", "_row_order", "a", "b").collect()
+    assert sorted(map(tuple, together)) == [(1, 1, "1", "x"), (1, 2, "2", None), (2, 1, "3", "l1\nl2")]
+    types = csv_source.infer_types(read[0][1], ["a", "b"], [1, 2, 3]).collect()
+    assert sorted(map(tuple, types)) == [
+        (1, "a", "bigint", 0), (1, "b", "string", 1), (2, "a", "bigint", 0), (2, "b", "string", 0), (3, "a", "string", 0), (3, "b", "string", 0)
+    ]
+    assert read[2][1].columns[0] == "a\nc"
