@@ -47,14 +47,9 @@ def _held_out(doc_id) -> F.Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> preference_ranking.QualityModel:
-    """Fit on labelled documents outside the held-out quarter; the label sample joined to the texts is bounded."""
-    sample = (
-        labels.where(F.col("quality").isNotNull() & ~_held_out(F.col("doc_id")))
-        .select("doc_id", "quality")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(preference_ranking.TRAINING_DOCS)
-    )
-    joined = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    """Fit on all labelled documents outside the held-out quarter."""
+    learnt = labels.where(F.col("quality").isNotNull() & ~_held_out(F.col("doc_id"))).select("doc_id", "quality")
+    joined = docs.select("doc_id", "text").join(learnt, "doc_id")
     return preference_ranking.fit(joined, "text", "quality")
 
 

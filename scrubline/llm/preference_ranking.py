@@ -23,13 +23,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.llm.text_arrays import slices
+from scrubline.scratch import new_run_dir
 
-#: Labelled documents that a model is fitted on at most, the first in hash order.
-TRAINING_DOCS = 20_000
+#: Rows of the rarer label that are paired within one group, about.
+GROUPED = 100
+#: Quantiles of the scores are right to one rank in so many.
+RANKS = 100_000
 #: Better documents that every worse one is paired with.
 PAIRS = 4
 PASS_SCORE = 0.7
@@ -77,34 +80,52 @@ def features(text: Column) -> Column:
     return F.arrow_udf(measure, "array<double>")(text)
 
 
-def fit(labelled: DataFrame, text_col: str, label_col: str, training_docs: int = TRAINING_DOCS) -> QualityModel:
-    """Fit on at most ``training_docs`` rows labelled 1 (better) or 0 (worse)."""
-    rows = (
-        labelled.where(F.col(label_col).isin(0, 1))
-        .select(F.col(label_col).cast("int").alias("label"), features(F.col(text_col)).alias("x"))
-        .orderBy(F.xxhash64("x", "label"), "x", "label")
-        .limit(training_docs)
-        .collect()
+def _pairs(rows: DataFrame, together: int) -> DataFrame:
+    """Differences of features between better and worse rows; pairs are made in groups, so that no task needs all rows.
+
+    Equal rows are paired once, with their numbers as weight.
+    """
+    keys = Window.partitionBy("group", "label").orderBy(F.xxhash64("x"), "x")
+    placed = (
+        rows.groupBy("label", "x").agg(F.count("*").alias("n"))
+        .withColumn("group", F.pmod(F.xxhash64("x", "label"), F.lit(together)))
+        .withColumn("place", F.row_number().over(keys) - 1)
+    )
+    sizes = placed.groupBy("group").agg(F.count_if(F.col("label") == 1).alias("g"), F.count_if(F.col("label") == 0).alias("w")).where("g > 0 AND w > 0")
+    matched = sizes.select("*", F.explode(F.sequence(F.lit(0), PAIRS * F.greatest("g", "w") - 1)).alias("m")).selectExpr(
+        "group", "m % g AS better_place", "(m * 7 + m DIV w) % w AS worse_place", "IF(m % 2 = 0, 1D, -1D) AS sign"
+    )
+    side = lambda label, name: placed.where(F.col("label") == label).select("group", F.col("place").cast("long").alias(f"{name}_place"), F.col("x").alias(name), F.col("n").alias(f"{name}_n"))
+    return matched.join(side(1, "better"), ["group", "better_place"]).join(side(0, "worse"), ["group", "worse_place"]).select(
+        (F.col("sign") > 0).cast("double").alias("label"),
+        (F.col("better_n") * F.col("worse_n")).cast("double").alias("weight"),
+        array_to_vector(F.expr("zip_with(better, worse, (a, b) -> (a - b) * sign)")).alias("features"),
     )
-    x = np.array([row.x for row in rows], float).reshape(len(rows), -1)
-    good = np.array([row.label for row in rows], bool)
-    if good.all() or not good.any():
-        return QualityModel((), 0.0, 1.0 if len(good) and good.all() else -1.0)
-    better, worse = x[good], x[~good]
-    n = PAIRS * max(len(better), len(worse))
-    differences = better[np.arange(n) % len(better)] - worse[(np.arange(n) * 7 + np.arange(n) // len(worse)) % len(worse)]
-    signs = np.where(np.arange(n) % 2 == 0, 1.0, -1.0)
-    pairs = labelled.sparkSession.createDataFrame(
-        [(float(s > 0), row) for s, row in zip(signs, (differences * signs[:, None]).tolist())], "label double, x array<double>"
-    ).select("label", array_to_vector("x").alias("features"))
-    fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=50).fit(pairs)
-    weights = fitted.coefficients.toArray()
-    scores = x @ weights
-    low, high = np.median(scores[~good]), np.median(scores[good])
-    below = float(np.quantile(scores, (~good).mean()))
-    above = scores[scores > below]
-    threshold = (below + float(above.min())) / 2 if len(above) else below
-    return QualityModel(tuple(map(float, weights)), threshold, 4 / max(float(high - low), 1e-6))
+
+
+def fit(labelled: DataFrame, text_col: str, label_col: str) -> QualityModel:
+    """Fit on all rows labelled 1 (better) or 0 (worse)."""
+    spark = labelled.sparkSession
+    path = new_run_dir(spark, "quality-features")
+    labelled.where(F.col(label_col).isin(0, 1)).select(
+        F.col(label_col).cast("int").alias("label"), features(F.col(text_col)).alias("x")
+    ).write.parquet(path)
+    rows = spark.read.parquet(path)
+    good, bad = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if not good or not bad:
+        return QualityModel((), 0.0, 1.0 if good else -1.0)
+    pairs = _pairs(rows, max(1, min(good, bad) // GROUPED))
+    fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=50, weightCol="weight").fit(pairs)
+    weights = [float(w) for w in fitted.coefficients.toArray()]
+    total = sum((F.col("x")[k] * w for k, w in enumerate(weights)), F.lit(0.0))
+    scored = rows.select("label", total.alias("score"))
+    of = lambda label: F.when(F.col("label") == label, F.col("score"))
+    low, high, below = scored.agg(
+        F.percentile_approx(of(0), 0.5, RANKS), F.percentile_approx(of(1), 0.5, RANKS), F.percentile_approx("score", bad / (good + bad), RANKS)
+    ).first()
+    above = scored.where(F.col("score") > below).agg(F.min("score")).first()[0]
+    threshold = below if above is None else (below + above) / 2
+    return QualityModel(tuple(weights), threshold, 4 / max(high - low, 1e-6))
 
 
 def score(text: Column, model: QualityModel) -> Column:
