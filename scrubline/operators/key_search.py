@@ -9,7 +9,9 @@ sets need a pass over the table. Every key is confirmed on all rows.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -54,7 +56,6 @@ def smallest_keys(df: DataFrame, at_hand: int = AT_HAND) -> list[tuple[str, ...]
     if len(known) < 2:
         return []
     codes = _codes(known)
-    whole = F.struct(*df.columns)
     # A key holds at least one column of every difference between two rows.
     differences: list[int] = []
     for size in range(1, len(df.columns) + 1):
@@ -67,12 +68,13 @@ def smallest_keys(df: DataFrame, at_hand: int = AT_HAND) -> list[tuple[str, ...]
                 differences.append(found)
                 continue
             names = [df.columns[k] for k in places]
-            groups = rows.groupBy(*names).agg(F.min(whole).alias("__one"), F.max(whole).alias("__other"))
-            clash = groups.where("NOT (__one <=> __other)").select("__one", "__other").first()
+            # All rows differ, so two in one group are a clash; only the chosen columns are shuffled to find it.
+            clash = rows.groupBy(*names).agg(F.count("*").alias("__rows")).where(F.col("__rows") > 1).first()
             if clash is None:
                 keys.append(tuple(names))
             else:
-                known = list(dict.fromkeys([*known, tuple(clash[0]), tuple(clash[1])]))
+                same = reduce(and_, (F.col(c).eqNullSafe(F.lit(clash[k]).cast(df.schema[c].dataType)) for k, c in enumerate(names)))
+                known = list(dict.fromkeys([*known, *map(tuple, rows.where(same).limit(2).collect())]))
                 codes = _codes(known)
         if keys:
             return keys

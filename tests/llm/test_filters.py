@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from scrubline.llm import line_rules, preference_ranking, url_filter
+from scrubline.llm import jobs, line_rules, preference_ranking, url_filter
 from scrubline.llm.url_filter import Rule
 from tests.llm.conftest import passage, sentence
 
@@ -118,3 +118,10 @@ def test_ranking_with_labels_of_one_class(spark):
         rows = spark.createDataFrame([("a b c", label)], "text string, quality int")
         model = preference_ranking.fit(rows, "text", "quality")
         assert rows.select(preference_ranking.score(F.col("text"), model)).first()[0] == label
+
+
+def test_quality_is_learnt_from_all_labels(spark, monkeypatch):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'a b c' AS text")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality")
+    monkeypatch.setattr(preference_ranking, "fit", lambda rows, *columns: rows.count())
+    assert jobs.fit_quality(docs, labels) == docs.where("crc32(CAST(doc_id AS string)) % 4 <> 2").count() > 20_000

@@ -24,3 +24,10 @@ def test_keys_equal_brute_force_however_few_rows_are_at_hand(spark):
 def test_tables_without_two_different_rows_have_no_key(spark):
     assert smallest_keys(spark.createDataFrame([(1, "x")] * 3, "a long, b string")) == []
     assert smallest_keys(spark.createDataFrame([], "a long, b string")) == []
+
+
+def test_clashes_among_missing_values_are_found(spark):
+    nan = float("nan")
+    rows = [(k, float(k), str(k)) for k in range(20)] + [(None, nan, "a"), (None, nan, "b"), (30, nan, "c"), (31, 0.0, "1"), (32, -0.0, "0")]
+    df = spark.createDataFrame(rows, "id long, amount double, name string")
+    assert smallest_keys(df, at_hand=2) == [("id", "name")]
