@@ -49,8 +49,8 @@ def _held_out(doc_id) -> F.Column:
 def fit_quality(docs: DataFrame, labels: DataFrame) -> preference_ranking.QualityModel:
     """Fit on all labelled documents outside the held-out quarter."""
     learnt = labels.where(F.col("quality").isNotNull() & ~_held_out(F.col("doc_id"))).select("doc_id", "quality")
-    joined = docs.select("doc_id", "text").join(learnt, "doc_id")
-    return preference_ranking.fit(joined, "text", "quality")
+    measured = docs.select("doc_id", preference_ranking.features(F.col("text")).alias("features"))
+    return preference_ranking.fit(measured.join(learnt, "doc_id"), "features", "quality")
 
 
 def score_documents(spark: SparkSession, source: str) -> DataFrame:

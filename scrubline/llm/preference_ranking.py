@@ -25,6 +25,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from scrubline.llm.text_arrays import slices
 from scrubline.scratch import new_run_dir
@@ -104,11 +105,15 @@ def _pairs(rows: DataFrame, together: int) -> DataFrame:
 
 
 def fit(labelled: DataFrame, text_col: str, label_col: str) -> QualityModel:
-    """Fit on all rows labelled 1 (better) or 0 (worse)."""
+    """Fit on all rows labelled 1 (better) or 0 (worse).
+
+    ``text_col`` may also hold the texts' :func:`features`, so that texts need not travel to meet their labels.
+    """
     spark = labelled.sparkSession
     path = new_run_dir(spark, "quality-features")
+    measured = isinstance(labelled.schema[text_col].dataType, ArrayType)
     labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.col(label_col).cast("int").alias("label"), features(F.col(text_col)).alias("x")
+        F.col(label_col).cast("int").alias("label"), (F.col(text_col) if measured else features(F.col(text_col))).alias("x")
     ).write.parquet(path)
     rows = spark.read.parquet(path)
     good, bad = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()

@@ -125,3 +125,10 @@ def test_quality_is_learnt_from_all_labels(spark, monkeypatch):
     labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality")
     monkeypatch.setattr(preference_ranking, "fit", lambda rows, *columns: rows.count())
     assert jobs.fit_quality(docs, labels) == docs.where("crc32(CAST(doc_id AS string)) % 4 <> 2").count() > 20_000
+
+
+def test_texts_stay_where_they_are_when_labels_are_joined(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c"), (3, "A! B! C!")], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    monkeypatch.setattr(preference_ranking, "fit", lambda rows, *columns: rows)
+    assert jobs.fit_quality(docs, labels).columns == ["doc_id", "features", "quality"]
