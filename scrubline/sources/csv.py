@@ -34,6 +34,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scrubline.concurrent import concurrent_map
+from scrubline.sources.tables import hadoop_path
+
 # Texts read as missing, besides the empty field (the loader's standard list).
 MISSING_TOKENS = (
     "NA",
@@ -116,8 +119,7 @@ def with_file_row_order(df: DataFrame, column: str = "_row_order") -> DataFrame:
 
 def _scanned_names(spark: SparkSession, path: str) -> list[str]:
     """The names by which a scan of ``path`` calls its files."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    where, fs = hadoop_path(spark, path)
     return [status.getPath().toUri().toString() for status in fs.listStatus(where)]
 
 
@@ -156,7 +158,8 @@ def read_csv_files(
     """
     if not files:
         return []
-    found = [(name, file_id) for file_id, path in files.items() for name in _scanned_names(spark, path)]
+    scanned = concurrent_map(lambda path: _scanned_names(spark, path), files.values())
+    found = [(name, file_id) for file_id, listed in zip(files, scanned, strict=True) for name in listed]
     names = spark.createDataFrame(found, "__file string, _file_id bigint").withColumn("__file", _one_slash(F.col("__file")))
     out = []
     for number, group in enumerate(_files_by_header(spark, files, names)):

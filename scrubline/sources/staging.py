@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scrubline.concurrent import concurrent_map
 from scrubline.sources import csv as csv_source
-from scrubline.sources.tables import TableSpec, move_folder, path_exists, require_paths
+from scrubline.sources.tables import TableSpec, missing_paths, move_folder, path_exists, require_paths
 
 MANIFEST_SCHEMA = "table_name string, n_rows bigint, n_cols bigint"
 CSV_MANIFEST_SCHEMA = "file_id bigint, file_name string, n_records bigint, n_cols bigint"
@@ -38,7 +38,7 @@ def write_counted(df: DataFrame, path: str) -> int:
 def read_zone(spark: SparkSession, staging_dir: str, zone: str, tables: Sequence[str]) -> dict[str, DataFrame]:
     """Read staged tables, failing before any work if one is missing."""
     paths = {t: zone_path(staging_dir, zone, t) for t in tables}
-    missing = [p for p in paths.values() if not path_exists(spark, p)]
+    missing = missing_paths(spark, paths.values())
     if missing:
         raise FileNotFoundError(f"missing staged tables: {', '.join(missing)}")
     return {t: spark.read.parquet(p) for t, p in paths.items()}
@@ -81,13 +81,14 @@ def extract_csv_files(
     Each file is parsed once into a Parquet copy of its text, from which its
     raw-zone table ``raw/<file_id>`` is written: the header's columns as text,
     with missing values as NULL. Files with the same header are parsed, and
-    their tables written, by one job. Types are decided later, for all files
+    their tables written, by one job; the tables then take their places side by
+    side. Types are decided later, for all files
     of a table together. Returns the manifest
     ``(file_id, file_name, n_records, n_cols)`` and the staged text, as
     ``csv.read_csv_files`` gives it. All files are checked before anything is
     read.
     """
-    missing = [f.path for f in files if not path_exists(spark, f.path)]
+    missing = missing_paths(spark, [f.path for f in files])
     if missing:
         raise FileNotFoundError(f"missing CSV files: {', '.join(missing)}")
 
@@ -102,7 +103,8 @@ def extract_csv_files(
         counts = {r["_file_id"]: r["count"] for r in text.groupBy("_file_id").count().collect()}
         if counts:
             text.drop("_row_order").write.mode("overwrite").partitionBy("_file_id").parquet(together)
-        for file_id in ids:
+
+        def place(file_id: int) -> None:
             own, target = f"{together}/_file_id={file_id}", zone_path(staging_dir, "raw", str(file_id))
             if file_id not in counts:
                 spark.createDataFrame([], text.select(header).schema).write.mode("overwrite").parquet(target)
@@ -110,6 +112,8 @@ def extract_csv_files(
                 spark.read.parquet(own).write.mode("overwrite").parquet(target)
             else:
                 move_folder(spark, own, target)
+
+        concurrent_map(place, ids)
         return {file_id: (counts.get(file_id, 0), len(header)) for file_id in ids}
 
     sizes = {file_id: size for group in concurrent_map(stage, enumerate(texts)) for file_id, size in group.items()}

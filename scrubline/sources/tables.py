@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scrubline.concurrent import concurrent_map
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -29,19 +32,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+@lru_cache(maxsize=1)
+def _path_class(jvm):
+    """Hadoop's path class; finding it by its package takes longer than most uses of it."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and its file system."""
+    where = _path_class(spark.sparkContext._jvm)(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on its (Hadoop-compatible) file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    where, fs = hadoop_path(spark, path)
+    return bool(fs.exists(where))
+
+
+def missing_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of ``paths`` that do not exist; many are looked up side by side."""
+    paths = list(paths)
+    found = concurrent_map(lambda path: path_exists(spark, path), paths)
+    return [path for path, there in zip(paths, found, strict=True) if not there]
 
 
 def move_folder(spark: SparkSession, path: str, target: str) -> None:
     """Give the folder ``path`` the new name ``target``, which must be free."""
-    jvm = spark.sparkContext._jvm
-    source, goal = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(target)
-    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    (source, fs), (goal, _) = hadoop_path(spark, path), hadoop_path(spark, target)
     fs.mkdirs(goal.getParent())
     if fs.exists(goal) or not fs.rename(source, goal):
         raise FileExistsError(f"cannot move {path} to {target}")
@@ -49,6 +67,6 @@ def move_folder(spark: SparkSession, path: str, target: str) -> None:
 
 def require_paths(spark: SparkSession, specs: Iterable[TableSpec]) -> None:
     """Fail before any work when an input is missing."""
-    missing = [s.path for s in specs if not path_exists(spark, s.path)]
+    missing = missing_paths(spark, [s.path for s in specs])
     if missing:
         raise FileNotFoundError(f"missing input tables: {', '.join(missing)}")

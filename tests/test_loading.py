@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scrubline.plans import loading_jobs, refresh
 from scrubline.plans import recipes as R
 from scrubline.sources import staging, warehouse
-from scrubline.sources.tables import TableSpec, specs_in
+from scrubline.sources.tables import TableSpec, missing_paths, specs_in
 from tests.conftest import data_dir
 
 
@@ -175,3 +175,8 @@ def test_keyed_load_sets_aside_rows_that_break_keys(spark, scratch):
     assert _multiset(warehouse.read_table(spark, target, "bureau_balance")) == [(1, -1, "C"), (1, 0, "C")]
     aside = warehouse.read_table(spark, target, "bureau_balance_quarantine")
     assert aside.columns == balances.columns and aside.where("SK_ID_BUREAU IS NULL OR MONTHS_BALANCE IS NULL").count() == 2
+
+
+def test_every_missing_path_is_named(spark, scratch):
+    paths = [scratch, f"{scratch}/none", f"{scratch}/b", scratch, f"{scratch}/a"]
+    assert missing_paths(spark, paths) == [f"{scratch}/none", f"{scratch}/b", f"{scratch}/a"]
