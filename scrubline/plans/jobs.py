@@ -499,14 +499,20 @@ def applicant_credit_history(spark: SparkSession, source_dir: str) -> DataFrame:
         .select(credit, key, *facts, F.row_number().over(latest).alias("report"))
         .where("report = 1")
     )
-    late = F.coalesce(F.col(R.STATUS_COLUMN).isin(list(LATE_STATUS_CODES)), F.lit(False))
+    month = F.col("MONTHS_BALANCE")
+    # One bit per month: a credit is a few numbers per 64 months, however many reports it has.
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), month.bitwiseAND(F.lit(63)).cast("int"))
+    late = F.col(R.STATUS_COLUMN).isin(list(LATE_STATUS_CODES))
     months = (
         raw[R.BUREAU_BALANCE]
-        .where(F.col(credit).isNotNull() & F.col("MONTHS_BALANCE").isNotNull())
-        .groupBy(credit, "MONTHS_BALANCE")
-        .agg(F.max(late).alias("late"))
+        .where(F.col(credit).isNotNull() & month.isNotNull())
+        .groupBy(credit, F.shiftright(month.cast("long"), 6).alias("span"))
+        .agg(F.bit_or(bit).alias("months"), F.bit_or(F.when(late, bit).otherwise(0)).alias("late"))
         .groupBy(credit)
-        .agg(F.count("*").alias("months"), F.count_if("late").alias("late_months"))
+        .agg(
+            F.sum(F.bit_count("months").cast("long")).alias("months"),
+            F.sum(F.bit_count("late").cast("long")).alias("late_months"),
+        )
     )
     history = (
         credits.join(months, credit, "left")
