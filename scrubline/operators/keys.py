@@ -9,8 +9,9 @@ shuffle or join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows of one key are dealt to so many groups when they look up whether the key repeats.
@@ -61,6 +62,18 @@ def primary_key_summary(df: DataFrame, table_name: str, keys: Sequence[str]) ->
     ).select(F.lit(table_name).alias("table_name"), "*")
 
 
+def shared_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with ``__shared``: true if a key part is NULL or another row, equal or not, has the same key.
+
+    Only these rows can be repeats or break a key, so the others need no further comparison.
+    """
+    groups = _key_groups(df, keys)
+    repeated = groups.where("NOT __missing AND n_rows > 1").select(*keys, F.lit(True).alias("__repeated"))
+    missing = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+    looked_up = df.join(repeated, list(keys), "left")
+    return looked_up.select(*df.columns, (missing | F.col("__repeated").isNotNull()).alias("__shared"))
+
+
 def broken_keys(distinct_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``distinct_rows`` with ``__broken``: true if a key part is NULL or another row has the same key.
 

@@ -141,21 +141,25 @@ def keyed_load(spark: SparkSession, cleaned: Mapping[str, DataFrame], run_dir: s
     warehouse.ensure_namespace(spark, target)
     declared = {spec.table: list(spec.columns) for spec in R.PRIMARY_KEYS}
 
-    def collapse(name: str) -> tuple[DataFrame, int, int]:
-        df, path = cleaned[name], staging.zone_path(run_dir, "distinct", name)
-        df.groupBy(*df.columns).agg(F.count("*").alias("__copies")).write.parquet(path)
+    def settle(name: str) -> tuple[DataFrame, DataFrame, int, int]:
+        """Rows to load, rows to set aside, all rows, repeats."""
+        df, key = cleaned[name], declared[name]
+        path = staging.zone_path(run_dir, "marked", name)
+        keys.shared_keys(df, key).write.parquet(path)
         rows = spark.read.parquet(path)
-        copies, distinct = rows.agg(F.coalesce(F.sum("__copies"), F.lit(0)), F.count("*")).first()
-        return rows.drop("__copies"), int(copies), int(distinct)
-
-    collapsed = dict(zip(cleaned, concurrent_map(collapse, cleaned), strict=True))
+        alone, shared = (rows.where(c).drop("__shared") for c in ("NOT __shared", "__shared"))
+        path = staging.zone_path(run_dir, "distinct", name)
+        keys.broken_keys(shared.distinct(), key).write.parquet(path)
+        distinct = spark.read.parquet(path)
+        whole, broken = (distinct.where(c).drop("__broken") for c in ("NOT __broken", "__broken"))
+        return alone.unionByName(whole), broken, rows.count(), shared.count() - distinct.count()
+
+    settled = dict(zip(cleaned, concurrent_map(settle, cleaned), strict=True))
     tables: dict[str, DataFrame] = {}
-    for name, (rows, _, _) in collapsed.items():
-        marked = keys.broken_keys(rows, declared[name])
-        tables[name] = marked.where("NOT __broken").drop("__broken")
-        tables[f"{name}_quarantine"] = marked.where("__broken").drop("__broken")
+    for name, (whole, broken, _, _) in settled.items():
+        tables |= {name: whole, f"{name}_quarantine": broken}
     loaded = {r["table_name"]: r["n_rows"] for r in warehouse.warehouse_reload(spark, tables, target).collect()}
-    rows = [(name, n, n - distinct, loaded[f"{name}_quarantine"], loaded[name]) for name, (_, n, distinct) in collapsed.items()]
+    rows = [(name, n, repeats, loaded[f"{name}_quarantine"], loaded[name]) for name, (_, _, n, repeats) in settled.items()]
     return spark.createDataFrame(rows, KEYED_SCHEMA)
 
 

@@ -177,6 +177,16 @@ def test_keyed_load_sets_aside_rows_that_break_keys(spark, scratch):
     assert aside.columns == balances.columns and aside.where("SK_ID_BUREAU IS NULL OR MONTHS_BALANCE IS NULL").count() == 2
 
 
+def test_keyed_load_compares_only_rows_that_share_a_key(spark, scratch):
+    target = warehouse.CatalogTarget("keyed_alone", os.path.join(scratch, "wh"))
+    credits = spark.range(1000).selectExpr("id AS SK_ID_BUREAU", "'Active' AS CREDIT_ACTIVE")
+    # Made up: a repeat of credit 5 and a second version of credit 6.
+    credits = credits.unionByName(spark.createDataFrame([(5, "Active"), (6, "Closed")], credits.schema))
+    out = refresh.keyed_load(spark, {"bureau": credits}, scratch, target).collect()
+    assert [tuple(r) for r in out] == [("bureau", 1002, 1, 2, 999)]
+    assert spark.read.parquet(f"{scratch}/distinct/bureau").count() == 3
+
+
 def test_every_missing_path_is_named(spark, scratch):
     paths = [scratch, f"{scratch}/none", f"{scratch}/b", scratch, f"{scratch}/a"]
     assert missing_paths(spark, paths) == [f"{scratch}/none", f"{scratch}/b", f"{scratch}/a"]
