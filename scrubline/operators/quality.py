@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrubline.concurrent import concurrent_map
 from scrubline.functions.columns import (
     ROW_ORDER,
     data_columns,
@@ -246,10 +247,13 @@ def quality_suite(
     """
     if not tables:
         raise ValueError("the quality suite needs at least one table")
+    if fences is None:
+        fitted = concurrent_map(lambda df: iqr_fence_rows(df, multiplier=multiplier, method=method), tables.values())
+        fences = dict(zip(tables, fitted, strict=True))
     frames = []
     for name, df in tables.items():
         checked = checked_columns(df, {c: a for c, a in rules.get(name, {}).items() if a})
-        table_fences = fences[name] if fences is not None else iqr_fence_rows(df, multiplier=multiplier, method=method)
+        table_fences = fences[name]
         columns = data_columns(df)
         aggs = [F.count(F.lit(1)).alias("__rows")]
         entries = []

@@ -1,5 +1,7 @@
 """Plan shape: no Python UDFs, deduplication trims before its shuffle, one scan per report."""
 
+import threading
+
 from scrubline.operators import clean, quality
 from scrubline.plans import jobs
 from tests.conftest import data_dir
@@ -68,3 +70,16 @@ def test_no_window_spans_a_whole_table(spark):
     ):
         plan = _plan(getattr(jobs, name)(spark, folder))
         assert _windows_without_partition(plan) == [], name
+
+
+def test_quality_suite_fits_the_fences_of_its_tables_side_by_side(spark, monkeypatch):
+    both, fit = threading.Barrier(2, timeout=20), quality.iqr_fence_rows
+
+    def meet(df, **options):
+        both.wait()
+        return fit(df, **options)
+
+    monkeypatch.setattr(quality, "iqr_fence_rows", meet)
+    values = spark.range(20).selectExpr("CASE WHEN id = 19 THEN 900 ELSE id END AS v")
+    report = quality.quality_suite({"a": values, "b": values}, {})
+    assert sorted(tuple(r) for r in report.collect()) == [(t, "iqr_outliers", "v", 1, "info") for t in ("a", "b")]
