@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.text_arrays import mix, range_hashes, sentences_of, slices
+from scrubline.llm.word_ids import release_encoders
 
 SENTENCES = 3
 #: Runs with fewer words than this are too common to count as copies, so they take in further sentences.
@@ -65,6 +66,7 @@ def remove_repeated_spans(
     texts = docs.select(place.alias("place"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         for batch in batches:
             places, text_keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for first, _, data, bounds in slices(batch.column(2)):

@@ -15,6 +15,8 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import pyarrow as pa
+
 #: Words that one worker remembers at most, and the longest that it remembers.
 WORDS, WORD_CHARS = 800_000, 40
 #: Characters of text whose new words are encoded together.
@@ -44,6 +46,8 @@ class TextEncoder:
     """
 
     def __init__(self, path: str, remembered: int = WORDS):
+        # Each core runs a task of its own. Threads in every task would wait for each other and hold memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.remembered = remembered
@@ -88,18 +92,25 @@ class TextEncoder:
 @lru_cache(maxsize=4)
 def text_encoder(path: str, remembered: int = WORDS) -> TextEncoder:
     """The worker's encoder for a vocabulary file, which remembers the ids of so many words (about 200 bytes each)."""
+    give_back_memory()
     return TextEncoder(path, remembered)
 
 
+def give_back_memory() -> None:
+    """Give memory that the worker has freed back to the system; what earlier steps took stays with the worker otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def release_encoders() -> None:
     """Forget the worker's encoders and give free memory back to the system.
 
     Spark hands Python workers from step to step, so steps that need much memory call this first.
     """
     text_encoder.cache_clear()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim is not None:
-        trim(0)
+    give_back_memory()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 from zlib import crc32
 
 import numpy as np
@@ -125,3 +127,14 @@ def test_a_released_encoder_is_loaded_again():
     word_ids.release_encoders()
     assert word_ids.text_encoder(path) is not before
     assert list(word_ids.text_encoder(path)(["one text", None])) == ids
+
+
+def test_an_encoder_starts_no_threads():
+    """Each core of a Spark worker has a task, so threads of one task would hold memory and take time from the others."""
+    code = (
+        "import os; from scrubline.llm.word_ids import text_encoder, tokenizer_file; "
+        "encode = text_encoder(tokenizer_file('word_bpe_49k.json')); before = len(os.listdir('/proc/self/task')); "
+        "list(encode(['some words', 'and other words'])); print(len(os.listdir('/proc/self/task')) - before, os.environ['TOKENIZERS_PARALLELISM'])"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    assert subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True).stdout.split() == ["0", "false"]
