@@ -216,7 +216,8 @@ def _removals(texts: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
                 opens = np.flatnonzero(np.diff([x[0] for x in pieces], prepend=-1)).tolist()
                 for a, b in zip(opens, [*opens[1:], len(pieces)], strict=True):
                     k = np.array([x[1] for x in pieces[a:b]])
-                    text = b"".join(x[2] for x in pieces[a:b])
+                    # Most of what is sent is this text, and the shuffle by itself packs it less tightly.
+                    text = pa.compress(b"".join(x[2] for x in pieces[a:b]), "zstd", asbytes=True)
                     out.append(packed(pieces[a][0], rows[own[k]], places[own[k]], begins[k] - bounds[owners[k]], ends[k] + WINDOW - begins[k], text))
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)], names)
 
@@ -230,6 +231,7 @@ def _removals(texts: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
                 found.append(np.stack([row, start, start + size], axis=1))
                 continue
             cuts = np.append(0, np.cumsum(size)).tolist()
+            text = pa.decompress(text, cuts[-1], "zstd", asbytes=True)
             numbers = [distinct.setdefault(text[a:b], len(distinct)) for a, b in zip(cuts, cuts[1:], strict=False)]
             owners.append(np.stack([row, start, size, np.array(numbers)], axis=1))
             places.append(place)
